@@ -1,6 +1,6 @@
 """Where jobs write their outputs and checkpoints.
 
-The root is the session setting ``faultline.workspace`` when present, else a
+The root is the session setting ``spark.faultline.workspace`` when present, else a
 ``faultline`` folder under the cluster's checkpoint directory
 (``spark.checkpoint.dir``), which on a cluster names a shared file system. Only
 when neither is set (a local session, a test) does the job create a private
@@ -20,7 +20,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORKSPACE_KEY = "faultline.workspace"
+WORKSPACE_KEY = "spark.faultline.workspace"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -46,7 +46,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("faultline.workspace", os.path.join(scratch, "workspace"))
+        .config("spark.faultline.workspace", os.path.join(scratch, "workspace"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
