@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from faultline import presets as P
 from faultline.operators import cleaning as C
 from faultline.operators.stacking import add_row_ordinal
+from faultline.sources.batch_ingest import collect_in_batches
+from faultline.sources.csv_files import read_csv, write_csv
 from faultline.sources.tables import read_table, write_table
-from faultline.sources.workspace import run_dir
+from faultline.sources.workspace import run_dir, stable_dir
 
 RAW_TABLE = "incident_reports"
 CODES_TABLE = "code_dictionary"
@@ -202,3 +204,31 @@ def usable_narratives_per_code(spark: SparkSession, tables_dir: str) -> DataFram
     """How many corpus narratives each cause code has after all cleaning."""
     corpus = labelled_corpus(spark, tables_dir)
     return corpus.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def restartable_collect(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_batches: int | None = None
+) -> DataFrame:
+    """Collect records one source file per batch, resuming after a stop; equals collect_records.
+
+    The output folder is the same for every run over the same tables, so a
+    second run continues the first, and a run after completion only reads.
+    """
+    root = out_dir or stable_dir(spark, "restartable_collect", tables_dir)
+
+    def stack(lines: DataFrame, offset: int) -> DataFrame:
+        numbered = stack_records_frame(lines)
+        return numbered.withColumn(P.ROW_ORD, (F.col(P.ROW_ORD) + F.lit(offset)).cast("long"))
+
+    collected = collect_in_batches(raw_records(spark, tables_dir), root, stack, max_batches)
+    if collected is None:
+        return spark.createDataFrame([], stack_records_frame(raw_records(spark, tables_dir)).schema)
+    return collected
+
+
+def csv_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the cleaned records as headed CSV with row_ord first, and read the files back."""
+    out = out_dir or run_dir(spark, "csv_sink")
+    cleaned = clean_records_frame(stacked_records(spark, tables_dir), code_dictionary(spark, tables_dir))
+    write_csv(cleaned, f"{out}/cleaned_csv")
+    return read_csv(spark, f"{out}/cleaned_csv", cleaned.schema, na_tokens=())
