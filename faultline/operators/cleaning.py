@@ -143,20 +143,27 @@ def label_counts(df: DataFrame, label_col: str = "label") -> DataFrame:
     return df.groupBy(label_col).agg(F.count(F.lit(1)).alias("n"))
 
 
-def drop_rare_labels(df: DataFrame, label_col: str = "label", min_count: int = 2) -> DataFrame:
+def drop_rare_labels(
+    df: DataFrame, label_col: str = "label", min_count: int = 2, label_bound: int | None = None
+) -> DataFrame:
     """Keep rows whose label occurs at least ``min_count`` times in ``df``.
 
-    Counts are a partial-then-final aggregate. A bounded list of kept labels
-    becomes a literal filter; an unbounded one stays a semi join.
+    Counts are a partial-then-final aggregate. When the caller knows the
+    labels come from a list of at most ``label_bound`` values, the kept labels
+    are broadcast into a semi join within the same plan. Otherwise the kept
+    labels are listed first, after a size check, and become a literal filter;
+    an unbounded list stays a shuffle semi join.
     """
-    kept = label_counts(df, label_col).where(F.col("n") >= min_count).select(label_col)
-    values = bounded_values(kept, label_col)
+    kept = label_counts(df, label_col).where(F.col("n") >= min_count).select(F.col(label_col).alias("_kept_label"))
+    cond = F.col(label_col).eqNullSafe(F.col("_kept_label"))
+    if label_bound is not None:
+        return df.join(F.broadcast(kept), cond, "left_semi")
+    values = bounded_values(kept, "_kept_label")
     if values is not None:
         c = F.col(label_col)
         keep_null = any(v is None for v in values)
-        cond = c.isin([v for v in values if v is not None])
+        lit_cond = c.isin([v for v in values if v is not None])
         if keep_null:
-            cond = cond | c.isNull()
-        return df.where(cond)
-    kept = kept.select(F.col(label_col).alias("_kept_label"))
-    return df.join(kept, F.col(label_col).eqNullSafe(F.col("_kept_label")), "left_semi")
+            lit_cond = lit_cond | c.isNull()
+        return df.where(lit_cond)
+    return df.join(kept, cond, "left_semi")

@@ -125,8 +125,8 @@ def narrative_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- line fates
 
 
-def judged_lines_frame(stacked: DataFrame, codes: DataFrame) -> DataFrame:
-    """Every stacked line with ``reason``: the first rule that rejects it, NULL if it is kept.
+def first_rule_frame(stacked: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every stacked line with the first rule before the rare-label rule that rejects it.
 
     The first line per report number is found by a partial-then-final
     aggregate of (report number, row_ord) and marked through a join on the
@@ -153,13 +153,20 @@ def judged_lines_frame(stacked: DataFrame, codes: DataFrame) -> DataFrame:
         .when(~F.col("_label").isin(list(P.MAINTENANCE_CODES)), F.lit("non_maintenance_code"))
         .when(F.col("_text") == F.lit(P.FILL_SENTINEL), F.lit("missing_text"))
     )
-    judged = lines.select(P.ROW_ORD, P.LINE_ID, "_label", "_text", reason.alias("reason"))
+    return lines.select(P.ROW_ORD, P.LINE_ID, "_label", "_text", reason.alias("reason"))
+
+
+def judged_lines_frame(stacked: DataFrame, codes: DataFrame) -> DataFrame:
+    """Every stacked line with ``reason``: the first rule that rejects it, NULL if it is kept."""
+    judged = first_rule_frame(stacked, codes)
     survivors = judged.where(F.col("reason").isNull()).groupBy("_label").agg(F.count(F.lit(1)).alias("_n"))
-    rare = bounded_values(survivors.where(F.col("_n") < 2), "_label")
-    if rare is None:
-        raise ValueError("too many rare labels to list")
-    rare_rule = F.col("reason").isNull() & F.col("_label").isin(rare) if rare else F.lit(False)
-    return judged.withColumn("reason", F.when(rare_rule, F.lit("rare_label")).otherwise(F.col("reason")))
+    # Surviving labels are maintenance codes: a bounded table, broadcast back.
+    rare = survivors.where(F.col("_n") < 2).select(F.col("_label").alias("_rare"), F.lit(True).alias("_is_rare"))
+    marked = judged.join(F.broadcast(rare), F.col("_label") == F.col("_rare"), "left")
+    rare_rule = F.col("reason").isNull() & F.col("_is_rare").isNotNull()
+    return marked.withColumn("reason", F.when(rare_rule, F.lit("rare_label")).otherwise(F.col("reason"))).drop(
+        "_rare", "_is_rare"
+    )
 
 
 def judged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,18 +183,25 @@ def quarantine_rejected_records(spark: SparkSession, tables_dir: str, out_dir: s
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows left after each cleaning step, from raw lines to the labelled corpus.
 
-    One aggregate over the judged lines: lines per rejection reason plus the
-    numeric-only texts among kept lines. The step table is assembled from that
-    aggregate of at most seven rows.
+    One aggregate over the lines: per first failing rule and label, the line
+    count and the numeric-only texts. That table has a few rows per
+    maintenance code; the rare-label rule and the step counts follow from it.
     """
-    judged = judged_lines(spark, tables_dir)
-    per = judged.groupBy("reason").agg(
+    judged = first_rule_frame(R.stacked_records(spark, tables_dir), R.code_dictionary(spark, tables_dir))
+    label = F.when(F.col("reason").isNull(), F.col("_label"))
+    per = judged.groupBy("reason", label.alias("label")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("reason").isNull() & is_numeric_only(F.col("_text")), 1)).alias("numeric"),
     )
-    rows = bounded_values(per.select(F.struct("reason", "n", "numeric").alias("r")), "r", 100)
-    by_reason = {r[0]: int(r[1]) for r in rows}
-    numeric = sum(int(r[2]) for r in rows)
+    rows = bounded_values(per.select(F.struct("reason", "label", "n", "numeric").alias("r")), "r", 10_000)
+    by_reason: dict = {}
+    numeric = 0
+    for reason, label_value, n, num in rows:
+        if reason is None and int(n) < 2:
+            reason = "rare_label"
+        by_reason[reason] = by_reason.get(reason, 0) + int(n)
+        if reason is None:
+            numeric += int(num)
     left = sum(by_reason.values())
     counts = {1: left}
     left -= by_reason.get("duplicate_report", 0)

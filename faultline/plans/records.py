@@ -76,7 +76,9 @@ def corpus_before_rare_frame(extract: DataFrame) -> DataFrame:
 
 def labelled_corpus_frame(extract: DataFrame) -> DataFrame:
     """The labelled corpus: filled, sentinel text dropped, labels seen once dropped."""
-    return C.drop_rare_labels(corpus_before_rare_frame(extract), "label", 2)
+    # Labels are maintenance codes or the fill sentinel: a list known in advance.
+    bound = len(P.MAINTENANCE_CODES) + 1
+    return C.drop_rare_labels(corpus_before_rare_frame(extract), "label", 2, label_bound=bound)
 
 
 # ---------------------------------------------------------------- readers
