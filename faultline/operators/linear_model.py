@@ -320,3 +320,69 @@ def read_model_frame(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     w = np.array([r.weights for r in rows], dtype=float)
     b = np.array([r.bias for r in rows], dtype=float)
     return w, b
+
+
+def naive_bayes_start(
+    rows: DataFrame,
+    cfg: TrainConfig,
+    group_col: str = "grp",
+    ids_col: str = "ids",
+    label_col: str = "label",
+    alpha: float = 1.0,
+) -> dict[int, LinearModel]:
+    """Per group, a starting model from class-conditional feature statistics.
+
+    One pass sums each class's feature vectors per partition (map side) and a
+    distributed aggregate adds the partial sums; only k x V sums per group
+    reach the driver. Weights are multinomial naive-Bayes log-probabilities
+    with add-``alpha`` smoothing, centred per token (softmax is unchanged by
+    a per-token shift), and the bias is the log class prior. Fine-tuning then
+    starts from a model that already ranks classes.
+    """
+    k, v = cfg.n_classes, cfg.vocab_size
+    skip = np.asarray(cfg.skip_ids, dtype=np.int64)
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict = {}
+        counts: dict = {}
+        for pdf in batches:
+            for grp, ids, y in zip(pdf[group_col], pdf[ids_col], pdf[label_col]):
+                key = (int(grp), int(y))
+                acc = sums.get(key)
+                if acc is None:
+                    acc = sums[key] = np.zeros(v)
+                    counts[key] = 0
+                idx, vals = row_features(ids, v, skip)
+                acc[idx] += vals
+                counts[key] += 1
+        if sums:
+            keys = sorted(sums)
+            yield pd.DataFrame(
+                {
+                    "grp": [g for g, _ in keys], "label": [c for _, c in keys],
+                    "n": [counts[key] for key in keys], "s": [sums[key] for key in keys],
+                }
+            )
+
+    partials = rows.select(group_col, ids_col, label_col).mapInPandas(
+        partial_sums, "grp int, label int, n long, s array<double>"
+    )
+    exploded = partials.select("grp", "label", "n", F.posexplode("s").alias("pos", "val"))
+    totals = exploded.groupBy("grp", "label", "pos").agg(F.sum("val").alias("val"))
+    n_rows = partials.groupBy("grp", "label").agg(F.sum("n").alias("n")).collect()
+    sums: dict = {}
+    for r in totals.collect():
+        sums.setdefault(r.grp, np.zeros((k, v)))[r.label, r.pos] = r.val
+    class_rows: dict = {}
+    for r in n_rows:
+        class_rows.setdefault(r.grp, np.zeros(k))[r.label] = r.n
+    models = {}
+    for g, s in sums.items():
+        logp = np.log((s + alpha) / (s.sum(axis=1, keepdims=True) + alpha * v))
+        w = logp - logp.mean(axis=0, keepdims=True)
+        n = class_rows.get(g, np.zeros(k))
+        b = np.log((n + 1.0) / (n.sum() + k))
+        start = LinearModel.zeros(k, v)
+        start.w, start.b = w, b
+        models[g] = start
+    return models

@@ -6,9 +6,10 @@ Two model forms:
   frequencies, IDF, multinomial logistic regression) fitted by distributed
   L-BFGS on one fold's training rows.
 - The epoch trainer used by ``train_and_evaluate`` and its relatives: a
-  softmax-linear head over WordPiece ids trained by mini-batch AdamW with the
-  reference training parameters (learning rate, batch size, epochs, weight
-  decay, linear decay). A checkpoint is written after every epoch and scored
+  softmax-linear head over WordPiece ids that starts from naive-Bayes
+  statistics of the training rows (the pretrained starting point) and is
+  fine-tuned by mini-batch AdamW with the given training parameters (learning
+  rate, batch size, epochs, weight decay, linear decay). A checkpoint is written after every epoch and scored
   on the fold's test rows; the checkpoint of lowest test loss is kept and
   reported on the validation rows.
 
@@ -119,7 +120,9 @@ def train_epochs_on(
     shard_sizes = counts_by(train.withColumn("_shard", LM.shard_of(cfg)), ["grp", "_shard"])
     steps_per_epoch = max((-(-n // batch_size) for n in shard_sizes.values()), default=0)
     total_steps = epochs * steps_per_epoch
-    models = {int(g[0]): LM.LinearModel.zeros(k, cfg.vocab_size) for g in per_fold}
+    models = LM.naive_bayes_start(train, cfg)
+    for g in per_fold:
+        models.setdefault(int(g[0]), LM.LinearModel.zeros(k, cfg.vocab_size))
     evaluation = []
     for epoch in range(1, epochs + 1):
         models = LM.train_epoch(train, models, cfg, epoch, total_steps)
