@@ -78,9 +78,17 @@ def special_ids(vocab: dict[str, int]) -> tuple[int, ...]:
     return tuple(vocab[t] for t in (T.PAD, T.CLS, T.SEP) if t in vocab)
 
 
-def encode_prepared(prepared: DataFrame, vocab: dict[str, int], path: str) -> DataFrame:
-    """Tokenize split rows once, cut at the model limit, and store them per fold and split."""
-    tokens = T.tokenize(prepared, vocab, keep=("fold", "id", "split", "label_id"))
+def encode_prepared(prepared: DataFrame, vocab: dict[str, int], path: str, corpus: DataFrame | None = None) -> DataFrame:
+    """Token ids of every split row, cut at the model limit, stored per fold and split.
+
+    With ``corpus`` (one row per id), each text is tokenized once and its ids
+    joined to its roles in all folds, instead of once per fold.
+    """
+    if corpus is None:
+        tokens = T.tokenize(prepared, vocab, keep=("fold", "id", "split", "label_id"))
+    else:
+        ids = T.tokenize(corpus.select("id", "text"), vocab, keep=("id",)).select("id", "ids")
+        tokens = prepared.select("fold", "id", "split", "label_id").join(ids, "id")
     cut = tokens.withColumn("ids", T.truncate_ids(F.col("ids"), P.MAX_LENGTH, vocab[T.SEP]))
     cut.select("fold", "split", "id", "label_id", "ids").write.partitionBy("fold", "split").parquet(path)
     return prepared.sparkSession.read.parquet(path)
@@ -102,9 +110,10 @@ def train_epochs_on(
     weight_decay: float = P.WEIGHT_DECAY,
     seed: int = P.SEED,
     select_on: str = "test",
+    corpus: DataFrame | None = None,
 ) -> TrainingRun:
     """Train every fold in ``prepared`` with checkpoints and a held-out evaluation per epoch."""
-    encoded = encode_prepared(prepared, vocab, f"{out_dir}/encoded")
+    encoded = encode_prepared(prepared, vocab, f"{out_dir}/encoded", corpus)
     k = len(labels)
     train = encoded.where(F.col("split") == "train").select(
         "id", F.col("fold").alias("grp"), "ids", F.col("label_id").alias("label")
@@ -210,9 +219,11 @@ def train_classifier(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_F
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\w+", gaps=False, toLowercase=False),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
             IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(family="multinomial", regParam=0.01, maxIter=100, standardization=True),
+            # Each L-BFGS iteration is one pass over the data; 30 passes with a
+            # loose tolerance keep the fit to a bounded number of jobs.
+            LogisticRegression(family="multinomial", regParam=0.01, maxIter=30, tol=1e-4, standardization=True),
         ]
     )
     model = pipeline.fit(train)
@@ -268,7 +279,8 @@ def train_all_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "train_all_folds")
     prepared, labels = incident_fold(spark, tables_dir, out, None)
     vocab = E.vocabulary(spark, tables_dir)
-    run = train_epochs_on(spark, prepared, labels, vocab, out)
+    corpus = spark.read.parquet(f"{out}/corpus")
+    run = train_epochs_on(spark, prepared, labels, vocab, out, corpus=corpus)
     predictions = write_table(score_split(spark, run, "val"), f"{out}/val_predictions")
     for fold in sorted(run.best_epoch):
         save_model(spark, f"{out}/models/fold={fold}", run.model(spark, fold))
