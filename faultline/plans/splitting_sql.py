@@ -112,3 +112,22 @@ WHERE s.fold = 5 AND s.split = 'train'"""
 # Validation labels per fold.
 ACTUAL_LABELS_SQL = f"""WITH {_ALL}
 SELECT fold, id, label FROM splits WHERE split = 'val'"""
+
+# Class-proportional validation rows among each fold's non-test rows.
+STRATIFIED_HOLDOUT_SPLIT_SQL = f"""WITH {_ALL},
+strat_counts AS (SELECT fold, label, count(*) AS m_c FROM rest GROUP BY fold, label),
+strat_totals AS (SELECT fold, sum(m_c) AS m, (sum(m_c) + 4) // 5 AS m_val FROM strat_counts GROUP BY fold),
+strat_base AS (
+  SELECT c.fold, c.label, (c.m_c * t.m_val) // t.m AS base, (c.m_c * t.m_val) % t.m AS rem, t.m_val
+  FROM strat_counts c JOIN strat_totals t ON t.fold = c.fold
+),
+strat_quotas AS (
+  SELECT fold, label,
+    base + CASE WHEN row_number() OVER (PARTITION BY fold ORDER BY rem DESC, label)
+                     <= m_val - sum(base) OVER (PARTITION BY fold) THEN 1 ELSE 0 END AS quota
+  FROM strat_base
+)
+SELECT r.fold, r.id, r.label,
+  CASE WHEN row_number() OVER (PARTITION BY r.fold, r.label ORDER BY r.h, r.id) <= q.quota
+       THEN 'val' ELSE 'train' END AS split
+FROM rest r JOIN strat_quotas q ON q.fold = r.fold AND q.label = r.label"""

@@ -14,6 +14,7 @@ from tests.oracle import assert_same
 CASES = [
     (J.stratified_shuffle_split, Q.STRATIFIED_SHUFFLE_SPLIT_SQL),
     (J.holdout_split, Q.HOLDOUT_SPLIT_SQL),
+    (J.stratified_holdout_split, Q.STRATIFIED_HOLDOUT_SPLIT_SQL),
     (J.label_encode, Q.LABEL_ENCODE_SQL),
     (J.make_splits, Q.MAKE_SPLITS_SQL),
     (J.label_encode_per_split, Q.LABEL_ENCODE_PER_SPLIT_SQL),
