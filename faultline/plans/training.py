@@ -44,7 +44,11 @@ from faultline.sources.model_store import SavedModel, load_model, save_model
 from faultline.sources.tables import read_table, write_table
 from faultline.sources.workspace import run_dir
 
-ROWS_PER_SHARD = 50_000
+# Shards stream their rows in Arrow batches, so a shard's size bounds only
+# its running time, not its memory. A fold gets one shard per this many rows,
+# at most as many shards as the cluster runs tasks at once (so every shard of
+# a pass runs concurrently), and at least one.
+ROWS_PER_SHARD = 1_000_000
 
 
 @dataclass
@@ -94,8 +98,11 @@ def encode_prepared(prepared: DataFrame, vocab: dict[str, int], path: str, corpu
     return prepared.sparkSession.read.parquet(path)
 
 
-def shard_count(n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
-    return max(1, -(-n_rows // rows_per_shard))
+def shard_count(n_rows: int, parallelism: int, n_groups: int = 1, rows_per_shard: int = ROWS_PER_SHARD) -> int:
+    """Shards per group: enough to keep shards near ``rows_per_shard`` rows, within the cluster's slots."""
+    wanted = -(-n_rows // rows_per_shard)
+    slots = max(1, parallelism // max(1, n_groups))
+    return max(1, min(wanted, slots))
 
 
 def train_epochs_on(
@@ -120,7 +127,9 @@ def train_epochs_on(
     )
     held = encoded.where(F.col("split") == select_on)
     per_fold = counts_by(train, ["grp"])
-    n_shards = shard_count(max(per_fold.values()) if per_fold else 0)
+    n_shards = shard_count(
+        max(per_fold.values()) if per_fold else 0, spark.sparkContext.defaultParallelism, len(per_fold)
+    )
     cfg = LM.TrainConfig(
         n_classes=k, vocab_size=max(vocab.values()) + 1, skip_ids=special_ids(vocab),
         learning_rate=learning_rate, batch_size=batch_size, epochs=epochs,
