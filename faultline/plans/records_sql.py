@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the record-cleaning jobs.
+"""SQL (DuckDB dialect) stating the results of the record-cleaning jobs.
 
 Each constant states, over the raw tables registered as views under their
 table names, what the matching job in ``faultline.plans.records`` returns. The

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``faultline.plans.scoring``."""
+"""SQL (DuckDB dialect) stating the results of the jobs in ``faultline.plans.scoring``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``faultline.plans.splitting``.
+"""SQL (DuckDB dialect) stating the results of the jobs in ``faultline.plans.splitting``.
 
 The SQL ranks whole classes and folds with ``row_number``, the simplest form of
 the rule; the Spark jobs reach the same rows without sorting a whole group.

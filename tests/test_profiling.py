@@ -1,4 +1,4 @@
-"""Profiling jobs against their reference SQL, and estimate bounds for approximate ones."""
+"""Profiling jobs against their SQL statements, and estimate bounds for approximate ones."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Record cleaning jobs against their reference SQL, and hand-made edge cases."""
+"""Record cleaning jobs against their SQL statements, and hand-made edge cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Metrics over stored checkpoint scores against their reference SQL, and edge cases."""
+"""Metrics over stored checkpoint scores against their SQL statements, and edge cases."""
 
 from __future__ import annotations
 

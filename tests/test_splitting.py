@@ -1,4 +1,4 @@
-"""Split jobs against their reference SQL, plus properties of the split rule."""
+"""Split jobs against their SQL statements, plus properties of the split rule."""
 
 from __future__ import annotations
 
