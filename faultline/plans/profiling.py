@@ -218,3 +218,28 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(no, name, counts[no]) for no, name in FUNNEL_STEPS], "step_no int, step string, n_rows long"
     )
+
+
+def event_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: event dates missing, malformed, before, inside or after the file's period.
+
+    A file named ``..._<first year>_<last year>.csv`` covers those years; a
+    report whose event date falls in an earlier year was filed late. A date is
+    well formed when it is eight digits naming a real calendar day.
+    """
+    stacked = R.stacked_records(spark, tables_dir)
+    c8 = F.col("c8")
+    parsed = F.when(c8.rlike(r"\A[0-9]{8}\z"), F.try_to_timestamp(c8, F.lit("yyyyMMdd")))
+    year = F.year(parsed)
+    first = F.regexp_extract(F.col(P.SOURCE_FILE), r"_(\d{4})_(\d{4})\.", 1).cast("int")
+    last = F.regexp_extract(F.col(P.SOURCE_FILE), r"_(\d{4})_(\d{4})\.", 2).cast("int")
+    lines = stacked.select(P.SOURCE_FILE, c8.isNull().alias("missing"), parsed.alias("d"), year.alias("y"), first.alias("f"), last.alias("l"))
+    valid = F.col("d").isNotNull()
+    return lines.groupBy(P.SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("missing"), 1)).alias("n_missing"),
+        F.count(F.when(~F.col("missing") & ~valid, 1)).alias("n_malformed"),
+        F.count(F.when(valid & (F.col("y") < F.col("f")), 1)).alias("n_late"),
+        F.count(F.when(valid & (F.col("y") >= F.col("f")) & (F.col("y") <= F.col("l")), 1)).alias("n_in_period"),
+        F.count(F.when(valid & (F.col("y") > F.col("l")), 1)).alias("n_after"),
+    )

@@ -124,3 +124,21 @@ SELECT CAST(step_no AS INTEGER) AS step_no, step, CAST(n_rows AS BIGINT) AS n_ro
   SELECT 9, 'drop_sentinel_text', total - d - i - m - t FROM tot UNION ALL
   SELECT 10, 'drop_rare_labels', total - d - i - m - t - q FROM tot UNION ALL
   SELECT 11, 'numeric_only_texts', k FROM num)"""
+
+# Event-date quality per source file.
+EVENT_DATE_QUALITY_SQL = f"""WITH {STACKED_CTE},
+lines AS (
+  SELECT src_file, c8 IS NULL AS missing,
+    CASE WHEN regexp_full_match(c8, '[0-9]{{8}}') THEN try_strptime(c8, '%Y%m%d') END AS d,
+    CAST(regexp_extract(src_file, '_(\\d{{4}})_(\\d{{4}})\\.', 1) AS INTEGER) AS f,
+    CAST(regexp_extract(src_file, '_(\\d{{4}})_(\\d{{4}})\\.', 2) AS INTEGER) AS l
+  FROM stacked
+)
+SELECT src_file,
+  CAST(count(*) AS BIGINT) AS n_lines,
+  CAST(count(*) FILTER (WHERE missing) AS BIGINT) AS n_missing,
+  CAST(count(*) FILTER (WHERE NOT missing AND d IS NULL) AS BIGINT) AS n_malformed,
+  CAST(count(*) FILTER (WHERE d IS NOT NULL AND year(d) < f) AS BIGINT) AS n_late,
+  CAST(count(*) FILTER (WHERE d IS NOT NULL AND year(d) BETWEEN f AND l) AS BIGINT) AS n_in_period,
+  CAST(count(*) FILTER (WHERE d IS NOT NULL AND year(d) > l) AS BIGINT) AS n_after
+FROM lines GROUP BY src_file"""
