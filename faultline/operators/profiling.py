@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.functions.text import char_length, word_count
+from faultline.operators.ranking import SINGLE_TASK_MAX_ROWS, rank_in_order
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
@@ -21,19 +22,20 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(F.col(column).alias("value")).distinct()
 
 
-def value_counts(df: DataFrame, column: str) -> DataFrame:
+def value_counts(df: DataFrame, column: str, single_task_max_rows: int = SINGLE_TASK_MAX_ROWS) -> DataFrame:
     """``(value, n, rank)``: rows per non-null value, ranked by n descending then value.
 
-    The ranking window runs over the aggregated counts, one row per distinct
-    value, not over the input rows.
+    The rank is taken over the aggregated counts, one row per distinct value;
+    a column with many distinct values (report numbers, say) is ranked by a
+    distributed sort rather than in one task.
     """
     counts = (
         df.where(F.col(column).isNotNull())
         .groupBy(F.col(column).alias("value"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    rank = F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("value").asc()))
-    return counts.withColumn("rank", rank.cast("int"))
+    ranked = rank_in_order(counts, [F.col("n").desc(), F.col("value").asc()], "rank", single_task_max_rows)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def null_counts(df: DataFrame) -> DataFrame:

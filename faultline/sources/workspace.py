@@ -3,8 +3,9 @@
 The root is the session setting ``spark.faultline.workspace`` when present, else a
 ``faultline`` folder under the cluster's checkpoint directory
 (``spark.checkpoint.dir``), which on a cluster names a shared file system. Only
-when neither is set (a local session, a test) does the job create a private
-folder and make it the checkpoint directory.
+when neither is set in a local session (a test, say) does the job create a
+private folder and make it the checkpoint directory; on a cluster an unset
+checkpoint directory is an error.
 
 Every run writes into a new folder of its own, so nothing a job writes ever
 replaces earlier output; restartable jobs use a stable folder keyed by their
@@ -33,6 +34,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        # Executors on other machines cannot see this machine's temporary folders.
+        raise RuntimeError("set spark.checkpoint.dir to a folder on a file system shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="faultline-ckpt-"))
     return sc.getCheckpointDir()
 

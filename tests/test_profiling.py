@@ -70,3 +70,31 @@ def test_quantiles_rank_within_one_percent(spark, sf001):
         ranks = [i + 1 for i, x in enumerate(lengths) if x == v]
         assert ranks, v
         assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("column", ["c78", "c5"])
+def test_value_counts_distributed_rank_matches_sql(spark, sf001, column):
+    # A bound of zero rows forces the range-partitioned ranking path.
+    from faultline.operators.profiling import value_counts
+    from faultline.plans.profiling_sql import STACKED_CTE
+
+    got = value_counts(R.stacked_records(spark, sf001), column, single_task_max_rows=0)
+    sql = f"""WITH {STACKED_CTE},
+counts AS (SELECT {column} AS value, CAST(count(*) AS BIGINT) AS n FROM stacked WHERE {column} IS NOT NULL GROUP BY {column})
+SELECT value, n, CAST(row_number() OVER (ORDER BY n DESC, value) AS INTEGER) AS rank FROM counts"""
+    assert_same(got, sf001, sql)
+
+
+def test_rank_in_order_small_rows_with_ties_and_nulls(spark):
+    from pyspark.sql import functions as F
+
+    from faultline.operators.ranking import rank_in_order
+
+    rows = [(i, None if i % 7 == 0 else i % 3, str(i)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, g int, s string").repartition(5)
+    order = [F.col("g").desc_nulls_last(), F.col("s").asc()]
+    expect = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[2]))
+    want = {r[0]: i + 1 for i, r in enumerate(expect)}
+    for bound in (0, 10_000):
+        got = {r.id: r.rank for r in rank_in_order(df, order, "rank", bound).collect()}
+        assert got == want
