@@ -183,3 +183,37 @@ def actual_labels_sink(spark: SparkSession, tables_dir: str, out_dir: str | None
     corpus = write_table(R.labelled_corpus(spark, tables_dir), f"{out}/corpus")
     SF.write_actual_labels(prepare_corpus_frame(corpus), f"{out}/actual")
     return SF.read_actual_labels(spark, f"{out}/actual")
+
+
+def compare_assignments(first: DataFrame, second: DataFrame) -> DataFrame:
+    """``(fold, n_rows, n_same, n_differ)`` for two split assignments of one corpus.
+
+    Rows are matched by (fold, id); a row differs when its split or encoded
+    label differs or when only one assignment has it. The match is a shuffle
+    join on (fold, id), a key that is unique per side, so no key is hot.
+    """
+    a = first.select("fold", "id", F.col("split").alias("_split_a"), F.col("label_id").alias("_label_a"))
+    b = second.select("fold", "id", F.col("split").alias("_split_b"), F.col("label_id").alias("_label_b"))
+    same = F.col("_split_a").eqNullSafe(F.col("_split_b")) & F.col("_label_a").eqNullSafe(F.col("_label_b"))
+    both = F.col("_split_a").isNotNull() & F.col("_split_b").isNotNull()
+    matched = a.join(b, ["fold", "id"], "full_outer").withColumn("_same", both & same)
+    return matched.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("_same"), 1)).alias("n_same"),
+        F.count(F.when(~F.col("_same"), 1)).alias("n_differ"),
+    )
+
+
+def split_reproducibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two runs of the split with the same seed over differently laid-out input.
+
+    The second run reads the corpus hashed into another number of partitions
+    with rows in reverse id order, so any dependence of the assignment on
+    partitioning or row order shows up as differing rows (expected: none).
+    """
+    corpus = R.labelled_corpus(spark, tables_dir)
+    n_parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 3
+    shuffled = corpus.repartition(n_parts, F.xxhash64(F.lit(P.SEED + 1), F.col("id"))).sortWithinPartitions(
+        F.col("id").desc()
+    )
+    return compare_assignments(make_splits_frame(corpus), make_splits_frame(shuffled))

@@ -131,3 +131,8 @@ SELECT r.fold, r.id, r.label,
   CASE WHEN row_number() OVER (PARTITION BY r.fold, r.label ORDER BY r.h, r.id) <= q.quota
        THEN 'val' ELSE 'train' END AS split
 FROM rest r JOIN strat_quotas q ON q.fold = r.fold AND q.label = r.label"""
+
+# Two same-seed runs of the split agree on every row of every fold.
+SPLIT_REPRODUCIBILITY_SQL = f"""WITH {_ALL}
+SELECT fold, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_same, CAST(0 AS BIGINT) AS n_differ
+FROM splits GROUP BY fold"""

@@ -26,6 +26,7 @@ CASES = [
     (J.split_sink, Q.SPLIT_SINK_SQL),
     (J.split_scan, Q.SPLIT_SCAN_SQL),
     (J.actual_labels_sink, Q.ACTUAL_LABELS_SQL),
+    (J.split_reproducibility, Q.SPLIT_REPRODUCIBILITY_SQL),
 ]
 
 
@@ -89,3 +90,15 @@ def test_select_lowest_with_many_buckets(spark):
         (r._h, r.id) for r in rows.where("g = '0'").collect()
     )[:300]
     assert sorted((r._h, r.id) for r in out) == expected
+
+
+def test_compare_assignments_counts_changed_and_missing_rows(spark):
+    cols = "fold int, id long, split string, label string, label_id int"
+    first = spark.createDataFrame(
+        [(0, 1, "test", "AU", 2), (0, 2, "train", "DE", 3), (0, 3, "val", None, None), (1, 1, "train", "AU", 2)], cols
+    )
+    second = spark.createDataFrame(
+        [(0, 1, "train", "AU", 2), (0, 2, "train", "DE", 3), (0, 3, "val", None, None), (1, 4, "test", "ME", 6)], cols
+    )
+    got = {r.fold: (r.n_rows, r.n_same, r.n_differ) for r in J.compare_assignments(first, second).collect()}
+    assert got == {0: (3, 2, 1), 1: (2, 0, 2)}
