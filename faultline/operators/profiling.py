@@ -77,9 +77,12 @@ def duplicate_keys(df: DataFrame, key: str, order_col: str, version_cols: Sequen
     """Keys on two or more rows: lines, first position, distinct versions and files.
 
     Distinct counts are rewritten by Spark into a two-level aggregate, so a key
-    with many rows is counted in parts before the final merge.
+    with many rows is counted in parts before the final merge. A version is
+    compared by the SHA-256 digest of its JSON form: equal rows give equal
+    digests, and the shuffle carries 64 characters per line instead of every
+    text column.
     """
-    version = F.struct(*[F.col(c) for c in version_cols])
+    version = F.sha2(F.to_json(F.struct(*[F.col(c) for c in version_cols])), 256)
     per = df.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.min(order_col).alias("first_row_ord"),
