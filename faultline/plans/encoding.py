@@ -16,7 +16,7 @@ from faultline.operators.stacking import add_row_ordinal
 from faultline.plans import records as R
 from faultline.plans import splitting as J
 from faultline.sources.tables import read_table, write_table
-from faultline.sources.workspace import run_dir
+from faultline.sources.workspace import run_dir, stored_copy
 
 VOCAB_TABLE = "wordpiece_vocab"
 
@@ -66,7 +66,9 @@ def batches_padded_to_longest(spark: SparkSession, tables_dir: str, fold: int =
     vocab = vocabulary(spark, tables_dir)
     train = fold_rows(spark, tables_dir, fold).where(F.col("split") == "train").select("id", "text")
     tokens = T.tokenize(train, vocab, keep=("id",))
-    cut = tokens.withColumn("ids", T.truncate_ids(F.col("ids"), P.MAX_LENGTH, vocab[T.SEP]))
+    # Numbering reads its input twice (block sizes, then ranks); the stored
+    # tokens keep the tokenizer to one pass.
+    cut = stored_copy(tokens.withColumn("ids", T.truncate_ids(F.col("ids"), P.MAX_LENGTH, vocab[T.SEP])))
     # Position of each row by id, numbered without a global sort.
     numbered = add_row_ordinal(cut.withColumn("_all", F.lit(0)), "_all", "id", name="_pos")
     batched = numbered.withColumn("batch_id", (F.col("_pos") / batch_size).cast("int"))

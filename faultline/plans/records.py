@@ -19,7 +19,7 @@ from faultline.operators.stacking import add_row_ordinal
 from faultline.sources.batch_ingest import collect_in_batches
 from faultline.sources.csv_files import read_csv, write_csv
 from faultline.sources.tables import read_table, write_table
-from faultline.sources.workspace import run_dir, stable_dir
+from faultline.sources.workspace import run_dir, stable_dir, stored_copy
 
 RAW_TABLE = "incident_reports"
 CODES_TABLE = "code_dictionary"
@@ -74,11 +74,18 @@ def corpus_before_rare_frame(extract: DataFrame) -> DataFrame:
     return C.drop_sentinel_text(filled, P.FILL_SENTINEL)
 
 
+# Labels are maintenance codes or the fill sentinel: a list known in advance.
+LABEL_BOUND = len(P.MAINTENANCE_CODES) + 1
+
+
+def rare_labels_dropped_frame(corpus: DataFrame) -> DataFrame:
+    """``corpus`` without the rows whose label occurs only once in it."""
+    return C.drop_rare_labels(corpus, "label", 2, label_bound=LABEL_BOUND)
+
+
 def labelled_corpus_frame(extract: DataFrame) -> DataFrame:
     """The labelled corpus: filled, sentinel text dropped, labels seen once dropped."""
-    # Labels are maintenance codes or the fill sentinel: a list known in advance.
-    bound = len(P.MAINTENANCE_CODES) + 1
-    return C.drop_rare_labels(corpus_before_rare_frame(extract), "label", 2, label_bound=bound)
+    return rare_labels_dropped_frame(corpus_before_rare_frame(extract))
 
 
 # ---------------------------------------------------------------- readers
@@ -106,7 +113,14 @@ def maintenance_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelled_corpus_frame(maintenance_extract(spark, tables_dir))
+    """The labelled corpus from the raw lines in one pass.
+
+    The label count and the rows it filters both read the narrow
+    ``(id, text, label)`` rows, stored once, so the raw lines are de-duplicated
+    and cleaned a single time however often the corpus is read after.
+    """
+    before = stored_copy(corpus_before_rare_frame(maintenance_extract(spark, tables_dir)))
+    return rare_labels_dropped_frame(before)
 
 
 # ---------------------------------------------------------------- jobs that write

@@ -16,15 +16,14 @@ from faultline.operators import sampling as S
 from faultline.plans import records as R
 from faultline.sources import split_folders as SF
 from faultline.sources.tables import write_table
-from faultline.sources.workspace import checkpoint_dir, run_dir
+from faultline.sources.workspace import run_dir, stored_copy
 
 SPLIT_COLUMNS = 3  # id, text, label as written per fold and split
 
 
 def _reliable(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the session's checkpoint directory."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return stored_copy(df)
 
 
 # ---------------------------------------------------------------- frames

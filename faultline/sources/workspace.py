@@ -19,7 +19,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_KEY = "spark.faultline.workspace"
 
@@ -41,6 +41,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored_copy(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint directory and read from there.
+
+    Plans that read one input twice would otherwise compute it twice; the
+    stored copy also cuts the lineage, so a lost executor recomputes nothing
+    upstream of it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def workspace_root(spark: SparkSession) -> str:
     root = spark.conf.get(WORKSPACE_KEY, None)
     if root:
