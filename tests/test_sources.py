@@ -65,3 +65,11 @@ def test_restartable_collect_resumes_without_repeats(spark, sf0001, scratch_dir)
     assert_same(full, sf0001, RS.STACKED_RECORDS_SQL)
     again = R.restartable_collect(spark, sf0001, root)
     assert again.count() == full.count()
+
+
+def test_shuffle_partitions_grow_with_input(spark, sf001):
+    from faultline.session import PARTITION_BYTES, input_bytes, shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024**4) >= 100 * 1024**4 // PARTITION_BYTES
+    assert input_bytes(spark, f"{sf001}/incident_reports.parquet") > 0
