@@ -8,7 +8,7 @@ keeps, and why each rejected line was dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline import presets as P
@@ -243,3 +243,19 @@ def event_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(valid & (F.col("y") >= F.col("f")) & (F.col("y") <= F.col("l")), 1)).alias("n_in_period"),
         F.count(F.when(valid & (F.col("y") > F.col("l")), 1)).alias("n_after"),
     )
+
+
+def label_mix_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: corpus rows per label and their share of the file's corpus rows.
+
+    The files are consecutive five-year periods, so this shows how the mix of
+    maintenance causes drifts over time, which random splits average away.
+    Corpus rows find their file through the row number, a key unique on both
+    sides of the join; the share is a window over the aggregated counts, one
+    row per file and label.
+    """
+    corpus = R.labelled_corpus(spark, tables_dir).select("id", "label")
+    files = R.stacked_records(spark, tables_dir).select(F.col(P.ROW_ORD).alias("id"), P.SOURCE_FILE)
+    counts = corpus.join(files, "id").groupBy(P.SOURCE_FILE, "label").agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy(P.SOURCE_FILE))
+    return counts.select(P.SOURCE_FILE, "label", F.col("n").cast("long"), (F.col("n") / total).alias("share"))

@@ -142,3 +142,12 @@ SELECT src_file,
   CAST(count(*) FILTER (WHERE d IS NOT NULL AND year(d) BETWEEN f AND l) AS BIGINT) AS n_in_period,
   CAST(count(*) FILTER (WHERE d IS NOT NULL AND year(d) > l) AS BIGINT) AS n_after
 FROM lines GROUP BY src_file"""
+
+# Corpus rows per source file and label, with the label's share of the file.
+LABEL_MIX_PER_FILE_SQL = f"""WITH {_PIPELINE},
+counts AS (
+  SELECT s.src_file, c.label, count(*) AS n
+  FROM corpus c JOIN stacked s ON s.row_ord = c.id
+  GROUP BY s.src_file, c.label
+)
+SELECT src_file, label, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY src_file) AS share FROM counts"""

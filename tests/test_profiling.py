@@ -24,6 +24,7 @@ CASES = [
     (J.quarantine_rejected_records, Q.QUARANTINE_SQL),
     (J.cleaning_funnel, Q.CLEANING_FUNNEL_SQL),
     (J.event_date_quality, Q.EVENT_DATE_QUALITY_SQL),
+    (J.label_mix_per_file, Q.LABEL_MIX_PER_FILE_SQL),
 ]
 
 
@@ -32,7 +33,9 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", [CASES[6], CASES[9], CASES[10], CASES[11]], ids=["dups", "quarantine", "funnel", "dates"])
+@pytest.mark.parametrize(
+    "job,sql", [CASES[6], CASES[9], CASES[10], CASES[11], CASES[12]], ids=["dups", "quarantine", "funnel", "dates", "mix"]
+)
 def test_odd_tables(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same(job(spark, odd), odd, sql)
