@@ -301,6 +301,33 @@ def train_all_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_fold.select("fold", F.col("n_val").cast("long"), "val_accuracy")
 
 
+def documents_language_classifier(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD) -> DataFrame:
+    """The epoch trainer on a corpus whose labels the text does carry: documents by language.
+
+    Documents with a text and a language are split, trained, checkpointed and
+    reported exactly as the narratives are; the result sets validation
+    accuracy beside the share of the most common language, the accuracy of
+    always guessing it, so the trainer's own quality can be read off.
+    """
+    out = run_dir(spark, "documents_language_classifier")
+    docs = read_table(spark, tables_dir, "documents").select(
+        F.col("doc_id").cast("long").alias("id"), "text", F.col("lang").alias("label")
+    )
+    corpus = write_table(C.drop_null_rows(docs, ["text", "label"]), f"{out}/corpus")
+    prepared = write_table(J.prepare_corpus_frame(corpus).where(F.col("fold") == fold), f"{out}/prepared")
+    labels = [(i, lab) for lab, i in S.label_dictionary(list(S.group_counts(corpus, "label")))]
+    _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold)
+    # One row per class, then one row: rows, correct rows and the largest class.
+    per_class = predictions.groupBy("actual").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("predicted") == F.col("actual"), 1)).alias("hits")
+    )
+    return per_class.agg(
+        F.sum("n").cast("long").alias("n_val"),
+        (F.sum("hits") / F.sum("n")).alias("val_accuracy"),
+        (F.max("n") / F.sum("n")).alias("majority_share"),
+    ).select(F.lit(fold).cast("int").alias("fold"), "n_val", "val_accuracy", "majority_share")
+
+
 def predict_texts(spark: SparkSession, texts: DataFrame, model: SavedModel) -> DataFrame:
     """``(id, scores, predicted, predicted_code)`` for ``(id, text)`` rows, encoded as in training."""
     tokens = T.tokenize(texts, model.vocab, keep=("id",))

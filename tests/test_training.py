@@ -72,3 +72,13 @@ def test_train_classifier_scores_test_rows(spark, sf0001):
     assert rows
     for r in rows:
         assert r.predicted == int(np.argmax(r.scores))
+
+
+def test_documents_language_classifier_job(spark, data_root):
+    for tables in ("sf0.01", "odd"):
+        rows = TR.documents_language_classifier(spark, f"{data_root}/{tables}").collect()
+        assert len(rows) == 1
+        r = rows[0]
+        assert r.n_val > 0 and 0.0 < r.majority_share <= 1.0
+        if tables == "sf0.01":
+            assert r.val_accuracy > r.majority_share + 0.2
