@@ -52,7 +52,7 @@ def code_dictionary_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cause_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per raw cause code, largest first, NULL excluded."""
-    return PR.value_counts(R.stacked_records(spark, tables_dir), P.CAUSE_CODE)
+    return PR.value_counts(R.unnumbered_lines(spark, tables_dir), P.CAUSE_CODE)
 
 
 def extract_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def code_validity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw cause code (NULL included) with its count, dictionary and maintenance status."""
-    stacked = R.stacked_records(spark, tables_dir)
+    stacked = R.unnumbered_lines(spark, tables_dir)
     counts = stacked.groupBy(F.col(P.CAUSE_CODE).alias("code")).agg(F.count(F.lit(1)).alias("n"))
     dictionary = (
         R.code_dictionary(spark, tables_dir)
@@ -227,7 +227,7 @@ def event_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     report whose event date falls in an earlier year was filed late. A date is
     well formed when it is eight digits naming a real calendar day.
     """
-    stacked = R.stacked_records(spark, tables_dir)
+    stacked = R.unnumbered_lines(spark, tables_dir)
     c8 = F.col("c8")
     parsed = F.when(c8.rlike(r"\A[0-9]{8}\z"), F.try_to_timestamp(c8, F.lit("yyyyMMdd")))
     year = F.year(parsed)

@@ -104,6 +104,16 @@ def stacked_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stack_records_frame(raw_records(spark, tables_dir))
 
 
+def unnumbered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stacked lines without ``row_ord``: the same rows and values.
+
+    Profiles that count lines rather than order them read this, so they skip
+    the shuffle that numbering takes.
+    """
+    raw = raw_records(spark, tables_dir)
+    return C.null_missing_tokens(raw, record_columns(raw))
+
+
 def cleaned_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_records_frame(stacked_records(spark, tables_dir), code_dictionary(spark, tables_dir))
 
