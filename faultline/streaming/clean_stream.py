@@ -33,7 +33,7 @@ from faultline.operators.sizing import bounded_values
 from faultline.sources.commit_log import CommitLog
 
 
-def _clean_batch(batch: DataFrame, batch_id: int, log: CommitLog, codes: list[str], stack_lines) -> None:
+def _clean_batch(batch: DataFrame, batch_id: int, log: CommitLog, codes, stack_lines) -> None:
     name = f"{batch_id:012d}"
     commits = log.committed()
     if name in commits:
@@ -53,8 +53,13 @@ def _clean_batch(batch: DataFrame, batch_id: int, log: CommitLog, codes: list[st
     attempt = log.new_attempt()
     first = first.persist()
     blanked = C.blank_to_null(first, [c for c in first.columns if P.is_record_column(c)])
-    # Dictionary codes are an exact, non-null list, so membership is the semi join.
-    kept = C.drop_null_rows(C.filter_codes(blanked, P.CAUSE_CODE, codes), [P.CAUSE_CODE])
+    # A short dictionary is an exact, non-null list, so membership is a literal
+    # filter; a long one stays a table and membership a semi join.
+    if isinstance(codes, DataFrame):
+        known = C.semi_join_codes(blanked, codes, P.CAUSE_CODE)
+    else:
+        known = C.filter_codes(blanked, P.CAUSE_CODE, codes)
+    kept = C.drop_null_rows(known, [P.CAUSE_CODE])
     kept.write.parquet(log.attempt_path(name, attempt, "data"))
     first.select(P.REPORT_NUMBER).write.parquet(log.attempt_path(name, attempt, "seen"))
     log.commit(name, batch_id, n_lines, attempt)
@@ -70,19 +75,22 @@ def clean_stream(
     out_root: str,
     stack_lines,
     files_per_batch: int = 1,
+    max_listed_codes: int = 100_000,
 ) -> DataFrame:
     """Run the stream over every file now in ``landing_dir`` and return the cleaned table.
 
     ``stack_lines(lines, offset)`` numbers a batch's lines from ``offset``.
     The query checkpoints under ``out_root/_checkpoint``; calling again with
-    the same ``out_root`` resumes from it.
+    the same ``out_root`` resumes from it. A dictionary of up to
+    ``max_listed_codes`` codes is applied as a literal list, a longer one as a
+    semi join.
     """
     log = CommitLog(spark, out_root)
     code_list = bounded_values(
-        codes.where(F.col("code").isNotNull()).select("code").distinct(), "code", 100_000
+        codes.where(F.col("code").isNotNull()).select("code").distinct(), "code", max_listed_codes
     )
     if code_list is None:
-        raise ValueError("code dictionary too large to keep in memory")
+        code_list = codes
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from faultline.plans import records as R
@@ -29,7 +30,8 @@ def _land(spark, rows, landing, index):
     os.utime(target, (stamp, stamp))
 
 
-def test_stream_equals_batch_and_survives_restart(spark, scratch_dir):
+@pytest.mark.parametrize("max_listed_codes", [100_000, 0], ids=["listed", "joined"])
+def test_stream_equals_batch_and_survives_restart(spark, scratch_dir, max_listed_codes):
     # Report numbers made up for the test: 'a' first rejected (invalid code), 'b' repeated, NULL twice.
     files = [
         [(1, "f1", 0, "a", "ZZ", "x"), (2, "f1", 1, "b", "AU", "y"), (3, "f1", 2, None, "DE", "z"), (4, "f1", 3, "b", "DE", "w")],
@@ -40,9 +42,9 @@ def test_stream_equals_batch_and_survives_restart(spark, scratch_dir):
     landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
     for i, rows in enumerate(files[:2]):
         _land(spark, rows, landing, i)
-    clean_stream(spark, landing, SCHEMA, codes, out, _stack)
+    clean_stream(spark, landing, SCHEMA, codes, out, _stack, max_listed_codes=max_listed_codes)
     _land(spark, files[2], landing, 2)
-    streamed = clean_stream(spark, landing, SCHEMA, codes, out, _stack)
+    streamed = clean_stream(spark, landing, SCHEMA, codes, out, _stack, max_listed_codes=max_listed_codes)
     everything = spark.createDataFrame([r for f in files for r in f], SCHEMA)
     batch = R.clean_records_frame(R.stack_records_frame(everything), codes)
     assert sorted(map(tuple, streamed.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
