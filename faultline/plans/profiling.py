@@ -61,8 +61,17 @@ def extract_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def first_records(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` stacked lines in input order."""
-    return PR.head(R.stacked_records(spark, tables_dir), n, P.ROW_ORD)
+    """The first ``n`` stacked lines in input order.
+
+    The first n lines of the input order are numbered 0 to n-1, so a top-n
+    over the unnumbered lines (n rows per task reach the final merge) gives
+    them without numbering every line; only those n rows are then ranked.
+    """
+    lines = R.unnumbered_lines(spark, tables_dir)
+    order = [F.col(P.SOURCE_FILE), F.col(P.SOURCE_ROW), F.col(P.LINE_ID)]
+    top = lines.orderBy(*order).limit(n)
+    numbered = top.withColumn(P.ROW_ORD, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
+    return numbered.select(P.ROW_ORD, P.LINE_ID, P.SOURCE_FILE, *R.record_columns(lines))
 
 
 def row_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,7 +34,9 @@ def test_job_matches_sql(spark, sf001, job, sql):
 
 
 @pytest.mark.parametrize(
-    "job,sql", [CASES[6], CASES[9], CASES[10], CASES[11], CASES[12]], ids=["dups", "quarantine", "funnel", "dates", "mix"]
+    "job,sql",
+    [CASES[1], CASES[3], CASES[6], CASES[9], CASES[10], CASES[11], CASES[12]],
+    ids=["counts", "head", "dups", "quarantine", "funnel", "dates", "mix"],
 )
 def test_odd_tables(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
