@@ -138,21 +138,27 @@ def first_rule_frame(stacked: DataFrame, codes: DataFrame) -> DataFrame:
     """Every stacked line with the first rule before the rare-label rule that rejects it.
 
     The first line per report number is found by a partial-then-final
-    aggregate of (report number, row_ord) and marked through a join on the
-    unique row_ord, so a report number held by many lines never gathers them
-    in one task.
+    aggregate of (report number, position) and marked through a join on the
+    unique line_id, so a report number held by many lines never gathers them
+    in one task. The position is row_ord when the lines are numbered, else
+    (source file, position in file, line_id), the order row_ord numbers.
     """
-    firsts = stacked.groupBy(P.REPORT_NUMBER).agg(F.min(P.ROW_ORD).alias(P.ROW_ORD)).select(
-        P.ROW_ORD, F.lit(True).alias("_first")
+    if P.ROW_ORD in stacked.columns:
+        position = F.struct(F.col(P.ROW_ORD), F.col(P.LINE_ID))
+    else:
+        position = F.struct(F.col(P.SOURCE_FILE), F.col(P.SOURCE_ROW), F.col(P.LINE_ID))
+    firsts = stacked.groupBy(P.REPORT_NUMBER).agg(F.min(position).alias("_p")).select(
+        F.col(f"_p.{P.LINE_ID}").alias(P.LINE_ID), F.lit(True).alias("_first")
     )
     dictionary = (
         codes.where(F.col("code").isNotNull()).select(F.col("code").alias("_code")).distinct().withColumn("_known", F.lit(True))
     )
     code = null_if_blank(F.col(P.CAUSE_CODE))
     text = F.coalesce(null_if_blank(F.col(P.NARRATIVE)), F.lit(P.FILL_SENTINEL))
+    numbered = [P.ROW_ORD] if P.ROW_ORD in stacked.columns else []
     lines = (
-        stacked.select(P.ROW_ORD, P.LINE_ID, code.alias("_label"), text.alias("_text"))
-        .join(firsts, P.ROW_ORD, "left")
+        stacked.select(*numbered, P.LINE_ID, code.alias("_label"), text.alias("_text"))
+        .join(firsts, P.LINE_ID, "left")
         .join(broadcast_if_small(dictionary), F.col("_label") == F.col("_code"), "left")
     )
     reason = (
@@ -162,7 +168,7 @@ def first_rule_frame(stacked: DataFrame, codes: DataFrame) -> DataFrame:
         .when(~F.col("_label").isin(list(P.MAINTENANCE_CODES)), F.lit("non_maintenance_code"))
         .when(F.col("_text") == F.lit(P.FILL_SENTINEL), F.lit("missing_text"))
     )
-    return lines.select(P.ROW_ORD, P.LINE_ID, "_label", "_text", reason.alias("reason"))
+    return lines.select(*numbered, P.LINE_ID, "_label", "_text", reason.alias("reason"))
 
 
 def judged_lines_frame(stacked: DataFrame, codes: DataFrame) -> DataFrame:
@@ -196,7 +202,7 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     count and the numeric-only texts. That table has a few rows per
     maintenance code; the rare-label rule and the step counts follow from it.
     """
-    judged = first_rule_frame(R.stacked_records(spark, tables_dir), R.code_dictionary(spark, tables_dir))
+    judged = first_rule_frame(R.unnumbered_lines(spark, tables_dir), R.code_dictionary(spark, tables_dir))
     label = F.when(F.col("reason").isNull(), F.col("_label"))
     per = judged.groupBy("reason", label.alias("label")).agg(
         F.count(F.lit(1)).alias("n"),
