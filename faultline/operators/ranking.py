@@ -5,7 +5,9 @@ task. ``rank_in_order`` uses it only when a size check proves the input small.
 Beyond that bound the rows are range-partitioned and sorted by Spark
 (``orderBy``), the sorted table is stored once in the checkpoint directory so
 that partition numbers and positions stay fixed if a task is recomputed, and a
-table with one row per partition gives each partition its offset.
+table with one row per partition gives each partition its offset. The input
+itself is stored first, so the size check and the ranking do not each
+recompute it.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.sources.workspace import checkpoint_dir
+from faultline.sources.workspace import stored_copy
 
 # Rows up to which one task may rank the whole input with a window.
 SINGLE_TASK_MAX_ROWS = 1_000_000
@@ -37,14 +39,16 @@ def rank_in_order(
     ``order`` must be a total order over the rows (end it with a unique
     column); rows are then numbered without gaps or repeats.
     """
-    n = df.limit(single_task_max_rows + 1).count()
+    # The size check and the ranking both read the input: store it once so
+    # whatever produced it (a scan and an aggregate, say) runs a single time.
+    rows = stored_copy(df)
+    n = rows.limit(single_task_max_rows + 1).count()
     if n <= single_task_max_rows:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
-    checkpoint_dir(df.sparkSession)
     # The id is computed after the sort, so it follows the sorted order within
     # each range partition; storing the table fixes both numbers.
-    stored = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+    stored = stored_copy(rows.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_pos"), _PART_SHIFT)
     sizes = stored.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition of the sorted table: a bounded table.
