@@ -73,9 +73,14 @@ def columns_carried(df: DataFrame, group_col: str, columns: Sequence[str]) -> Da
     return per.select(group_col, "n_rows", carried.cast("int").alias("n_columns"))
 
 
-def duplicate_keys(df: DataFrame, key: str, order_col: str, version_cols: Sequence[str], file_col: str) -> DataFrame:
+def duplicate_keys(
+    df: DataFrame, key: str, order_col, version_cols: Sequence[str], file_col: str, first_name: str = "first_row_ord"
+) -> DataFrame:
     """Keys on two or more rows: lines, first position, distinct versions and files.
 
+    ``order_col`` is a column name or expression; the smallest value per key
+    is returned as ``first_name``.
+
     Distinct counts are rewritten by Spark into a two-level aggregate, so a key
     with many rows is counted in parts before the final merge. A version is
     compared by the SHA-256 digest of its JSON form: equal rows give equal
@@ -85,14 +90,14 @@ def duplicate_keys(df: DataFrame, key: str, order_col: str, version_cols: Sequen
     version = F.sha2(F.to_json(F.struct(*[F.col(c) for c in version_cols])), 256)
     per = df.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.min(order_col).alias("first_row_ord"),
+        F.min(order_col).alias(first_name),
         F.countDistinct(version).alias("n_versions"),
         F.countDistinct(file_col).alias("n_files"),
     )
     return per.where(F.col("n_lines") >= 2).select(
         key,
         F.col("n_lines").cast("long"),
-        F.col("first_row_ord").cast("long"),
+        F.col(first_name),
         F.col("n_versions").cast("long"),
         F.col("n_files").cast("long"),
     )

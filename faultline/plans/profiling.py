@@ -88,9 +88,21 @@ def records_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report numbers on two or more lines, with versions and files among the copies."""
-    stacked = R.stacked_records(spark, tables_dir)
-    return PR.duplicate_keys(stacked, P.REPORT_NUMBER, P.ROW_ORD, R.record_columns(stacked), P.SOURCE_FILE)
+    """Report numbers on two or more lines, with versions and files among the copies.
+
+    Copies are counted over the unnumbered lines, so the text columns never
+    cross a shuffle (versions travel as digests). Each repeated number's first
+    line, the smallest (file, position, line_id), then takes its row_ord from a
+    numbering of three narrow columns, joined on the unique line_id.
+    """
+    lines = R.unnumbered_lines(spark, tables_dir)
+    position = F.struct(F.col(P.SOURCE_FILE), F.col(P.SOURCE_ROW), F.col(P.LINE_ID))
+    dups = PR.duplicate_keys(lines, P.REPORT_NUMBER, position, R.record_columns(lines), P.SOURCE_FILE, "_first")
+    numbers = row_ordinal(spark, tables_dir)
+    joined = dups.withColumn(P.LINE_ID, F.col(f"_first.{P.LINE_ID}")).join(numbers, P.LINE_ID)
+    return joined.select(
+        P.REPORT_NUMBER, "n_lines", F.col(P.ROW_ORD).cast("long").alias("first_row_ord"), "n_versions", "n_files"
+    )
 
 
 def code_validity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
