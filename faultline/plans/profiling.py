@@ -153,7 +153,9 @@ def first_rule_frame(stacked: DataFrame, codes: DataFrame) -> DataFrame:
     aggregate of (report number, position) and marked through a join on the
     unique line_id, so a report number held by many lines never gathers them
     in one task. The position is row_ord when the lines are numbered, else
-    (source file, position in file, line_id), the order row_ord numbers.
+    (source file, position in file, line_id), the order row_ord numbers. The
+    narrative is reduced to two flags (missing, numeric-only) before the join,
+    so no text crosses the shuffle.
     """
     if P.ROW_ORD in stacked.columns:
         position = F.struct(F.col(P.ROW_ORD), F.col(P.LINE_ID))
@@ -169,7 +171,13 @@ def first_rule_frame(stacked: DataFrame, codes: DataFrame) -> DataFrame:
     text = F.coalesce(null_if_blank(F.col(P.NARRATIVE)), F.lit(P.FILL_SENTINEL))
     numbered = [P.ROW_ORD] if P.ROW_ORD in stacked.columns else []
     lines = (
-        stacked.select(*numbered, P.LINE_ID, code.alias("_label"), text.alias("_text"))
+        stacked.select(
+            *numbered,
+            P.LINE_ID,
+            code.alias("_label"),
+            (text == F.lit(P.FILL_SENTINEL)).alias("_no_text"),
+            is_numeric_only(text).alias("_numeric"),
+        )
         .join(firsts, P.LINE_ID, "left")
         .join(broadcast_if_small(dictionary), F.col("_label") == F.col("_code"), "left")
     )
@@ -178,9 +186,9 @@ def first_rule_frame(stacked: DataFrame, codes: DataFrame) -> DataFrame:
         .when(F.col("_label").isNull(), F.lit("missing_code"))
         .when(F.col("_known").isNull(), F.lit("invalid_code"))
         .when(~F.col("_label").isin(list(P.MAINTENANCE_CODES)), F.lit("non_maintenance_code"))
-        .when(F.col("_text") == F.lit(P.FILL_SENTINEL), F.lit("missing_text"))
+        .when(F.col("_no_text"), F.lit("missing_text"))
     )
-    return lines.select(*numbered, P.LINE_ID, "_label", "_text", reason.alias("reason"))
+    return lines.select(*numbered, P.LINE_ID, "_label", "_numeric", reason.alias("reason"))
 
 
 def judged_lines_frame(stacked: DataFrame, codes: DataFrame) -> DataFrame:
@@ -197,7 +205,10 @@ def judged_lines_frame(stacked: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def judged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return judged_lines_frame(R.stacked_records(spark, tables_dir), R.code_dictionary(spark, tables_dir))
+    """Every line with its fate; lines are judged unnumbered and take row_ord from a narrow numbering."""
+    judged = judged_lines_frame(R.unnumbered_lines(spark, tables_dir), R.code_dictionary(spark, tables_dir))
+    numbers = row_ordinal(spark, tables_dir)
+    return judged.join(numbers, P.LINE_ID).select(P.ROW_ORD, *judged.columns)
 
 
 def quarantine_rejected_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -218,7 +229,7 @@ def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     label = F.when(F.col("reason").isNull(), F.col("_label"))
     per = judged.groupBy("reason", label.alias("label")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("reason").isNull() & is_numeric_only(F.col("_text")), 1)).alias("numeric"),
+        F.count(F.when(F.col("reason").isNull() & F.col("_numeric"), 1)).alias("numeric"),
     )
     rows = bounded_values(per.select(F.struct("reason", "label", "n", "numeric").alias("r")), "r", 10_000)
     by_reason: dict = {}
