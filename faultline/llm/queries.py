@@ -11,8 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import byte_bpe, phrase_index, simhash, token_counts
+from faultline.llm import (
+    byte_bpe, kernel_quality, language_profiles, phrase_index, private_data, severity, simhash, text_quality, token_counts, url_reputation,
+)
 from faultline.sources.tables import read_table
+from faultline.sources.workspace import stored_copy
 
 # Tokens beyond which a document does not fit a training window.
 TOKEN_LIMIT = 512
@@ -61,3 +64,61 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(names, 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def _learned_from(rows: DataFrame, folds: int, held_out: int) -> Column:
+    """Whether a document may be learned from, by a checksum of its id."""
+    return F.crc32(rows["doc_id"].cast("string")) % folds != held_out
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countable properties of every document, and whether rules and learned quality keep it."""
+    docs = read_table(spark, tables_dir, "documents")
+    return text_quality.judge(docs, text_quality.fit_quality(docs, read_table(spark, tables_dir, "labels")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a fifth of them is held out of the prototypes."""
+    docs = read_table(spark, tables_dir, "documents")
+    prototypes = language_profiles.learn_prototypes(docs.filter(_learned_from(docs, 5, 0)))
+    found = language_profiles.identify(docs, prototypes)
+    return found.select("doc_id", (~_learned_from(found, 5, 0)).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that a document is good; a third of the labels is held out."""
+    described = stored_copy(kernel_quality.describe(read_table(spark, tables_dir, "documents")))
+    labels = read_table(spark, tables_dir, "labels")
+    model = kernel_quality.fit_kernel(described, labels.filter(_learned_from(labels, 3, 1)))
+    found = kernel_quality.score(described, model)
+    return found.select("doc_id", (~_learned_from(found, 3, 1)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return severity.grade(docs, severity.fit_severity(docs, read_table(spark, tables_dir, "labels")))
+
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path and verdict of every page.
+
+    A page's address ends in the number of the document that it shows, and its outcome is that document's quality label.
+    """
+    pages, labels = read_table(spark, tables_dir, "pages"), read_table(spark, tables_dir, "labels")
+    number = F.expr(r"try_cast(regexp_extract(url, '^[^?#]*/([0-9]+)[^/?#0-9]*/?(?:[?#]|$)', 1) as bigint)")
+    outcomes = pages.select("url", number.alias("doc_id")).join(labels, "doc_id").select("url", F.col("quality").alias("good"))
+    return url_reputation.filter_urls(pages, outcomes, URL_RULES)
+
+
+def private_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers and places of personal data in every document."""
+    found = private_data.find_private_data(read_table(spark, tables_dir, "documents"))
+    number = lambda kind: F.size(F.filter("seeds", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(number, private_data.KINDS),
+        F.sha2(private_data.listed(F.col("seeds")), 256).alias("base_sha256"), private_data.listed(F.col("spans")).alias("spans"),
+    )
