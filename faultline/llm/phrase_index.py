@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.llm.arrow_text import bound_batches, chunks, id_and_text, list_array, ragged_ranges, utf8
-from faultline.sources.tables import write_table
 from faultline.sources.workspace import run_dir
 
 WINDOW_WORDS = 13
@@ -30,6 +29,9 @@ WINDOW_WORDS = 13
 # Bytes of item texts that are sent to the executors at a time.
 BLOCK_BYTES = 4 * 1024 * 1024
 
+# Rows of the index are large, and a task holds a whole row group in memory.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 # Candidate positions intersected at a time.
 CANDIDATES_AT_ONCE = 1 << 19
 
@@ -87,7 +89,9 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             yield pa.RecordBatch.from_arrays(rows + [list_array(c, np.array([len(c)])) for c in columns], names=schema.names)
 
     segments = source.mapInArrow(index, schema).withColumn("segment", F.monotonically_increasing_id())
-    return write_table(segments, f"{run_dir(docs.sparkSession, 'phrase_index')}/index")
+    path = f"{run_dir(docs.sparkSession, 'phrase_index')}/index"
+    segments.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 class Phrases:
