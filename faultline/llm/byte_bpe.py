@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -145,8 +146,12 @@ class ByteEncoder:
         begins = np.repeat(offsets[:-1], np.diff(np.concatenate([[0], text_ends])))
         return tokens, (ends - begins).astype(np.int32), text_ends
 
-    def decode(self, tokens: list[int] | None) -> bytes | None:
-        return None if tokens is None else b"".join([self.token_bytes[t] for t in tokens])
+    def decode(self, tokens: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each row's tokens."""
+        ids = tokens.flatten().to_numpy(zero_copy_only=False).tolist()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False)).tolist()
+        texts = [b"".join(map(self.token_bytes.__getitem__, ids[a:b])) for a, b in zip([0, *ends], ends)]
+        return pc.if_else(tokens.is_valid(), pa.array(texts, pa.binary()), None)
 
 
 @lru_cache(maxsize=2)
@@ -186,7 +191,6 @@ def decode_tokens(encoded: DataFrame, vocabulary: bytes, tokens_col: str = "toke
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                texts = pa.array([own.decode(x) for x in part.column(at).to_pylist()], pa.binary())
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*part.columns, own.decode(part.column(at))], names=schema.names)
 
     return source.mapInArrow(decode, schema)
