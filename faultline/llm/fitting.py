@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.llm.arrow_text import chunks
+
 # Partitions in which partial sums are added before they reach the driver.
 SUMMING_TASKS = 16
 
@@ -28,6 +30,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: in
     return text, rows["label"].to_numpy()
 
 
+def sparse_features(texts: pa.Array, features: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, column, value) of ``features`` over all ``texts``, worked out for a few MB of them at a time."""
+    parts, first = [], 0
+    for batch in chunks(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), 0):
+        row, column, value = features(batch.column(0))
+        parts.append((row + first, column, value))
+        first += batch.num_rows
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
 def summed(parts: DataFrame) -> dict[str, np.ndarray]:
     """The sum of the float64 arrays in ``sums`` (binary) for each ``key``, added up in Spark first.
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from faultline.llm.arrow_text import chunks, id_and_text, utf8
-from faultline.llm.fitting import fit_ordinal, labelled_sample, sigmoid
+from faultline.llm.fitting import fit_ordinal, labelled_sample, sigmoid, sparse_features
 from faultline.llm.phrase_index import word_terms
 
 # Labelled rows that the regression is fitted on at most.
@@ -74,7 +74,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", m
     width = 1 << BUCKET_BITS
     if not toxic.any():
         return SeverityModel(np.zeros(width), np.full(len(GRADE_FROM) + 1, 40.0))
-    text, bucket, count = word_counts(texts)
+    text, bucket, count = sparse_features(texts, word_counts)
     known = np.flatnonzero(np.bincount(bucket, minlength=width) >= MIN_TEXTS)
     kept = np.isin(bucket, known)
     column = np.searchsorted(known, bucket[kept])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from faultline.llm.arrow_text import chunks, id_and_text, utf8
-from faultline.llm.fitting import fit_ordinal, labelled_sample, sigmoid
+from faultline.llm.fitting import fit_ordinal, labelled_sample, sigmoid, sparse_features
 
 # Labelled rows that the regression is fitted on at most, a fifth of them for calibration.
 TRAINING_ROWS = 4000
@@ -75,6 +75,13 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
+def shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``features`` with the occurrences in one bucket of a text added up."""
+    row, bucket, value = features(*utf8(texts))
+    cell, at = np.unique(row * BUCKETS + bucket, return_inverse=True)
+    return cell // BUCKETS, cell % BUCKETS, np.bincount(at, value)
+
+
 @dataclass
 class QualityModel:
     """Weights of the buckets, and slope and offset from their mean to the log-odds of good text."""
@@ -94,9 +101,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     texts, good = labelled_sample(docs, labels, label_col, most)
     if not len(good):
         return QualityModel(np.zeros(BUCKETS), 0.0, 0.0)
-    row, bucket, value = features(*utf8(texts))
-    cell, at = np.unique(row * BUCKETS + bucket, return_inverse=True)
-    value, row, bucket = np.bincount(at, value), cell // BUCKETS, cell % BUCKETS
+    row, bucket, value = sparse_features(texts, shares)
     scale = 1 / np.sqrt(np.bincount(bucket, value**2, BUCKETS) / len(good) + 1e-6)  # frequent n-grams don't drown the rest
     apart = np.arange(len(good)) % 5 == 0
     fitted = ~apart[row]
