@@ -33,6 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BETA1, BETA2, EPS = 0.9, 0.999, 1e-8
 MAX_PARAMETERS = 50_000_000
 
+# Feature sums are counted in these fractions.
+SUM_UNITS = 2.0**32
+
 
 @dataclass
 class LinearModel:
@@ -209,7 +212,7 @@ def train_epoch(
     states = (
         rows.select("id", F.col(group_col).cast("int").alias("_grp"), ids_col, label_col)
         .withColumn("_shard", shard_of(cfg))
-        .repartition(n_parts, part_key)
+        .repartitionById(n_parts, part_key)
         .sortWithinPartitions("_grp", "_shard", order_key, "id")
         .mapInPandas(run_shard, STATE_SCHEMA)
     )
@@ -218,40 +221,24 @@ def train_epoch(
     return {g: LinearModel(*merged[g][:6], models[g].step + merged[g][6]) for g in merged}
 
 
-def _adder(name: str):
-    def add(acc, x):
-        return acc + x["z"][name]
-
-    return add
-
-
 def average_states(states: DataFrame, k: int, v: int) -> dict:
-    """Average each group's shard parameters element-wise in a distributed aggregate.
+    """Average each group's shard parameters, added in the order of the shards.
 
-    The shard states are stored once (one row per shard); parameter arrays are
-    exploded to (group, position, value) and averaged per position, summing in
-    shard order so the result is exactly repeatable. Only model-sized arrays
-    are collected.
+    A group has as many rows as shards, a fixed number, so one task averages a
+    group and the driver gets one row of model size for each.
     """
     checkpoint_dir(states.sparkSession)
-    stored = states.checkpoint(eager=True)
-    out: dict = {}
-    for names in (("w", "mw", "vw"), ("b", "mb", "vb")):
-        exploded = stored.select("grp", "shard", F.posexplode(F.arrays_zip(*names)).alias("pos", "z"))
-        ordered = exploded.groupBy("grp", "pos").agg(F.array_sort(F.collect_list(F.struct("shard", "z"))).alias("l"))
-        sums = [(F.aggregate("l", F.lit(0.0), _adder(name)) / F.size("l")).alias(name) for name in names]
-        for r in ordered.select("grp", "pos", *sums).orderBy("grp", "pos").collect():
-            slot = out.setdefault(r.grp, {})
-            for name in names:
-                slot.setdefault(name, []).append(r[name])
-    steps = {r.grp: int(r.s) for r in stored.groupBy("grp").agg(F.max("step").alias("s")).collect()}
+    stored = states.checkpoint(eager=True)  # the shards do not train twice
+
+    def average(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("shard")
+        means = {name: [sum(np.asarray(x, float) for x in pdf[name]) / len(pdf)] for name in ("w", "b", "mw", "vw", "mb", "vb")}
+        return pd.DataFrame({"grp": pdf["grp"].iloc[:1].tolist(), "shard": [0], "n": [pdf["n"].sum()], **means, "step": [pdf["step"].max()]})
+
     result = {}
-    for g, slot in out.items():
-        result[g] = (
-            np.asarray(slot["w"]).reshape(k, v), np.asarray(slot["b"]),
-            np.asarray(slot["mw"]).reshape(k, v), np.asarray(slot["vw"]).reshape(k, v),
-            np.asarray(slot["mb"]), np.asarray(slot["vb"]), steps[g],
-        )
+    for r in stored.groupBy("grp").applyInPandas(average, STATE_SCHEMA).collect():
+        m = _unflat(r.asDict(), k, v)
+        result[r.grp] = (m.w, m.b, m.mw, m.vw, m.mb, m.vb, m.step)
     return result
 
 
@@ -284,19 +271,12 @@ def score_rows(
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = batch_matrix(list(pdf[ids_col]), v, skip)
-            if group_col is None:
-                s = x @ only[0].T + only[1]
-                scores = list(s)
-            else:
-                scores = [None] * len(pdf)
-                groups = pdf[group_col].to_numpy()
-                for g in np.unique(groups):
-                    idx = np.nonzero(groups == g)[0]
-                    w, b = models[int(g)]
-                    s = x[idx] @ w.T + b
-                    for j, i in enumerate(idx):
-                        scores[i] = s[j]
+            groups = [None] * len(pdf) if group_col is None else pdf[group_col]
+            scores = []
+            for g, ids in zip(groups, pdf[ids_col]):  # only the weights of tokens that the row has
+                w, b = only if g is None else models[int(g)]
+                idx, vals = row_features(ids, v, skip)
+                scores.append(w[:, idx] @ vals + b)
             out = pdf[keep].copy()
             out["scores"] = scores
             yield out
@@ -332,6 +312,9 @@ def naive_bayes_start(
 ) -> dict[int, LinearModel]:
     """Per group, a starting model from class-conditional feature statistics.
 
+    Feature values are added as whole multiples of 2**-32, so the sums are the
+    same however the rows are partitioned.
+
     One pass sums each class's feature vectors per partition (map side) and a
     distributed aggregate adds the partial sums; only k x V sums per group
     reach the driver. Weights are multinomial naive-Bayes log-probabilities
@@ -350,10 +333,10 @@ def naive_bayes_start(
                 key = (int(grp), int(y))
                 acc = sums.get(key)
                 if acc is None:
-                    acc = sums[key] = np.zeros(v)
+                    acc = sums[key] = np.zeros(v, np.int64)
                     counts[key] = 0
                 idx, vals = row_features(ids, v, skip)
-                acc[idx] += vals
+                acc[idx] += np.rint(vals * SUM_UNITS).astype(np.int64)
                 counts[key] += 1
         if sums:
             keys = sorted(sums)
@@ -365,14 +348,17 @@ def naive_bayes_start(
             )
 
     partials = rows.select(group_col, ids_col, label_col).mapInPandas(
-        partial_sums, "grp int, label int, n long, s array<double>"
+        partial_sums, "grp int, label int, n long, s array<long>"
     )
+    checkpoint_dir(rows.sparkSession)
+    partials = partials.checkpoint(eager=True)
     exploded = partials.select("grp", "label", "n", F.posexplode("s").alias("pos", "val"))
     totals = exploded.groupBy("grp", "label", "pos").agg(F.sum("val").alias("val"))
     n_rows = partials.groupBy("grp", "label").agg(F.sum("n").alias("n")).collect()
     sums: dict = {}
-    for r in totals.collect():
-        sums.setdefault(r.grp, np.zeros((k, v)))[r.label, r.pos] = r.val
+    by_class = totals.groupBy("grp", "label").agg(F.array_sort(F.collect_list(F.struct("pos", "val"))).alias("s"))
+    for r in by_class.select("grp", "label", F.col("s.val").alias("s")).collect():
+        sums.setdefault(r.grp, np.zeros((k, v)))[r.label] = np.array(r.s, float) / SUM_UNITS
     class_rows: dict = {}
     for r in n_rows:
         class_rows.setdefault(r.grp, np.zeros(k))[r.label] = r.n

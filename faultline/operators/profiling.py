@@ -57,12 +57,6 @@ def head(df: DataFrame, n: int = 5, order_col: str = "row_ord") -> DataFrame:
     return df.orderBy(F.col(order_col).asc()).limit(n)
 
 
-def shape_by(df: DataFrame, group_cols: Sequence[str], n_columns: int | None = None) -> DataFrame:
-    """Rows per group, and the column count (``df``'s own unless given)."""
-    width = len(df.columns) if n_columns is None else n_columns
-    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("n_columns", F.lit(width).cast("int"))
-
-
 def columns_carried(df: DataFrame, group_col: str, columns: Sequence[str]) -> DataFrame:
     """``(group, n_rows, n_columns)``: lines per group and how many of ``columns`` are non-null on any line."""
     aggs = [F.count(F.lit(1)).alias("n_rows")] + [

@@ -119,7 +119,9 @@ def select_lowest(
     running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = (
         sizes.withColumn("_before", F.sum("_n").over(running) - F.col("_n"))
+        .withColumn("_all", F.sum("_n").over(Window.partitionBy(*keys)))
         .join(F.broadcast(quotas), keys, "inner")
+        .withColumn("quota", F.least("quota", "_all"))
         .where((F.col("_before") < F.col("quota")) & (F.col("_before") + F.col("_n") >= F.col("quota")))
         .select(*keys, "_b", (F.col("quota") - F.col("_before")).alias("_need"))
     )

@@ -42,6 +42,10 @@ def load_vocabulary(vocab: DataFrame, token_col: str = "token", id_col: str = "t
     return {p[0]: int(p[1]) for p in pairs}
 
 
+# White space that the normalizer would delete with the control characters, joining two words.
+WHITE_CONTROLS = dict.fromkeys([0x0B, 0x0C, 0x1C, 0x1D, 0x1E, 0x1F, 0x85], " ")
+
+
 def build_tokenizer(vocab: dict[str, int]):
     """A cased WordPiece tokenizer wrapping texts in [CLS] ... [SEP], never truncating."""
     from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors
@@ -80,7 +84,7 @@ def tokenize(
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = build_tokenizer(shared.value)
         for pdf in batches:
-            texts = pdf[text_col].fillna("").astype(str).tolist()
+            texts = [t.translate(WHITE_CONTROLS) for t in pdf[text_col].fillna("").astype(str)]
             encodings = tokenizer.encode_batch(texts, add_special_tokens=True)
             out = pdf[keep].copy()
             out[ids_col] = [e.ids for e in encodings]

@@ -269,8 +269,8 @@ def event_date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     c8 = F.col("c8")
     parsed = F.when(c8.rlike(r"\A[0-9]{8}\z"), F.try_to_timestamp(c8, F.lit("yyyyMMdd")))
     year = F.year(parsed)
-    first = F.regexp_extract(F.col(P.SOURCE_FILE), r"_(\d{4})_(\d{4})\.", 1).cast("int")
-    last = F.regexp_extract(F.col(P.SOURCE_FILE), r"_(\d{4})_(\d{4})\.", 2).cast("int")
+    first = F.regexp_extract(F.col(P.SOURCE_FILE), r"_(\d{4})_(\d{4})\.", 1).try_cast("int")
+    last = F.regexp_extract(F.col(P.SOURCE_FILE), r"_(\d{4})_(\d{4})\.", 2).try_cast("int")
     lines = stacked.select(P.SOURCE_FILE, c8.isNull().alias("missing"), parsed.alias("d"), year.alias("y"), first.alias("f"), last.alias("l"))
     valid = F.col("d").isNotNull()
     return lines.groupBy(P.SOURCE_FILE).agg(

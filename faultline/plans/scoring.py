@@ -7,8 +7,6 @@ from the table's own ``(actual, actual_code)`` pairs, never typed by hand.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

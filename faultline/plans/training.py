@@ -44,11 +44,13 @@ from faultline.sources.model_store import SavedModel, load_model, save_model
 from faultline.sources.tables import read_table, write_table
 from faultline.sources.workspace import run_dir
 
-# Shards stream their rows in Arrow batches, so a shard's size bounds only
-# its running time, not its memory. A fold gets one shard per this many rows,
-# at most as many shards as the cluster runs tasks at once (so every shard of
-# a pass runs concurrently), and at least one.
-ROWS_PER_SHARD = 1_000_000
+# Shards of a fold, each trained by one task whose rows stream in Arrow batches.
+# The number is part of the model, like the batch size: it never follows the
+# cluster or the data.
+SHARDS = 8
+
+# Documents are learned at a rate at which two epochs move the weights.
+DOCUMENTS_LEARNING_RATE = 0.01
 
 
 @dataclass
@@ -98,13 +100,6 @@ def encode_prepared(prepared: DataFrame, vocab: dict[str, int], path: str, corpu
     return prepared.sparkSession.read.parquet(path)
 
 
-def shard_count(n_rows: int, parallelism: int, n_groups: int = 1, rows_per_shard: int = ROWS_PER_SHARD) -> int:
-    """Shards per group: enough to keep shards near ``rows_per_shard`` rows, within the cluster's slots."""
-    wanted = -(-n_rows // rows_per_shard)
-    slots = max(1, parallelism // max(1, n_groups))
-    return max(1, min(wanted, slots))
-
-
 def train_epochs_on(
     spark: SparkSession,
     prepared: DataFrame,
@@ -118,8 +113,13 @@ def train_epochs_on(
     seed: int = P.SEED,
     select_on: str = "test",
     corpus: DataFrame | None = None,
+    n_shards: int = SHARDS,
+    warm_start: bool = True,
 ) -> TrainingRun:
-    """Train every fold in ``prepared`` with checkpoints and a held-out evaluation per epoch."""
+    """Train every fold in ``prepared`` with checkpoints and a held-out evaluation per epoch.
+
+    With ``warm_start`` training begins from naive-Bayes weights, else from zero.
+    """
     encoded = encode_prepared(prepared, vocab, f"{out_dir}/encoded", corpus)
     k = len(labels)
     train = encoded.where(F.col("split") == "train").select(
@@ -127,9 +127,6 @@ def train_epochs_on(
     )
     held = encoded.where(F.col("split") == select_on)
     per_fold = counts_by(train, ["grp"])
-    n_shards = shard_count(
-        max(per_fold.values()) if per_fold else 0, spark.sparkContext.defaultParallelism, len(per_fold)
-    )
     cfg = LM.TrainConfig(
         n_classes=k, vocab_size=max(vocab.values()) + 1, skip_ids=special_ids(vocab),
         learning_rate=learning_rate, batch_size=batch_size, epochs=epochs,
@@ -138,7 +135,7 @@ def train_epochs_on(
     shard_sizes = counts_by(train.withColumn("_shard", LM.shard_of(cfg)), ["grp", "_shard"])
     steps_per_epoch = max((-(-n // batch_size) for n in shard_sizes.values()), default=0)
     total_steps = epochs * steps_per_epoch
-    models = LM.naive_bayes_start(train, cfg)
+    models = LM.naive_bayes_start(train, cfg) if warm_start else {}
     for g in per_fold:
         models.setdefault(int(g[0]), LM.LinearModel.zeros(k, cfg.vocab_size))
     evaluation = []
@@ -217,7 +214,7 @@ def narrative_corpus_frame(narratives: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def train_classifier(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, seed: int = P.SEED) -> DataFrame:
+def train_classifier(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, max_iterations: int = 100, tolerance: float = 1e-6, n_features: int = 1 << 18) -> DataFrame:
     """Fit an MLlib pipeline on one fold's train rows and score its test rows."""
     out = run_dir(spark, "train_classifier")
     prepared, labels = incident_fold(spark, tables_dir, out, (fold,))
@@ -227,12 +224,10 @@ def train_classifier(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_F
     test = prepared.where(F.col("split") == "test").select("id", "text", F.col("label_id").alias("actual"))
     pipeline = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\w+", gaps=False, toLowercase=False),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
+            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\w+", gaps=False, toLowercase=False),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=n_features),
             IDF(inputCol="tf", outputCol="features"),
-            # Each L-BFGS iteration is one pass over the data; 30 passes with a
-            # loose tolerance keep the fit to a bounded number of jobs.
-            LogisticRegression(family="multinomial", regParam=0.01, maxIter=30, tol=1e-4, standardization=True),
+            LogisticRegression(family="multinomial", regParam=0.01, maxIter=max_iterations, tol=tolerance, standardization=True),
         ]
     )
     model = pipeline.fit(train)
@@ -252,34 +247,35 @@ def train_epochs(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD)
     )
 
 
-def _train_and_report(spark: SparkSession, prepared: DataFrame, labels, vocab, out: str, fold: int) -> tuple[TrainingRun, DataFrame]:
-    run = train_epochs_on(spark, prepared, labels, vocab, out)
+def _train_and_report(spark: SparkSession, prepared: DataFrame, labels, vocab, out: str, fold: int, **settings) -> tuple[TrainingRun, DataFrame]:
+    run = train_epochs_on(spark, prepared, labels, vocab, out, **settings)
     predictions = write_table(score_split(spark, run, "val").where(F.col("fold") == fold), f"{out}/val_predictions")
     save_model(spark, f"{out}/model", run.model(spark, fold))
     report(spark, predictions, labels, f"{out}/report")
     return run, predictions
 
 
-def train_and_evaluate(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, **settings) -> DataFrame:
     """Train on one fold, keep the checkpoint of lowest test loss, report on validation rows.
 
     Writes the model with its vocabulary and label dictionary, the accuracy as
     JSON, confusion counts with predicted-class shares, and one (actual,
-    predicted) JSON line per validation row.
+    predicted) JSON line per validation row. ``settings`` are those of
+    ``train_epochs_on``: learning_rate, batch_size, epochs, weight_decay, seed, select_on, n_shards.
     """
     out = run_dir(spark, "train_and_evaluate")
     prepared, labels = incident_fold(spark, tables_dir, out, (fold,))
-    _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold)
+    _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold, **settings)
     return predictions.select("id", "actual", "predicted", "scores")
 
 
-def text_experiment(spark: SparkSession, tables_dir: str, fold: int = P.EXPERIMENT_FOLD) -> DataFrame:
+def text_experiment(spark: SparkSession, tables_dir: str, fold: int = P.EXPERIMENT_FOLD, **settings) -> DataFrame:
     """Ready labelled narratives to splits, a trained classifier and validation metrics in one job."""
     out = run_dir(spark, "text_experiment")
     corpus = write_table(narrative_corpus_frame(read_table(spark, tables_dir, "labelled_narratives")), f"{out}/corpus")
     prepared = write_table(J.prepare_corpus_frame(corpus).where(F.col("fold") == fold), f"{out}/prepared")
     labels = [(i, lab) for lab, i in S.label_dictionary(list(S.group_counts(corpus, "label")))]
-    _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold)
+    _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold, **settings)
     return predictions.select("id", "actual", "predicted", "scores")
 
 
@@ -316,7 +312,7 @@ def documents_language_classifier(spark: SparkSession, tables_dir: str, fold: in
     corpus = write_table(C.drop_null_rows(docs, ["text", "label"]), f"{out}/corpus")
     prepared = write_table(J.prepare_corpus_frame(corpus).where(F.col("fold") == fold), f"{out}/prepared")
     labels = [(i, lab) for lab, i in S.label_dictionary(list(S.group_counts(corpus, "label")))]
-    _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold)
+    _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold, learning_rate=DOCUMENTS_LEARNING_RATE)
     # One row per class, then one row: rows, correct rows and the largest class.
     per_class = predictions.groupBy("actual").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("predicted") == F.col("actual"), 1)).alias("hits")
@@ -363,6 +359,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FO
     val = spark.read.parquet(f"{out}/prepared").where((F.col("fold") == fold) & (F.col("split") == "val")).select("id", "text")
     before = predict_texts(spark, val, in_memory).select("id", F.col("predicted"))
     save_model(spark, f"{out}/model", in_memory)
-    loaded = load_model(spark, f"{out}/model")
+    # The scores come from what was stored: a new session shares no tables or settings with this one.
+    loaded = load_model(spark.newSession(), f"{out}/model")
     after = predict_texts(spark, val, loaded).select("id", F.col("predicted").alias("predicted_reloaded"))
     return write_table(before.join(after, "id"), f"{out}/compared")

@@ -5,7 +5,8 @@ batch numbers its lines after all lines of the files committed before it, so
 the final table equals a one-shot stack exactly. A run that stops at any
 point resumes where it stopped: committed files are skipped, a half-written
 file is redone into a fresh folder, and a finished run changes nothing when
-started again.
+started again. A file that has other lines than when it was committed is redone,
+and so are those after it, whose lines then have other numbers.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ def collect_in_batches(
     offset = 0
     processed = 0
     for seq, name in enumerate(sorted(f for f in sizes if f is not None)):
-        if name in done:
-            offset += int(done[name]["n_lines"])
+        if name in done and (done[name]["n_lines"], done[name]["first_row"]) == (sizes[name], offset):
+            offset += sizes[name]
             continue
         if max_batches is not None and processed >= max_batches:
             break
@@ -55,7 +56,7 @@ def collect_in_batches(
         path = log.attempt_path(name, attempt)
         stack_batch(lines, offset).write.parquet(path)
         n = sizes[name]
-        log.commit(name, seq, n, attempt)
+        log.commit(name, seq, n, attempt, offset)
         offset += n
         processed += 1
     return log.read_committed()

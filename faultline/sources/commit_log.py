@@ -2,7 +2,7 @@
 
 Each batch writes its data into a new attempt folder and then records a
 commit row naming that folder. Readers take only committed attempts, the
-first commit per batch, so a batch cut off mid-write is simply redone into a
+newest commit per batch, so a batch cut off mid-write is simply redone into a
 fresh folder and never read twice. Commit rows are one small JSON table per
 batch; the log has one row per batch.
 """
@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "batch string, seq long, n_lines long, attempt string, committed_at timestamp"
+COMMIT_SCHEMA = "batch string, seq long, n_lines long, attempt string, first_row long, committed_at timestamp"
 
 
 class CommitLog:
@@ -28,7 +28,7 @@ class CommitLog:
         return f"{self.root}/_commits"
 
     def committed(self) -> dict[str, dict]:
-        """Batch name -> its first commit row (``seq``, ``n_lines``, ``attempt``).
+        """Batch name -> its newest commit row (``seq``, ``n_lines``, ``attempt``, ``first_row``).
 
         The log is read from storage once per object; later commits made
         through the same object are added to that view.
@@ -41,7 +41,7 @@ class CommitLog:
             return {}
         out: dict[str, dict] = {}
         for r in sorted(rows, key=lambda r: (r.batch, r.committed_at, r.attempt)):
-            out.setdefault(r.batch, r.asDict())
+            out[r.batch] = r.asDict()
         self._known = out
         return dict(out)
 
@@ -52,13 +52,13 @@ class CommitLog:
     def attempt_path(self, batch: str, attempt: str, part: str = "data") -> str:
         return f"{self.root}/{part}/{batch}/{attempt}"
 
-    def commit(self, batch: str, seq: int, n_lines: int, attempt: str) -> None:
+    def commit(self, batch: str, seq: int, n_lines: int, attempt: str, first_row: int = 0) -> None:
         row = self.spark.createDataFrame(
-            [(batch, int(seq), int(n_lines), attempt)], "batch string, seq long, n_lines long, attempt string"
+            [(batch, int(seq), int(n_lines), attempt, int(first_row))], "batch string, seq long, n_lines long, attempt string, first_row long"
         ).selectExpr("*", "current_timestamp() AS committed_at")
         row.coalesce(1).write.json(f"{self.commits_path}/{batch}-{attempt}")
         known = self.committed()
-        known.setdefault(batch, {"batch": batch, "seq": int(seq), "n_lines": int(n_lines), "attempt": attempt})
+        known[batch] = {"batch": batch, "seq": int(seq), "n_lines": int(n_lines), "attempt": attempt, "first_row": int(first_row)}
         self._known = known
 
     def read_committed(self, part: str = "data") -> DataFrame | None:

@@ -70,11 +70,6 @@ def read_split(spark: SparkSession, root: str, fold: int, split: str, fmt: str =
     )
 
 
-def read_split_sets(spark: SparkSession, root: str, fold: int, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The train, test and val sets of one fold by name."""
-    return {name: read_split(spark, root, fold, name, fmt) for name in SPLIT_NAMES}
-
-
 def write_actual_labels(prepared: DataFrame, root: str) -> None:
     """Each fold's validation rows as ``(id, label)`` with the label code, one folder per fold."""
     prepared.where(F.col("split") == "val").select(

@@ -73,3 +73,17 @@ def test_shuffle_partitions_grow_with_input(spark, sf001):
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(100 * 1024**4) >= 100 * 1024**4 // PARTITION_BYTES
     assert input_bytes(spark, f"{sf001}/incident_reports.parquet") > 0
+
+
+def test_restart_redoes_files_that_grew(spark, scratch_dir):
+    from faultline.sources.batch_ingest import collect_in_batches
+
+    def lines(*names):
+        return spark.createDataFrame([(n, i) for i, n in enumerate(names)], "src_file string, at long")
+
+    def stack(batch, offset):
+        return batch.selectExpr(f"{offset} + row_number() OVER (ORDER BY at) - 1 AS row_ord", "src_file")
+
+    collect_in_batches(lines("a", "b"), scratch_dir, stack)
+    found = collect_in_batches(lines("a", "a", "b"), scratch_dir, stack)
+    assert sorted(map(tuple, found.collect())) == [(0, "a"), (1, "a"), (2, "b")]

@@ -82,3 +82,20 @@ def test_documents_language_classifier_job(spark, data_root):
         assert r.n_val > 0 and 0.0 < r.majority_share <= 1.0
         if tables == "sf0.01":
             assert r.val_accuracy > r.majority_share + 0.2
+
+
+def test_epochs_lower_the_loss_from_zero(spark, sf001, scratch_dir):
+    """Without the naive-Bayes start, three epochs must themselves learn the language of documents."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").selectExpr("doc_id AS id", "text", "lang AS label").dropna()
+    prepared = J.prepare_corpus_frame(docs).where("fold = 5")
+    labels = [(i, lab) for lab, i in S.label_dictionary(list(S.group_counts(docs, "label")))]
+    run = TR.train_epochs_on(spark, prepared, labels, E.vocabulary(spark, sf001), scratch_dir, learning_rate=0.01, epochs=3, warm_start=False)
+    losses = [loss for _, _, loss, _ in run.evaluation]
+    assert len(losses) == 3 and losses == sorted(losses, reverse=True) and losses[-1] < 0.8 * np.log(len(labels))
+
+
+def test_start_does_not_depend_on_partitioning(spark):
+    rows = spark.createDataFrame([(i, 0, [i % 7, i % 5, 3], i % 2) for i in range(200)], "id long, grp int, ids array<int>, label int")
+    cfg = LM.TrainConfig(n_classes=2, vocab_size=8)
+    one, many = (LM.naive_bayes_start(rows.repartition(n), cfg)[0] for n in (1, 7))
+    assert np.array_equal(one.w, many.w) and np.array_equal(one.b, many.b)
