@@ -22,6 +22,7 @@ from faultline.sources.tables import read_table, write_table
 from faultline.sources.workspace import run_dir, stable_dir, stored_copy
 
 RAW_TABLE = "incident_reports"
+CODED_TABLE = "coded_reports"  # the same columns, with narratives that tell the cause code
 CODES_TABLE = "code_dictionary"
 
 
@@ -122,14 +123,15 @@ def maintenance_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_maintenance_frame(cleaned_records(spark, tables_dir))
 
 
-def labelled_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The labelled corpus from the raw lines in one pass.
+def labelled_corpus(spark: SparkSession, tables_dir: str, reports: str = RAW_TABLE) -> DataFrame:
+    """The labelled corpus from the raw lines of table ``reports`` in one pass.
 
     The label count and the rows it filters both read the narrow
     ``(id, text, label)`` rows, stored once, so the raw lines are de-duplicated
     and cleaned a single time however often the corpus is read after.
     """
-    before = stored_copy(corpus_before_rare_frame(maintenance_extract(spark, tables_dir)))
+    cleaned = clean_records_frame(stack_records_frame(read_table(spark, tables_dir, reports)), code_dictionary(spark, tables_dir))
+    before = stored_copy(corpus_before_rare_frame(extract_maintenance_frame(cleaned)))
     return rare_labels_dropped_frame(before)
 
 

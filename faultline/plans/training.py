@@ -191,9 +191,9 @@ def report(spark: SparkSession, predictions: DataFrame, labels: list[tuple[int,
 # ---------------------------------------------------------------- corpus preparation
 
 
-def incident_fold(spark: SparkSession, tables_dir: str, out: str, folds: tuple[int, ...] | None) -> tuple[DataFrame, list]:
+def incident_fold(spark: SparkSession, tables_dir: str, out: str, folds: tuple[int, ...] | None, reports: str = R.RAW_TABLE) -> tuple[DataFrame, list]:
     """Prepared incident rows (optionally of some folds) and the label dictionary."""
-    corpus = write_table(R.labelled_corpus(spark, tables_dir), f"{out}/corpus")
+    corpus = write_table(R.labelled_corpus(spark, tables_dir, reports), f"{out}/corpus")
     prepared = J.prepare_corpus_frame(corpus)
     if folds is not None:
         prepared = prepared.where(F.col("fold").isin(list(folds)))
@@ -214,10 +214,13 @@ def narrative_corpus_frame(narratives: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def train_classifier(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, max_iterations: int = 100, tolerance: float = 1e-6, n_features: int = 1 << 18) -> DataFrame:
+def train_classifier(
+    spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, reports: str = R.CODED_TABLE, max_iterations: int = 100,
+    tolerance: float = 1e-6, n_features: int = 1 << 18,
+) -> DataFrame:
     """Fit an MLlib pipeline on one fold's train rows and score its test rows."""
     out = run_dir(spark, "train_classifier")
-    prepared, labels = incident_fold(spark, tables_dir, out, (fold,))
+    prepared, labels = incident_fold(spark, tables_dir, out, (fold,), reports)
     k = len(labels)
     label = F.col("label_id").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": k}})
     train = prepared.where(F.col("split") == "train").select("id", "text", label)
@@ -255,7 +258,7 @@ def _train_and_report(spark: SparkSession, prepared: DataFrame, labels, vocab, o
     return run, predictions
 
 
-def train_and_evaluate(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, **settings) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, reports: str = R.CODED_TABLE, **settings) -> DataFrame:
     """Train on one fold, keep the checkpoint of lowest test loss, report on validation rows.
 
     Writes the model with its vocabulary and label dictionary, the accuracy as
@@ -264,25 +267,25 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN
     ``train_epochs_on``: learning_rate, batch_size, epochs, weight_decay, seed, select_on, n_shards.
     """
     out = run_dir(spark, "train_and_evaluate")
-    prepared, labels = incident_fold(spark, tables_dir, out, (fold,))
+    prepared, labels = incident_fold(spark, tables_dir, out, (fold,), reports)
     _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold, **settings)
     return predictions.select("id", "actual", "predicted", "scores")
 
 
-def text_experiment(spark: SparkSession, tables_dir: str, fold: int = P.EXPERIMENT_FOLD, **settings) -> DataFrame:
+def text_experiment(spark: SparkSession, tables_dir: str, fold: int = P.EXPERIMENT_FOLD, narratives: str = "coded_narratives", **settings) -> DataFrame:
     """Ready labelled narratives to splits, a trained classifier and validation metrics in one job."""
     out = run_dir(spark, "text_experiment")
-    corpus = write_table(narrative_corpus_frame(read_table(spark, tables_dir, "labelled_narratives")), f"{out}/corpus")
+    corpus = write_table(narrative_corpus_frame(read_table(spark, tables_dir, narratives)), f"{out}/corpus")
     prepared = write_table(J.prepare_corpus_frame(corpus).where(F.col("fold") == fold), f"{out}/prepared")
     labels = [(i, lab) for lab, i in S.label_dictionary(list(S.group_counts(corpus, "label")))]
     _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold, **settings)
     return predictions.select("id", "actual", "predicted", "scores")
 
 
-def train_all_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+def train_all_folds(spark: SparkSession, tables_dir: str, reports: str = R.CODED_TABLE) -> DataFrame:
     """Train and validate all ten folds in one run; accuracy per fold; a model and metrics per fold."""
     out = run_dir(spark, "train_all_folds")
-    prepared, labels = incident_fold(spark, tables_dir, out, None)
+    prepared, labels = incident_fold(spark, tables_dir, out, None, reports)
     vocab = E.vocabulary(spark, tables_dir)
     corpus = spark.read.parquet(f"{out}/corpus")
     run = train_epochs_on(spark, prepared, labels, vocab, out, corpus=corpus)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from faultline.operators import linear_model as LM
@@ -99,3 +100,11 @@ def test_start_does_not_depend_on_partitioning(spark):
     cfg = LM.TrainConfig(n_classes=2, vocab_size=8)
     one, many = (LM.naive_bayes_start(rows.repartition(n), cfg)[0] for n in (1, 7))
     assert np.array_equal(one.w, many.w) and np.array_equal(one.b, many.b)
+
+
+@pytest.mark.parametrize("job", [TR.train_classifier, TR.train_and_evaluate, TR.text_experiment])
+def test_classifiers_beat_the_majority(spark, sf001, job):
+    rows = job(spark, sf001).collect()
+    majority = max(collections.Counter(r.actual for r in rows).values())
+    assert sum(r.predicted == r.actual for r in rows) > 1.5 * majority
+    assert all(r.predicted == int(np.argmax(r.scores)) for r in rows)
