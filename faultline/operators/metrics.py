@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.scores import argmax, cross_entropy, is_usable, softmax
@@ -96,9 +96,12 @@ def evaluate(
     n_classes: int,
     scores_col: str = "logits",
     actual_col: str = "actual",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group: usable rows ``n``, mean cross-entropy ``loss``, ``accuracy``, ``n_unusable``.
 
+    ``extra`` adds aggregates of the caller's own, each with an alias.
+
     Loss is computed as logsumexp minus the true class's score, so scores in
     the thousands do not overflow. Unusable rows count only in ``n_unusable``.
     """
@@ -111,6 +114,7 @@ def evaluate(
         F.avg(loss).alias("loss"),
         F.avg(correct).alias("accuracy"),
         F.count(F.when(~usable, 1)).cast("long").alias("n_unusable"),
+        *extra,
     )
 
 

@@ -146,14 +146,19 @@ def quota_frame(spark, quotas: dict, key: str, key_type: str = "string") -> Data
     return spark.createDataFrame([(k, int(q)) for k, q in quotas.items()], f"{key} {key_type}, quota long")
 
 
-def expand_folds(corpus: DataFrame, folds: int) -> DataFrame:
+def fold_numbers(folds: int | Sequence[int]) -> F.Column:
+    """The folds to draw, as an array: the first ``folds``, or those listed."""
+    return F.array(*[F.lit(int(f)) for f in (range(folds) if isinstance(folds, int) else folds)])
+
+
+def expand_folds(corpus: DataFrame, folds: int | Sequence[int]) -> DataFrame:
     """One row per (fold, corpus row): a narrow map, no shuffle."""
-    return corpus.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
+    return corpus.withColumn("fold", F.explode(fold_numbers(folds)))
 
 
 def stratified_shuffle_split(
     corpus: DataFrame,
-    folds: int = 10,
+    folds: int | Sequence[int] = 10,
     fraction: float = 0.2,
     seed: int = 0,
     label_col: str = "label",
@@ -161,7 +166,8 @@ def stratified_shuffle_split(
 ) -> DataFrame:
     """``(fold, id, label, in_test)``: per fold, a class-proportional test set.
 
-    Folds are independent draws, so test sets may overlap across folds.
+    Folds are independent draws, so test sets may overlap across folds, and a
+    fold has the same rows whether it is drawn alone or with others.
     ``counts`` (rows per label) is computed when not given.
     """
     if counts is None:
@@ -179,11 +185,9 @@ def stratified_shuffle_split(
     return picked.select("fold", "id", label_col, "in_test")
 
 
-def _per_fold(quotas: DataFrame, folds: int, keys: Sequence[str]) -> DataFrame:
+def _per_fold(quotas: DataFrame, folds: int | Sequence[int], keys: Sequence[str]) -> DataFrame:
     """Repeat a quota table for every fold (a tiny table: folds x groups rows)."""
-    return quotas.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1)))).select(
-        "fold", *keys, "quota"
-    )
+    return expand_folds(quotas, folds).select("fold", *keys, "quota")
 
 
 def holdout_split(

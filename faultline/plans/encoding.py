@@ -48,8 +48,7 @@ def encode_split_rows(prepared: DataFrame, vocab: dict[str, int], max_length: in
 
 def fold_rows(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD) -> DataFrame:
     """The prepared rows of one fold (assignments with text)."""
-    prepared = J.prepare_corpus_frame(R.labelled_corpus(spark, tables_dir))
-    return prepared.where(F.col("fold") == fold)
+    return J.prepare_corpus_frame(R.labelled_corpus(spark, tables_dir), folds=[fold])
 
 
 def encode_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None, fold: int = P.TRAIN_FOLD) -> DataFrame:

@@ -10,14 +10,16 @@ returns a DataFrame; functions ending in ``_frame`` work on DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline import presets as P
 from faultline.operators import cleaning as C
-from faultline.operators.stacking import add_row_ordinal
+from faultline.operators.stacking import add_row_ordinal, union_by_name
 from faultline.sources.batch_ingest import collect_in_batches
-from faultline.sources.csv_files import read_csv, write_csv
+from faultline.sources.csv_files import read_csv, read_csv_lines, write_csv
 from faultline.sources.tables import read_table, write_table
 from faultline.sources.workspace import run_dir, stable_dir, stored_copy
 
@@ -123,15 +125,18 @@ def maintenance_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_maintenance_frame(cleaned_records(spark, tables_dir))
 
 
-def labelled_corpus(spark: SparkSession, tables_dir: str, reports: str = RAW_TABLE) -> DataFrame:
+def labelled_corpus(
+    spark: SparkSession, tables_dir: str, reports: str = RAW_TABLE, columns: Sequence[str] = ("id", "text", "label")
+) -> DataFrame:
     """The labelled corpus from the raw lines of table ``reports`` in one pass.
 
-    The label count and the rows it filters both read the narrow
-    ``(id, text, label)`` rows, stored once, so the raw lines are de-duplicated
-    and cleaned a single time however often the corpus is read after.
+    The label count and the rows it filters both read the narrow rows of
+    ``columns``, stored once, so the raw lines are de-duplicated and cleaned a
+    single time however often the corpus is read after. Jobs that need no text
+    leave it out.
     """
     cleaned = clean_records_frame(stack_records_frame(read_table(spark, tables_dir, reports)), code_dictionary(spark, tables_dir))
-    before = stored_copy(corpus_before_rare_frame(extract_maintenance_frame(cleaned)))
+    before = stored_copy(corpus_before_rare_frame(extract_maintenance_frame(cleaned)).select(*columns))
     return rare_labels_dropped_frame(before)
 
 
@@ -166,6 +171,26 @@ def build_labelled_corpus(spark: SparkSession, tables_dir: str, out_dir: str | N
     return write_table(labelled_corpus_frame(extract), f"{out}/corpus")
 
 
+def collect_csv_files(spark: SparkSession, paths: Sequence[str], out_dir: str | None = None, encoding: str = "UTF-8") -> DataFrame:
+    """Stack headed CSV files in the order of ``paths``, number their lines and write the stacked table.
+
+    Columns are matched by name, so files may order them differently or lack some.
+    """
+    out = out_dir or run_dir(spark, "collect_csv_files")
+    lines = union_by_name([read_csv_lines(spark, path, encoding).withColumn("_file", F.lit(i)) for i, path in enumerate(paths)])
+    numbered = add_row_ordinal(lines, "_file", "_line", name=P.ROW_ORD)
+    return write_table(numbered.select(P.ROW_ORD, P.SOURCE_FILE, *record_columns(lines)), f"{out}/stacked")
+
+
+def clean_csv_files(
+    spark: SparkSession, paths: Sequence[str], codes: DataFrame, out_dir: str | None = None, encoding: str = "UTF-8"
+) -> DataFrame:
+    """Cleaned records from headed CSV files; ``codes`` lists the valid cause codes in ``code``."""
+    out = out_dir or run_dir(spark, "clean_csv_files")
+    stacked = collect_csv_files(spark, paths, out, encoding)
+    return write_table(clean_records_frame(stacked, codes), f"{out}/cleaned")
+
+
 # ---------------------------------------------------------------- single steps
 
 
@@ -230,8 +255,8 @@ def narratives_without_numeric_text(spark: SparkSession, tables_dir: str) -> Dat
 
 def usable_narratives_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many corpus narratives each cause code has after all cleaning."""
-    corpus = labelled_corpus(spark, tables_dir)
-    return corpus.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    corpus = corpus_before_rare_frame(maintenance_extract(spark, tables_dir))
+    return C.label_counts(corpus).where(F.col("n") >= 2)
 
 
 def restartable_collect(

@@ -8,6 +8,8 @@ assignment is a pure function of row ids and the seed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,13 +37,16 @@ def test_assignment_frame(corpus: DataFrame, folds=P.N_FOLDS, fraction=P.TEST_FR
 
 def make_splits_frame(
     corpus: DataFrame,
-    folds: int = P.N_FOLDS,
+    folds: int | Sequence[int] = P.N_FOLDS,
     test_fraction: float = P.TEST_FRACTION,
     val_fraction: float = P.VAL_FRACTION,
     seed: int = P.SEED,
     stratify_val: bool = False,
 ) -> DataFrame:
-    """``(fold, id, split, label, label_id)``: one role per fold and corpus row."""
+    """``(fold, id, split, label, label_id)``: one role per fold and corpus row.
+
+    ``folds`` is a number of folds or a list of those to draw.
+    """
     ids = _reliable(corpus.select("id", "label"))
     counts = S.group_counts(ids, "label")
     tests = _reliable(test_assignment_frame(ids, folds, test_fraction, seed, counts))
@@ -56,8 +61,8 @@ def make_splits_frame(
 
 
 def corpus_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(id, label) of the labelled corpus, stored once for the passes that follow."""
-    return _reliable(R.labelled_corpus(spark, tables_dir).select("id", "label"))
+    """(id, label) of the labelled corpus; no text is stored for the passes that follow."""
+    return R.labelled_corpus(spark, tables_dir, columns=("id", "label"))
 
 
 def stratified_shuffle_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +91,7 @@ def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def make_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every corpus row's role in each of ten folds, with its encoded label."""
-    return make_splits_frame(R.labelled_corpus(spark, tables_dir))
+    return make_splits_frame(corpus_ids(spark, tables_dir))
 
 
 def label_encode_per_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,9 +144,11 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_corpus_frame(corpus: DataFrame, **split_args) -> DataFrame:
     """Split roles joined with the corpus text: (fold, id, split, text, label, label_id)."""
-    roles = make_splits_frame(corpus, **split_args)
-    text = corpus.select("id", "text")
-    return roles.join(text, "id").select("fold", "id", "split", "text", "label", "label_id")
+    return with_text(make_splits_frame(corpus, **split_args), corpus)
+
+
+def with_text(roles: DataFrame, corpus: DataFrame) -> DataFrame:
+    return roles.join(corpus.select("id", "text"), "id").select("fold", "id", "split", "text", "label", "label_id")
 
 
 def prepare_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -153,10 +160,13 @@ def prepare_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """
     out = out_dir or run_dir(spark, "prepare_corpus")
     corpus = R.build_labelled_corpus(spark, tables_dir, out)
-    prepared = write_table(prepare_corpus_frame(corpus), f"{out}/prepared")
-    SF.write_splits(prepared, f"{out}/splits")
-    SF.write_actual_labels(prepared, f"{out}/actual")
-    return prepared
+    roles = write_table(make_splits_frame(corpus), f"{out}/roles")
+    SF.write_splits(with_text(roles, corpus), f"{out}/splits")
+    SF.write_actual_labels(roles, f"{out}/actual")
+    # The text of every fold is stored once, in the split folders; codes come from one row per label.
+    names = write_table(roles.select("label_id", "label").distinct(), f"{out}/labels")
+    written = SF.read_all_splits(spark, f"{out}/splits").withColumnRenamed("label", "label_id")
+    return written.join(F.broadcast(names), "label_id").select("fold", "id", "split", "text", "label", "label_id")
 
 
 def split_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -179,8 +189,7 @@ def split_scan(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, s
 def actual_labels_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each fold's validation labels unencoded and read them back."""
     out = out_dir or run_dir(spark, "actual_labels_sink")
-    corpus = write_table(R.labelled_corpus(spark, tables_dir), f"{out}/corpus")
-    SF.write_actual_labels(prepare_corpus_frame(corpus), f"{out}/actual")
+    SF.write_actual_labels(make_splits(spark, tables_dir), f"{out}/actual")
     return SF.read_actual_labels(spark, f"{out}/actual")
 
 
@@ -210,7 +219,7 @@ def split_reproducibility(spark: SparkSession, tables_dir: str) -> DataFrame:
     with rows in reverse id order, so any dependence of the assignment on
     partitioning or row order shows up as differing rows (expected: none).
     """
-    corpus = R.labelled_corpus(spark, tables_dir)
+    corpus = corpus_ids(spark, tables_dir)
     n_parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 3
     shuffled = corpus.repartition(n_parts, F.xxhash64(F.lit(P.SEED + 1), F.col("id"))).sortWithinPartitions(
         F.col("id").desc()

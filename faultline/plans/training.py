@@ -194,9 +194,7 @@ def report(spark: SparkSession, predictions: DataFrame, labels: list[tuple[int,
 def incident_fold(spark: SparkSession, tables_dir: str, out: str, folds: tuple[int, ...] | None, reports: str = R.RAW_TABLE) -> tuple[DataFrame, list]:
     """Prepared incident rows (optionally of some folds) and the label dictionary."""
     corpus = write_table(R.labelled_corpus(spark, tables_dir, reports), f"{out}/corpus")
-    prepared = J.prepare_corpus_frame(corpus)
-    if folds is not None:
-        prepared = prepared.where(F.col("fold").isin(list(folds)))
+    prepared = J.prepare_corpus_frame(corpus, folds=P.N_FOLDS if folds is None else folds)
     labels = [(i, lab) for lab, i in S.label_dictionary(list(S.group_counts(corpus, "label")))]
     return write_table(prepared, f"{out}/prepared"), labels
 
@@ -276,7 +274,7 @@ def text_experiment(spark: SparkSession, tables_dir: str, fold: int = P.EXPERIME
     """Ready labelled narratives to splits, a trained classifier and validation metrics in one job."""
     out = run_dir(spark, "text_experiment")
     corpus = write_table(narrative_corpus_frame(read_table(spark, tables_dir, narratives)), f"{out}/corpus")
-    prepared = write_table(J.prepare_corpus_frame(corpus).where(F.col("fold") == fold), f"{out}/prepared")
+    prepared = write_table(J.prepare_corpus_frame(corpus, folds=[fold]), f"{out}/prepared")
     labels = [(i, lab) for lab, i in S.label_dictionary(list(S.group_counts(corpus, "label")))]
     _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold, **settings)
     return predictions.select("id", "actual", "predicted", "scores")
@@ -313,7 +311,7 @@ def documents_language_classifier(spark: SparkSession, tables_dir: str, fold: in
         F.col("doc_id").cast("long").alias("id"), "text", F.col("lang").alias("label")
     )
     corpus = write_table(C.drop_null_rows(docs, ["text", "label"]), f"{out}/corpus")
-    prepared = write_table(J.prepare_corpus_frame(corpus).where(F.col("fold") == fold), f"{out}/prepared")
+    prepared = write_table(J.prepare_corpus_frame(corpus, folds=[fold]), f"{out}/prepared")
     labels = [(i, lab) for lab, i in S.label_dictionary(list(S.group_counts(corpus, "label")))]
     _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold, learning_rate=DOCUMENTS_LEARNING_RATE)
     # One row per class, then one row: rows, correct rows and the largest class.

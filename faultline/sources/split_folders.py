@@ -28,10 +28,12 @@ def write_splits(prepared: DataFrame, root: str, folds: int = 10, fmt: str = "pa
         "text",
         F.col("label_id").cast("int").alias("label"),
     )
-    writer = rows.write.partitionBy("fold", "split")
+    # Each set's rows meet in as many tasks as their size asks for, so files are neither many nor huge.
+    writer = rows.hint("rebalance", F.col("fold"), F.col("split")).write.partitionBy("fold", "split")
     _save(writer, root, fmt)
-    present = {(r.fold, r.split) for r in rows.select("fold", "split").distinct().collect()}
     spark = prepared.sparkSession
+    written = spark.read.format(fmt).schema(SPLIT_SCHEMA + ", fold int, split string").load(root)
+    present = {(r.fold, r.split) for r in written.select("fold", "split").distinct().collect()}
     empty = spark.createDataFrame([], SPLIT_SCHEMA)
     for fold in range(folds):
         for split in SPLIT_NAMES:

@@ -87,3 +87,33 @@ def test_restart_redoes_files_that_grew(spark, scratch_dir):
     collect_in_batches(lines("a", "b"), scratch_dir, stack)
     found = collect_in_batches(lines("a", "a", "b"), scratch_dir, stack)
     assert sorted(map(tuple, found.collect())) == [(0, "a"), (1, "a"), (2, "b")]
+
+
+def test_csv_files_with_different_headers_are_stacked_in_order_and_cleaned(spark, scratch_dir):
+    # Made-up reports: the second file orders its columns differently and lacks one.
+    files = {
+        "b_first.csv": 'c5,c78,c119,c8\nr1,AU,"two\nlines, quoted",x\nr2,NA,no code,y\n',
+        "a_second.csv": "c119,c5,c78\nagain,r1,AU\nunknown code,r3,??\nlast,r4,DE\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch_dir, name), "w", newline="") as f:
+            f.write(text)
+    paths = [os.path.join(scratch_dir, name) for name in files]
+    stacked = R.collect_csv_files(spark, paths, f"{scratch_dir}/stacked").orderBy("row_ord").collect()
+    assert [(r.row_ord, r.src_file, r.c5, r.c8) for r in stacked] == [
+        (0, "b_first.csv", "r1", "x"), (1, "b_first.csv", "r2", "y"),
+        (2, "a_second.csv", "r1", None), (3, "a_second.csv", "r3", None), (4, "a_second.csv", "r4", None),
+    ]
+    assert stacked[0].c119 == "two\nlines, quoted"
+    codes = spark.createDataFrame([("AU",), ("DE",)], "code string")
+    cleaned = R.clean_csv_files(spark, paths, codes, f"{scratch_dir}/cleaned").collect()
+    assert sorted((r.row_ord, r.c78) for r in cleaned) == [(0, "AU"), (4, "DE")]
+
+
+def test_split_folders_have_few_files(spark, scratch_dir):
+    prepared = spark.range(3000).repartition(40).selectExpr(
+        "CAST(id % 2 AS INT) AS fold", "id", "IF(id % 3 = 0, 'test', 'train') AS split", "'x' AS text", "'AU' AS label", "0 AS label_id"
+    )
+    SF.write_splits(prepared, f"{scratch_dir}/s", folds=2)
+    assert len([f for f in os.listdir(f"{scratch_dir}/s/fold=0/split=train") if f.endswith(".parquet")]) == 1
+    assert SF.read_all_splits(spark, f"{scratch_dir}/s").count() == 3000

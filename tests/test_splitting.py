@@ -102,3 +102,22 @@ def test_compare_assignments_counts_changed_and_missing_rows(spark):
     )
     got = {r.fold: (r.n_rows, r.n_same, r.n_differ) for r in J.compare_assignments(first, second).collect()}
     assert got == {0: (3, 2, 1), 1: (2, 0, 2)}
+
+
+def test_one_fold_alone_has_the_rows_of_the_full_draw(spark):
+    corpus = spark.range(200).selectExpr("id", "CAST(id % 3 AS STRING) AS label", "CAST(id AS STRING) AS text")
+    alone = J.prepare_corpus_frame(corpus, folds=[5]).collect()
+    full = J.prepare_corpus_frame(corpus).where("fold = 5").collect()
+    assert len(alone) == 200 and sorted(alone) == sorted(full)
+
+
+def test_quota_above_the_group_takes_the_whole_group(spark):
+    rows = spark.range(10).selectExpr("id", "'a' AS g", "md5(CAST(id AS STRING)) AS _h")
+    quotas = spark.createDataFrame([("a", 20)], "g string, quota long")
+    assert S.select_lowest(rows, ["g"], quotas).where("selected").count() == 10
+
+
+def test_label_jobs_store_no_text(spark, sf0001):
+    assert J.corpus_ids(spark, sf0001).columns == ["id", "label"]
+    plan = J.make_splits(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "text" not in plan and "c119" not in plan
