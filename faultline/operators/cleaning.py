@@ -70,14 +70,21 @@ def semi_join_codes(df: DataFrame, codes: DataFrame, column: str, code_column: s
     A code listed twice keeps a row once (semi join); NULL never matches. The
     dictionary is broadcast only after its size is checked.
     """
+    return _join_codes(df, codes, column, code_column, "left_semi")
+
+
+def anti_join_codes(df: DataFrame, codes: DataFrame, column: str, code_column: str = "code") -> DataFrame:
+    """Keep the rows that ``semi_join_codes`` drops: ``column`` is NULL or no code of the dictionary."""
+    return _join_codes(df, codes, column, code_column, "left_anti")
+
+
+def _join_codes(df: DataFrame, codes: DataFrame, column: str, code_column: str, how: str) -> DataFrame:
     dictionary = (
         codes.where(F.col(code_column).isNotNull())
         .select(F.col(code_column).alias("_code"))
         .distinct()
     )
-    return df.join(
-        broadcast_if_small(dictionary), F.col(column) == F.col("_code"), "left_semi"
-    )
+    return df.join(broadcast_if_small(dictionary), F.col(column) == F.col("_code"), how)
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ scored set of any size cost one pass and a tiny shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,6 +118,34 @@ def evaluate(
     )
 
 
+def ranking_metrics(n_classes: int, scores_col: str = "logits", actual_col: str = "actual") -> dict[str, Column]:
+    """Aggregates for ``evaluate_metrics``: accuracy, its mean over the true classes, and whether the two best classes hold the true one.
+
+    Of classes with equal scores, the one with the lower id ranks first.
+    """
+    scores, actual = F.col(scores_col), F.col(actual_col).cast("int")
+    own = F.element_at(scores, actual + 1)
+    ahead = F.size(F.filter(scores, lambda x, j: (x > own) | ((x == own) & (j < actual))))
+    right = (ahead == 0).cast("double")
+    recalls = F.array_compact(F.array(*[F.avg(F.when(actual == c, right)) for c in range(n_classes)]))
+    mean_recall = F.aggregate(recalls, F.lit(0.0), lambda total, x: total + x) / F.size(recalls)
+    return {"accuracy": F.avg(right), "balanced_accuracy": mean_recall, "top2_accuracy": F.avg((ahead <= 1).cast("double"))}
+
+
+def evaluate_metrics(
+    df: DataFrame, group_cols: Sequence[str], n_classes: int, metrics: Mapping[str, Column], scores_col: str = "logits"
+) -> DataFrame:
+    """One row per group and metric: the value of the caller's aggregate over the group's usable rows.
+
+    ``metrics`` names aggregates over the columns of ``df``. Groups without a usable row have NULL values.
+    """
+    values = df.where(is_usable(F.col(scores_col), n_classes)).groupBy(*group_cols).agg(
+        *[value.cast("double").alias(name) for name, value in metrics.items()]
+    )
+    groups = df.select(*group_cols).distinct()
+    return groups.join(values, list(group_cols), "left").unpivot(list(group_cols), list(metrics), "metric", "value")
+
+
 def select_best_checkpoint(
     evaluation: DataFrame,
     select_on: str = "test",

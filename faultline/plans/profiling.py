@@ -18,7 +18,7 @@ from faultline.operators.sizing import bounded_values, broadcast_if_small
 from faultline.operators.stacking import add_row_ordinal
 from faultline.plans import records as R
 from faultline.sources.tables import write_table
-from faultline.sources.workspace import run_dir
+from faultline.sources.workspace import run_dir, stored_copy
 
 # Why a line does not reach the corpus, in the order the rules apply.
 REJECT_REASONS = (
@@ -105,6 +105,29 @@ def duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field in which a later line of a report number differs from the first, which alone is kept.
+
+    Only lines of repeated numbers are compared. Each later line meets the one
+    first line in a join that Spark can split, however many lines share a number.
+    """
+    stacked = R.collect_records(spark, tables_dir)
+    number = F.col(P.REPORT_NUMBER)
+    repeated = (
+        stacked.where(number.isNotNull()).groupBy(P.REPORT_NUMBER)
+        .agg(F.min(P.ROW_ORD).alias("kept_row_ord"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    )
+    lines = stored_copy(stacked.join(repeated, P.REPORT_NUMBER))
+    columns = [c for c in R.record_columns(stacked) if c != P.REPORT_NUMBER]
+    first = lines.where(F.col(P.ROW_ORD) == F.col("kept_row_ord")).select(P.REPORT_NUMBER, F.struct(*columns).alias("kept"))
+    pairs = lines.where(F.col(P.ROW_ORD) > F.col("kept_row_ord")).join(first, P.REPORT_NUMBER)
+    fields = F.array(*[F.struct(F.lit(c).alias("column"), F.col("kept")[c].alias("kept_value"), F.col(c).alias("revised_value")) for c in columns])
+    revised = F.filter(fields, lambda f: ~f["kept_value"].eqNullSafe(f["revised_value"]))
+    return pairs.select(P.ROW_ORD, P.REPORT_NUMBER, "kept_row_ord", F.explode(revised).alias("f")).select(
+        P.ROW_ORD, "f.column", P.REPORT_NUMBER, "kept_row_ord", "f.kept_value", "f.revised_value"
+    )
+
+
 def code_validity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw cause code (NULL included) with its count, dictionary and maintenance status."""
     stacked = R.unnumbered_lines(spark, tables_dir)

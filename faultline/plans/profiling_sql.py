@@ -56,6 +56,15 @@ SELECT c5, CAST(count(*) AS BIGINT) AS n_lines, CAST(min(row_ord) AS BIGINT) AS
        CAST(count(DISTINCT src_file) AS BIGINT) AS n_files
 FROM stacked WHERE c5 IS NOT NULL GROUP BY c5 HAVING count(*) >= 2"""
 
+# Fields in which later lines of a report number differ from its first line.
+REPORT_REVISIONS_SQL = f"""WITH {STACKED_CTE},
+numbered AS (SELECT *, min(row_ord) OVER (PARTITION BY c5) AS kept_row_ord FROM stacked WHERE c5 IS NOT NULL)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT r.row_ord, '{c}' AS "column", r.c5, r.kept_row_ord, k.{c} AS kept_value, r.{c} AS revised_value
+FROM numbered r JOIN stacked k ON k.row_ord = r.kept_row_ord WHERE r.{c} IS DISTINCT FROM k.{c}"""
+    for c in RECORD_COLUMNS
+)
+
 # Validity of every raw cause code.
 CODE_VALIDITY_SQL = f"""WITH {STACKED_CTE}
 SELECT c78 AS code, CAST(count(*) AS BIGINT) AS n,

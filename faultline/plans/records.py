@@ -175,11 +175,14 @@ def collect_csv_files(spark: SparkSession, paths: Sequence[str], out_dir: str |
     """Stack headed CSV files in the order of ``paths``, number their lines and write the stacked table.
 
     Columns are matched by name, so files may order them differently or lack some.
+    The table has every known record column, also one that no file holds.
     """
     out = out_dir or run_dir(spark, "collect_csv_files")
     lines = union_by_name([read_csv_lines(spark, path, encoding).withColumn("_file", F.lit(i)) for i, path in enumerate(paths)])
+    lines = lines.withColumns({c: F.lit(None).cast("string") for c in P.RECORD_COLUMNS if c not in lines.columns})
+    columns = sorted(record_columns(lines), key=lambda c: int(c[1:]))
     numbered = add_row_ordinal(lines, "_file", "_line", name=P.ROW_ORD)
-    return write_table(numbered.select(P.ROW_ORD, P.SOURCE_FILE, *record_columns(lines)), f"{out}/stacked")
+    return write_table(numbered.select(P.ROW_ORD, P.SOURCE_FILE, *columns), f"{out}/stacked")
 
 
 def clean_csv_files(

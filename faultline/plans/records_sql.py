@@ -10,13 +10,7 @@ from __future__ import annotations
 from faultline import presets as P
 from faultline.functions.text import BLANK_PATTERN, MISSING_TOKENS, NUMERIC_ONLY_PATTERN
 
-# The record columns of the raw table, in table order.
-RECORD_COLUMNS = (
-    "c5", "c8", "c40", "c60", "c77", "c78", "c79", "c80", "c81", "c85", "c86", "c87",
-    "c89", "c91", "c93", "c95", "c97", "c99", "c101", "c103", "c105", "c107", "c109",
-    "c119", "c131", "c133", "c135", "c137", "c146", "c148", "c150", "c154", "c161",
-    "c163", "c183", "c191",
-)
+RECORD_COLUMNS = P.RECORD_COLUMNS
 
 
 def _quote(s: str) -> str:

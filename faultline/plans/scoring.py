@@ -7,11 +7,13 @@ from the table's own ``(actual, actual_code)`` pairs, never typed by hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline import presets as P
-from faultline.functions.scores import argmax, is_usable
+from faultline.functions.scores import argmax, is_usable, softmax
 from faultline.operators import metrics as M
 from faultline.operators.sizing import bounded_values
 from faultline.sources.json_records import write_json_lines, write_json_record
@@ -101,6 +103,38 @@ def checkpoint_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.evaluate(checkpoint_scores(spark, tables_dir), ["fold", "epoch", "split"], N_CLASSES)
 
 
+def checkpoint_metrics(spark: SparkSession, tables_dir: str, metrics: Mapping[str, Column] | None = None) -> DataFrame:
+    """Named metrics of every fold, checkpoint and split, one row each.
+
+    ``metrics`` maps names to aggregates over ``logits`` and ``actual``; the
+    default is accuracy, balanced accuracy and accuracy of the two best classes.
+    """
+    scores = checkpoint_scores(spark, tables_dir)
+    return M.evaluate_metrics(scores, ["fold", "epoch", "split"], N_CLASSES, metrics or M.ranking_metrics(N_CLASSES))
+
+
+def misclassified_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validation rows that each fold's best checkpoint got wrong, with the report's narrative.
+
+    ``secondary_match`` tells whether the predicted code is one of the report's
+    secondary cause codes. Rows whose report is missing stay, without narrative.
+    """
+    best = best_checkpoints(spark, tables_dir).select("fold", F.col("best_epoch").alias("epoch"))
+    scored = usable_predictions(checkpoint_scores(spark, tables_dir).where(F.col("split") == "val"))
+    codes = F.array(*map(F.lit, P.SCORED_CODES))
+    wrong = scored.where(F.col("predicted") != F.col("actual")).join(best, ["fold", "epoch"]).select(
+        "score_id", "fold", "epoch", "line_ref", "actual_code", F.element_at(codes, F.col("predicted") + 1).alias("predicted_code"),
+        F.array_max(softmax(F.col("logits"))).alias("confidence"),
+    )
+    reports = read_table(spark, tables_dir, "incident_reports").select(
+        F.col(P.LINE_ID).alias("line_ref"), P.REPORT_NUMBER, F.col(P.NARRATIVE).alias("narrative"), *P.SECONDARY_CODES
+    )
+    secondary = [F.col("predicted_code").eqNullSafe(F.col(c)) for c in P.SECONDARY_CODES]
+    return wrong.join(reports, "line_ref", "left").select(
+        *wrong.columns, P.REPORT_NUMBER, "narrative", (secondary[0] | secondary[1]).alias("secondary_match")
+    )
+
+
 def best_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fold, the checkpoint with the lowest test loss."""
     return M.select_best_checkpoint(checkpoint_evaluation(spark, tables_dir), select_on="test")

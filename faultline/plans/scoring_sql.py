@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from faultline import presets as P
+
 _ARGMAX = "CASE WHEN len(logits) > 0 THEN CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER) END"
 _USABLE = (
     "(logits IS NOT NULL AND len(logits) = 7 "
@@ -125,6 +127,35 @@ SELECT b.fold, CAST(b.best_epoch AS INTEGER) AS best_epoch, e.accuracy AS val_ac
        CAST(coalesce(e.n, 0) AS BIGINT) AS n_val, CAST(coalesce(e.n_unusable, 0) AS BIGINT) AS n_unusable
 FROM best b LEFT JOIN evaluation e ON e.fold = b.fold AND e.epoch = b.best_epoch AND e.split = 'val'"""
 
+_AHEAD = "len(list_filter(range(7), lambda j: logits[j + 1] > logits[actual + 1] OR (logits[j + 1] = logits[actual + 1] AND j < actual)))"
+
+# Named metrics of every fold, checkpoint and split.
+CHECKPOINT_METRICS_SQL = f"""WITH ranked AS (
+  SELECT fold, epoch, split, actual, CASE WHEN {_USABLE} THEN {_AHEAD} END AS ahead FROM checkpoint_scores
+),
+recalls AS (
+  SELECT fold, epoch, split, avg(CAST(ahead = 0 AS DOUBLE)) AS recall FROM ranked GROUP BY fold, epoch, split, actual
+)
+SELECT fold, epoch, split, 'accuracy' AS metric, avg(CAST(ahead = 0 AS DOUBLE)) AS value FROM ranked GROUP BY fold, epoch, split
+UNION ALL
+SELECT fold, epoch, split, 'top2_accuracy', avg(CAST(ahead <= 1 AS DOUBLE)) FROM ranked GROUP BY fold, epoch, split
+UNION ALL
+SELECT fold, epoch, split, 'balanced_accuracy', avg(recall) FROM recalls GROUP BY fold, epoch, split"""
+
+# Validation rows that each fold's best checkpoint got wrong.
+MISCLASSIFIED_REPORTS_SQL = f"""WITH {_EVAL}, {_BEST},
+scored AS (
+  SELECT *, {_ARGMAX} AS predicted FROM checkpoint_scores WHERE split = 'val' AND {_USABLE}
+),
+wrong AS (
+  SELECT s.*, {list(P.SCORED_CODES)}[predicted + 1] AS predicted_code
+  FROM scored s JOIN best b ON b.fold = s.fold AND b.best_epoch = s.epoch WHERE predicted <> actual
+)
+SELECT score_id, fold, epoch, line_ref, actual_code, predicted_code,
+  1 / list_sum(list_transform(logits, lambda x: exp(x - list_max(logits)))) AS confidence,
+  c5, c119 AS narrative, coalesce(predicted_code = c80, false) OR coalesce(predicted_code = c86, false) AS secondary_match
+FROM wrong LEFT JOIN incident_reports ON line_id = line_ref"""
+
 # (actual, predicted) of every row in one scored set.
 PREDICTION_PAIRS_SQL = f"""SELECT score_id, CAST(actual AS INTEGER) AS actual, {_ARGMAX} AS predicted
 FROM checkpoint_scores WHERE {_SET}"""

@@ -18,6 +18,7 @@ All folds of a run train together: each Spark pass moves every fold's shards.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline import presets as P
-from faultline.functions.scores import argmax
+from faultline.functions.scores import argmax, softmax
 from faultline.operators import cleaning as C
 from faultline.operators import linear_model as LM
 from faultline.operators import metrics as M
@@ -115,12 +116,15 @@ def train_epochs_on(
     corpus: DataFrame | None = None,
     n_shards: int = SHARDS,
     warm_start: bool = True,
+    encoded: DataFrame | None = None,
 ) -> TrainingRun:
     """Train every fold in ``prepared`` with checkpoints and a held-out evaluation per epoch.
 
     With ``warm_start`` training begins from naive-Bayes weights, else from zero.
+    ``encoded`` passes the token ids that an earlier run over the same rows stored.
     """
-    encoded = encode_prepared(prepared, vocab, f"{out_dir}/encoded", corpus)
+    if encoded is None:
+        encoded = encode_prepared(prepared, vocab, f"{out_dir}/encoded", corpus)
     k = len(labels)
     train = encoded.where(F.col("split") == "train").select(
         "id", F.col("fold").alias("grp"), "ids", F.col("label_id").alias("label")
@@ -270,6 +274,60 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN
     return predictions.select("id", "actual", "predicted", "scores")
 
 
+def compare_training_settings(
+    spark: SparkSession, tables_dir: str, settings: Sequence[tuple[float, int, int]] = P.COMPARED_SETTINGS,
+    fold: int = P.TRAIN_FOLD, reports: str = R.CODED_TABLE, seed: int = P.SEED,
+) -> DataFrame:
+    """Train anew under each (learning_rate, batch_size, epochs), and save the model of lowest test loss.
+
+    The texts are split and encoded once. Each setting leaves its checkpoints
+    and a metrics record under ``setting=<n>``; the selected model lies in ``model``.
+    """
+    out = run_dir(spark, "compare_training_settings")
+    prepared, labels = incident_fold(spark, tables_dir, out, (fold,), reports)
+    vocab = E.vocabulary(spark, tables_dir)
+    encoded = encode_prepared(prepared, vocab, f"{out}/encoded")
+    runs, rows = [], []
+    for number, (rate, batch, epochs) in enumerate(settings, 1):
+        path = f"{out}/setting={number}"
+        run = train_epochs_on(
+            spark, prepared, labels, vocab, path, learning_rate=rate, batch_size=batch, epochs=epochs, seed=seed, encoded=encoded
+        )
+        best = run.best_epoch[fold]
+        loss = next(loss for f, epoch, loss, _ in run.evaluation if (f, epoch) == (fold, best))
+        accuracy = write_json_record(M.accuracy(score_split(spark, run)).select("accuracy"), f"{path}/metrics.json", "accuracy double")
+        runs.append(run)
+        rows.append((number, float(rate), batch, epochs, best, loss, accuracy.first()[0]))
+    selected = min(range(len(rows)), key=lambda i: (rows[i][5], i))
+    save_model(spark, f"{out}/model", runs[selected].model(spark, fold))
+    return spark.createDataFrame(
+        [(*row, i == selected) for i, row in enumerate(rows)],
+        "setting int, learning_rate double, batch_size int, epochs int, best_epoch int, test_loss double, val_accuracy double, selected boolean",
+    )
+
+
+def suggest_cause_codes(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, reports: str = R.CODED_TABLE, **settings) -> DataFrame:
+    """A maintenance code for every report whose cause code is missing or not in the dictionary, from its narrative.
+
+    Trains as ``train_and_evaluate`` does, then scores with the stored model. Reports without a narrative get none.
+    """
+    out = run_dir(spark, "suggest_cause_codes")
+    prepared, labels = incident_fold(spark, tables_dir, out, (fold,), reports)
+    _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold, **settings)
+    first = C.dedupe_keep_first(R.stack_records_frame(read_table(spark, tables_dir, reports)), [P.REPORT_NUMBER], P.ROW_ORD)
+    narrow = C.blank_to_null(first.select(P.ROW_ORD, P.REPORT_NUMBER, P.CAUSE_CODE, P.NARRATIVE))
+    uncoded = C.anti_join_codes(narrow, R.code_dictionary(spark, tables_dir), P.CAUSE_CODE)
+    texts = C.drop_sentinel_text(C.drop_null_rows(uncoded, [P.NARRATIVE]), P.FILL_SENTINEL, P.NARRATIVE)
+    rows = write_table(texts, f"{out}/uncoded")
+    scored = predict_texts(spark, rows.select(F.col(P.ROW_ORD).alias("id"), F.col(P.NARRATIVE).alias("text")), load_model(spark, f"{out}/model"))
+    suggested = scored.select(
+        F.col("id").alias(P.ROW_ORD), F.col("predicted_code").alias("suggested_code"), F.array_max(softmax(F.col("scores"))).alias("confidence")
+    )
+    return rows.join(suggested, P.ROW_ORD).select(
+        P.ROW_ORD, P.REPORT_NUMBER, F.col(P.CAUSE_CODE).alias("given_code"), "suggested_code", "confidence"
+    )
+
+
 def text_experiment(spark: SparkSession, tables_dir: str, fold: int = P.EXPERIMENT_FOLD, narratives: str = "coded_narratives", **settings) -> DataFrame:
     """Ready labelled narratives to splits, a trained classifier and validation metrics in one job."""
     out = run_dir(spark, "text_experiment")

@@ -10,6 +10,8 @@ from __future__ import annotations
 REPORT_NUMBER = "c5"
 # Column holding the primary cause code: the classification target.
 CAUSE_CODE = "c78"
+# Columns holding further cause codes of the record.
+SECONDARY_CODES = ("c80", "c86")
 # Column holding the narrative: the text the classifier reads.
 NARRATIVE = "c119"
 # Source file and position within it; together they give the input order.
@@ -18,6 +20,14 @@ SOURCE_ROW = "src_row"
 LINE_ID = "line_id"
 ROW_ORD = "row_ord"
 
+# All columns of a raw record, in table order.
+RECORD_COLUMNS = (
+    "c5", "c8", "c40", "c60", "c77", "c78", "c79", "c80", "c81", "c85", "c86", "c87",
+    "c89", "c91", "c93", "c95", "c97", "c99", "c101", "c103", "c105", "c107", "c109",
+    "c119", "c131", "c133", "c135", "c137", "c146", "c148", "c150", "c154", "c161",
+    "c163", "c183", "c191",
+)
+
 # The four label columns and 29 text columns of the maintenance extract.
 LABEL_COLUMNS = ("c78", "c80", "c86", "c5")
 TEXT_COLUMNS = (
@@ -44,12 +54,15 @@ LEARNING_RATE = 5e-05
 BATCH_SIZE = 8
 EPOCHS = 2
 WEIGHT_DECAY = 0.01
+# Learning rate, batch size and epochs of the settings compared by default.
+COMPARED_SETTINGS = ((5e-05, 8, 2), (5e-05, 32, 2), (0.001, 8, 2), (0.001, 8, 3))
 TRAIN_FOLD = 5
 EXPERIMENT_FOLD = 9
 MAX_LENGTH = 512
 
-# Number of classes scored in the stored checkpoint scores.
-SCORED_CLASSES = 7
+# Codes of the classes scored in the stored checkpoint scores, by class id.
+SCORED_CODES = ("AF", "AI", "AU", "DE", "EQ", "II", "ME")
+SCORED_CLASSES = len(SCORED_CODES)
 
 
 def is_record_column(name: str) -> bool:

@@ -25,6 +25,7 @@ CASES = [
     (J.cleaning_funnel, Q.CLEANING_FUNNEL_SQL),
     (J.event_date_quality, Q.EVENT_DATE_QUALITY_SQL),
     (J.label_mix_per_file, Q.LABEL_MIX_PER_FILE_SQL),
+    (J.report_revisions, Q.REPORT_REVISIONS_SQL),
 ]
 
 
@@ -35,8 +36,8 @@ def test_job_matches_sql(spark, sf001, job, sql):
 
 @pytest.mark.parametrize(
     "job,sql",
-    [CASES[1], CASES[3], CASES[6], CASES[9], CASES[10], CASES[11], CASES[12]],
-    ids=["counts", "head", "dups", "quarantine", "funnel", "dates", "mix"],
+    [CASES[1], CASES[3], CASES[6], CASES[9], CASES[10], CASES[11], CASES[12], CASES[13]],
+    ids=["counts", "head", "dups", "quarantine", "funnel", "dates", "mix", "revisions"],
 )
 def test_odd_tables(spark, data_root, job, sql):
     odd = f"{data_root}/odd"

@@ -26,6 +26,8 @@ CASES = [
     (S.evaluation_report, Q.EVALUATION_REPORT_SQL),
     (S.metrics_sink, Q.METRICS_RECORD_SQL),
     (S.prediction_pairs_sink, Q.PREDICTION_PAIRS_SQL),
+    (S.checkpoint_metrics, Q.CHECKPOINT_METRICS_SQL),
+    (S.misclassified_reports, Q.MISCLASSIFIED_REPORTS_SQL),
 ]
 
 
@@ -34,7 +36,7 @@ def test_job_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:4] + CASES[7:10], ids=[c[0].__name__ for c in CASES[:4] + CASES[7:10]])
+@pytest.mark.parametrize("job,sql", CASES[:4] + CASES[7:10] + CASES[12:], ids=[c[0].__name__ for c in CASES[:4] + CASES[7:10] + CASES[12:]])
 def test_odd_tables_match_sql(spark, data_root, job, sql):
     odd = f"{data_root}/odd"
     assert_same(job(spark, odd), odd, sql)

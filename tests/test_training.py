@@ -108,3 +108,22 @@ def test_classifiers_beat_the_majority(spark, sf001, job):
     majority = max(collections.Counter(r.actual for r in rows).values())
     assert sum(r.predicted == r.actual for r in rows) > 1.5 * majority
     assert all(r.predicted == int(np.argmax(r.scores)) for r in rows)
+
+
+def test_settings_are_compared_and_the_best_is_selected(spark, sf0001):
+    rows = TR.compare_training_settings(spark, sf0001, settings=((5e-05, 8, 1), (0.01, 8, 3))).collect()
+    assert [(r.setting, r.epochs) for r in rows] == [(1, 1), (2, 3)]
+    assert all(1 <= r.best_epoch <= r.epochs for r in rows)
+    assert [r.test_loss for r in rows if r.selected] == [min(r.test_loss for r in rows)]
+
+
+def test_suggested_codes_follow_the_given_ones(spark, sf001):
+    """Codes that only differ in case or padding from a label tell what the suggestion should be."""
+    rows = TR.suggest_cause_codes(spark, sf001).collect()
+    assert rows and all(0 < r.confidence <= 1 for r in rows)
+    codes = {r.code for r in read_table(spark, sf001, "code_dictionary").collect()}
+    assert not codes & {r.given_code for r in rows if r.given_code}
+    labels = {r.suggested_code for r in rows}
+    told = [(r.given_code.strip().upper(), r.suggested_code) for r in rows if r.given_code and r.given_code.strip().upper() in labels]
+    most = max(collections.Counter(given for given, _ in told).values())
+    assert sum(given == suggested for given, suggested in told) > most
