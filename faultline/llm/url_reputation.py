@@ -5,7 +5,8 @@ pages, a registered domain towards its suffix, a host towards its domain. Each
 step is a beta-binomial prior whose strength comes from how much the shares
 differ between the groups of that level beyond chance. A host is blocked only
 if even the upper bound of its share is low, so hosts with few labelled pages
-follow their domain.
+follow their domain. A host without any has the posterior of its domain, else
+of its suffix, else the share of all pages.
 
 Everything is DataFrame functions. A null URL or one without ``://`` has an
 empty host and path, fits no rule and has the reputation of all pages.
@@ -18,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.sources.workspace import stored_copy
+
 # Block a host if its share of good pages is below this at the upper bound, this many
 # standard deviations above the mean.
 MIN_GOOD_SHARE = 0.5
@@ -49,9 +52,8 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 def suffix_and_domain(host: Column) -> tuple[Column, Column]:
     """The public suffix by a simple rule, and the registered domain: the suffix and one more label."""
-    second = "|".join(SECOND_LEVEL)
-    suffix = F.regexp_extract(host, rf"((?:\b(?:{second})\.[a-z]{{2}}|[^.]*))$", 1)
-    domain = F.regexp_extract(host, rf"([^.]*\.?(?:\b(?:{second})\.[a-z]{{2}}|[^.]*))$", 1)
+    end = rf"(?:(?<![^.])(?:{'|'.join(SECOND_LEVEL)})\.[a-z]{{2}}|[^.]*)\z"
+    suffix, domain = F.regexp_extract(host, end, 0), F.regexp_extract(host, rf"[^.]*\.?{end}", 0)
     return suffix, domain
 
 
@@ -68,8 +70,11 @@ def _prior_strength(groups: DataFrame, mean: float) -> float:
     return 1 / min(max(alike, 1e-3), 0.99) - 1
 
 
-def host_reputation(outcomes: DataFrame, host_col: str = "host", good_col: str = "good") -> tuple[DataFrame, float]:
-    """(host, good_share, upper) for every host with labelled pages, and the share of good pages in all."""
+LEVELS = ("suffix", "domain", "host")
+
+
+def reputations(outcomes: DataFrame, host_col: str = "host", good_col: str = "good") -> tuple[dict[str, DataFrame], float]:
+    """For each of ``LEVELS``, (its name, good_share, upper) of those with labelled pages; and the share of good pages in all."""
     good = F.col(good_col).cast("double")
     hosts = outcomes.filter(good.isNotNull()).groupBy(F.col(host_col).alias("host")).agg(F.sum(good).alias("good"), F.count("*").alias("pages"))
     suffix, domain = suffix_and_domain(F.col("host"))
@@ -77,29 +82,39 @@ def host_reputation(outcomes: DataFrame, host_col: str = "host", good_col: str =
     total = hosts.agg(F.sum("good"), F.sum("pages")).first()
     mean = total[0] / total[1] if total[1] else 1.0
     above = F.lit(mean)
-    levels = [["suffix"], ["suffix", "domain"], ["suffix", "domain", "host"]]
-    known = None
-    for level in levels:
+    known, found = None, {}
+    for depth, name in enumerate(LEVELS, 1):
+        level = list(LEVELS[:depth])
         groups = hosts.groupBy(*level).agg(F.sum("good").alias("good"), F.sum("pages").alias("pages"))
         strength = _prior_strength(groups, mean)
         if known is not None:
             groups, above = groups.join(known, level[:-1]), F.col("above")
         share = (F.col("good") + strength * above) / (F.col("pages") + strength)
-        known = groups.select(*level, share.alias("above"), (F.col("pages") + strength).alias("weight"))
-    deviation = F.sqrt(F.col("above") * (1 - F.col("above")) / (F.col("weight") + 1))
-    return known.select("host", F.col("above").alias("good_share"), F.least(F.lit(1.0), F.col("above") + BOUND_DEVIATIONS * deviation).alias("upper")), mean
+        # A posterior per suffix, domain or host, stored as the level below and the pages both read it.
+        known = stored_copy(groups.select(*level, share.alias("above"), (F.col("pages") + strength).alias("weight")))
+        deviation = F.sqrt(F.col("above") * (1 - F.col("above")) / (F.col("weight") + 1))
+        upper = F.least(F.lit(1.0), F.col("above") + BOUND_DEVIATIONS * deviation)
+        found[name] = known.select(name, F.struct(F.col("above").alias("good_share"), upper.alias("upper")).alias(f"of_{name}"))
+    return found, mean
 
 
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], url_col: str = "url", id_col: str = "page_id", min_share: float = MIN_GOOD_SHARE) -> DataFrame:
     """``id_col``, host, path, rule, verdict and the host's good_share for every row of ``pages``.
 
     ``outcomes`` has a ``url`` and ``good`` (1, 0 or null) for labelled pages. ``rules`` maps ``host/path`` to
-    ``allow`` or ``block``. A host without labelled pages has the share of all pages.
+    ``allow`` or ``block``.
     """
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(id_col, host.alias("host"), path.alias("path"))
-    labelled, mean = host_reputation(outcomes.select(host_and_path(F.col("url"))[0].alias("host"), "good"))
-    rows = rows.join(labelled, "host", "left").withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    learned_from, mean = reputations(outcomes.select(host_and_path(F.col("url"))[0].alias("host"), "good"))
+    # Hosts are far fewer than pages: each gets its posterior from the nearest level that has one, then meets its pages.
+    suffix, domain = suffix_and_domain(F.col("host"))
+    hosts = rows.select("host").distinct().withColumns({"suffix": suffix, "domain": domain})
+    for name in LEVELS:
+        hosts = hosts.join(learned_from[name], name, "left")
+    nearest = F.coalesce("of_host", "of_domain", "of_suffix", F.struct(F.lit(mean).alias("good_share"), F.lit(mean).alias("upper")))
+    hosts = hosts.select("host", nearest.alias("of")).select("host", "of.*")
+    rows = rows.join(hosts, "host").withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = reduce(lambda found, rule: found.when(F.col("rule") == rule[0], rule[1]), rules.items(), F.when(F.lit(False), ""))
-    learned = F.when(F.coalesce("upper", F.lit(mean)) < min_share, "block").otherwise("allow")
-    return rows.select(id_col, "host", "path", "rule", F.coalesce(by_rule, learned).alias("verdict"), F.coalesce("good_share", F.lit(mean)).alias("good_share"))
+    learned = F.when(F.col("upper") < min_share, "block").otherwise("allow")
+    return rows.select(id_col, "host", "path", "rule", F.coalesce(by_rule, learned).alias("verdict"), "good_share")

@@ -153,6 +153,15 @@ def test_url_rules_and_shrunken_reputation(spark):
         ("b.net", "", None), ("b.net", "/q", "net/"), ("x.bad.co.uk", "/1", None), ("new.bad.co.uk", "/2", None), ("", "", None),
     ]
     assert found[6].verdict == "block" and found[3].verdict == "allow"  # one bad page, but of a bad domain
+    assert found[7].verdict == "block" and found[7].good_share < 0.2  # no labelled page: as its domain
+    assert found[1].good_share == pytest.approx(90 / 151)  # no host: as all pages
+
+
+def test_suffix_and_registered_domain(spark):
+    hosts = ["a.b.example.co.uk", "a-co.uk", "x.example.com", "localhost", "", "co.uk"]
+    df = spark.createDataFrame([(h,) for h in hosts], "host string")
+    found = [tuple(r) for r in df.select(*url_reputation.suffix_and_domain(F.col("host"))).collect()]
+    assert found == [("co.uk", "example.co.uk"), ("uk", "a-co.uk"), ("com", "example.com"), ("localhost", "localhost"), ("", ""), ("co.uk", "co.uk")]
 
 
 WORDS = {"en": ["the", "house", "with", "thing", "and", "which"], "de": ["und", "schloss", "nicht", "über", "das", "zeit"]}
