@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "batch string, seq long, n_lines long, attempt string, first_row long, committed_at timestamp"
+COMMIT_SCHEMA = "batch string, seq long, n_lines long, attempt string, first_row long, last_file string, last_line long, committed_at timestamp"
 
 
 class CommitLog:
@@ -28,7 +28,7 @@ class CommitLog:
         return f"{self.root}/_commits"
 
     def committed(self) -> dict[str, dict]:
-        """Batch name -> its newest commit row (``seq``, ``n_lines``, ``attempt``, ``first_row``).
+        """Batch name -> its newest commit row (``seq``, ``n_lines``, ``attempt``, ``first_row``, ``last_file``, ``last_line``).
 
         The log is read from storage once per object; later commits made
         through the same object are added to that view.
@@ -52,13 +52,14 @@ class CommitLog:
     def attempt_path(self, batch: str, attempt: str, part: str = "data") -> str:
         return f"{self.root}/{part}/{batch}/{attempt}"
 
-    def commit(self, batch: str, seq: int, n_lines: int, attempt: str, first_row: int = 0) -> None:
-        row = self.spark.createDataFrame(
-            [(batch, int(seq), int(n_lines), attempt, int(first_row))], "batch string, seq long, n_lines long, attempt string, first_row long"
-        ).selectExpr("*", "current_timestamp() AS committed_at")
+    def commit(self, batch: str, seq: int, n_lines: int, attempt: str, first_row: int = 0, last: tuple[str, int] | None = None) -> None:
+        """Record ``attempt`` as the batch's data; ``last`` is the source file and position of its last line."""
+        values = (batch, int(seq), int(n_lines), attempt, int(first_row), *(last or (None, None)))
+        columns = COMMIT_SCHEMA.rsplit(",", 1)[0]
+        row = self.spark.createDataFrame([values], columns).selectExpr("*", "current_timestamp() AS committed_at")
         row.coalesce(1).write.json(f"{self.commits_path}/{batch}-{attempt}")
         known = self.committed()
-        known[batch] = {"batch": batch, "seq": int(seq), "n_lines": int(n_lines), "attempt": attempt, "first_row": int(first_row)}
+        known[batch] = dict(zip(("batch", "seq", "n_lines", "attempt", "first_row", "last_file", "last_line"), values))
         self._known = known
 
     def read_committed(self, part: str = "data") -> DataFrame | None:

@@ -17,7 +17,8 @@ file per micro-batch in arrival order, and processes each micro-batch with
 
 The seen-numbers table is the state kept across batches: a line whose report
 number was seen earlier never appears, even if that first line was rejected.
-Rows once committed are never withdrawn. After a restart from the query's
+Rows once committed are never withdrawn. A file that arrives after lines that
+come later in input order stops the query, as its lines would get wrong numbers. After a restart from the query's
 checkpoint, a batch already committed is skipped and a half-written one is
 redone, so the final table equals the batch cleaning job exactly.
 """
@@ -40,7 +41,12 @@ def _clean_batch(batch: DataFrame, batch_id: int, log: CommitLog, codes, stack_l
         return
     offset = sum(int(c["n_lines"]) for b, c in commits.items() if b < name)
     batch.persist()
-    n_lines = batch.count()
+    place = F.struct(P.SOURCE_FILE, P.SOURCE_ROW)
+    n_lines, start, end = batch.agg(F.count(F.lit(1)), F.min(place), F.max(place)).first()
+    committed = max(((c["last_file"], c["last_line"]) for b, c in commits.items() if b < name and c["last_file"]), default=None)
+    if start and committed and tuple(start) <= committed:
+        batch.unpersist()
+        raise ValueError(f"lines from {tuple(start)} on arrived after those up to {committed}, which come later")
     stacked = stack_lines(batch, offset)
     first = C.dedupe_keep_first(stacked, [P.REPORT_NUMBER], P.ROW_ORD)
     seen = log.read_committed("seen")
@@ -62,7 +68,7 @@ def _clean_batch(batch: DataFrame, batch_id: int, log: CommitLog, codes, stack_l
     kept = C.drop_null_rows(known, [P.CAUSE_CODE])
     kept.write.parquet(log.attempt_path(name, attempt, "data"))
     first.select(P.REPORT_NUMBER).write.parquet(log.attempt_path(name, attempt, "seen"))
-    log.commit(name, batch_id, n_lines, attempt)
+    log.commit(name, batch_id, n_lines, attempt, last=end and tuple(end))
     first.unpersist()
     batch.unpersist()
 

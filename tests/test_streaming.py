@@ -6,6 +6,7 @@ import os
 import time
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from faultline.plans import records as R
@@ -49,3 +50,13 @@ def test_stream_equals_batch_and_survives_restart(spark, scratch_dir, max_listed
     batch = R.clean_records_frame(R.stack_records_frame(everything), codes)
     assert sorted(map(tuple, streamed.select(*batch.columns).collect())) == sorted(map(tuple, batch.collect()))
     assert sorted(r.line_id for r in streamed.collect()) == [2, 3, 8, 9]
+
+
+def test_late_file_stops_the_stream(spark, scratch_dir):
+    codes = spark.createDataFrame([("AU",)], "code string")
+    landing, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _land(spark, [(1, "f2", 0, "a", "AU", "x")], landing, 0)
+    clean_stream(spark, landing, SCHEMA, codes, out, _stack)
+    _land(spark, [(2, "f1", 0, "b", "AU", "y")], landing, 1)
+    with pytest.raises(StreamingQueryException, match="arrived after"):
+        clean_stream(spark, landing, SCHEMA, codes, out, _stack)
