@@ -4,10 +4,11 @@ Seeds are what fixed patterns match and checks confirm: e-mail addresses, IP
 addresses, card numbers and phone numbers. The word before a seed becomes a
 contextual pattern of its kind, such as "e-mail" or "call". Patterns and the
 identifier-like tokens that they introduce form a graph: a pattern scores by
-the share of its tokens that are known, a token by its patterns, and so on for
-some rounds. Tokens of patterns with a high score and several different seeds
-are reported too. Copies of a passage count once, as the graph has each pair of
-pattern and token once.
+the share of its tokens that are seeds of its kind or were accepted from other
+patterns before, and one with a high score and several different seeds accepts
+its tokens, and so on for some rounds. What an accepted pattern introduces is
+reported too, there and not after other words. Copies of a passage count once,
+as the graph has each pair of pattern and token once.
 
 Everything is DataFrame functions. Positions are code points, the end
 exclusive. A null text is like an empty one. Rows come back one for one.
@@ -88,22 +89,22 @@ def _seeds_of(kind: str, order: int, text: Column) -> Column:
     return F.when(present, spans).otherwise(F.array().cast("array<struct<start:int,order:int,end:int,kind:string,value:string,before:string>>"))
 
 
-def accepted_identifiers(marked: DataFrame) -> DataFrame:
-    """(value, kind) of tokens that high-scoring contexts introduce, from rows with ``seeds`` and ``candidates``."""
+def accepted_contexts(marked: DataFrame) -> DataFrame:
+    """(word, kind) of the contexts that introduce identifiers of a kind, from rows with ``seeds`` and ``candidates``."""
     seed = marked.select(F.explode("seeds").alias("s")).select("s.before", "s.value", F.col("s.kind").alias("seed"))
     token = marked.select(F.explode("candidates").alias("s")).select("s.before", "s.value", F.lit(None).cast("string").alias("seed"))
     pairs = stored_copy(seed.unionByName(token).filter("before <> ''").distinct())
     kinds = pairs.filter("seed is not null").groupBy("before", F.col("seed").alias("kind")).agg(F.count("*").alias("seeds")).filter(F.col("seeds") >= MIN_SEEDS)
     # Only contexts with enough seeds of a kind can induce a pattern.
     graph = stored_copy(pairs.join(kinds, "before"))
-    known = F.when(F.col("seed") == F.col("kind"), 1.0).when(F.col("seed").isNotNull(), 0.0)
-    scores = graph.select("value", "kind", F.lit(0.0).alias("score")).limit(0)
+    accepted = graph.select("value", "kind", F.lit(1.0).alias("accepted")).limit(0)
     for _ in range(ROUNDS):
-        rated = graph.join(scores, ["value", "kind"], "left").withColumn("held", F.coalesce(known, "score", F.lit(0.0)))
-        patterns = stored_copy(rated.groupBy("before", "kind").agg(F.avg("held").alias("pattern")))
-        scores = stored_copy(graph.filter("seed is null").join(patterns, ["before", "kind"]).groupBy("value", "kind").agg(F.avg("pattern").alias("score")))
-    best = scores.filter(F.col("score") >= MIN_SCORE).groupBy("value").agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
-    return best.select("value", "kind")
+        # A token counts only once a context has passed without it, so none supports itself.
+        held = F.when(F.col("seed").isNull(), F.coalesce("accepted", F.lit(0.0))).otherwise((F.col("seed") == F.col("kind")).cast("double"))
+        rated = graph.join(accepted, ["value", "kind"], "left").groupBy("before", "kind").agg(F.avg(held).alias("score"))
+        contexts = stored_copy(rated.filter(F.col("score") >= MIN_SCORE))
+        accepted = graph.filter("seed is null").join(contexts, ["before", "kind"]).select("value", "kind", F.lit(1.0).alias("accepted")).distinct()
+    return contexts.groupBy(F.col("before").alias("word")).agg(F.max_by("kind", F.struct("score", "kind")).alias("kind"))
 
 
 def listed(spans: Column) -> Column:
@@ -113,31 +114,43 @@ def listed(spans: Column) -> Column:
 
 def find_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``seeds`` (by the fixed patterns) and ``spans`` (all), arrays by start and then kind."""
+    return _found(docs, id_col, text_col).select(id_col, "seeds", "spans")
+
+
+def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The columns of ``find_private_data`` and ``text_hash``."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     marked = docs.select(F.col(id_col), text.alias("text")).select(id_col, "text", seeds(F.col("text")).alias("seeds"))
     candidates = F.when(F.col("text").rlike("[0-9]"), located(F.col("text"), CANDIDATE)).otherwise(F.array())
     apart = lambda c: ~F.exists("seeds", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-    marked = marked.select(id_col, "seeds", F.filter(candidates, apart).alias("candidates")).withColumn("row", F.monotonically_increasing_id())
-    marked = stored_copy(marked)  # the texts are read once; row numbers stay as they are
+    marked = marked.select(id_col, F.xxhash64("text").alias("text_hash"), "seeds", F.filter(candidates, apart).alias("candidates"))
+    marked = stored_copy(marked.withColumn("row", F.monotonically_increasing_id()))  # the texts are read once; row numbers stay as they are
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     more = (
         marked.select("row", F.explode("candidates").alias("c"))
-        .join(accepted_identifiers(marked).withColumnRenamed("value", "accepted"), F.col("c.value") == F.col("accepted"))
+        .join(accepted_contexts(marked), F.col("c.before") == F.col("word"))
         .groupBy("row").agg(F.collect_list(F.struct("c.start", order.alias("order"), "c.end", "kind", "c.value", "c.before")).alias("more"))
     )
     spans = F.when(F.col("more").isNull(), F.col("seeds")).otherwise(F.array_sort(F.concat("seeds", "more")))
-    return marked.join(more, "row", "left").select(id_col, "seeds", spans.alias("spans"))
+    return marked.join(more, "row", "left").select(id_col, "text_hash", "seeds", spans.alias("spans"))
 
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced by its kind in brackets; other columns stay.
 
-    Identifiers found from contexts are replaced wherever a text with the same id has them.
+    Only the found places change. Spans that overlap become one, named after the first.
     """
-    found = find_private_data(docs, id_col, text_col)
-    values = found.filter(F.size("spans") > 0).select(id_col, F.explode("spans").alias("s")).select(id_col, "s.value", "s.kind").distinct()
-    # The longest first, so that no value is cut by one inside it.
-    by_id = values.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct(F.length("value").alias("length"), "value", "kind")), asc=False).alias("_private"))
-    hidden = F.aggregate("_private", F.col(text_col), lambda t, s: F.replace(t, s["value"], F.concat(F.lit("["), s["kind"], F.lit("]"))))
-    joined = docs.join(by_id.withColumnRenamed(id_col, "_id"), F.col(id_col).eqNullSafe(F.col("_id")), "left")
+    found = _found(docs, id_col, text_col).filter(F.size("spans") > 0)
+    # Equal texts have equal spans, so an id that repeats needs no more than its text.
+    places = found.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(F.first("spans").alias("_private"))
+    text = F.col(text_col).cast("string")
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def hide(state: Column, span: Column) -> Column:
+        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        out = F.when(span["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], kept, F.lit("["), span["kind"], F.lit("]")))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
+
+    hidden = F.aggregate("_private", start, hide, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    joined = docs.join(places, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash")), "left")
     return joined.withColumn(text_col, F.when(F.col("_private").isNull(), F.col(text_col)).otherwise(hidden)).select(*docs.columns)

@@ -143,6 +143,19 @@ def test_private_data_spans_and_discovery(spark):
     assert hidden[0].text is None and len(hidden) == len(texts) + 1
 
 
+def test_order_numbers_beside_card_numbers_stay(spark):
+    # Made-up card, order and part numbers.
+    cards = [n for n in map(str, range(4000000000000000, 4000000000000100)) if sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(n))) % 10 == 0]
+    texts = [f"number {c}" for c in cards[:5]] + [f"number 7700{i}-55" for i in range(10, 20)]
+    texts += [f"visa {c}" for c in cards[:9]] + ["visa 12345-678 then part 12345-678", "part 12345-678"]
+    docs = frame(spark, texts)
+    found = by_id(private_data.find_private_data(docs).select("doc_id", private_data.listed(F.col("spans")).alias("all")))
+    assert [found[i]["all"] for i in range(15)] == ["card:7:23"] * 5 + [""] * 10
+    assert found[24]["all"] == "card:5:14" and found[25]["all"] == ""
+    hidden = by_id(private_data.redact(docs))
+    assert [hidden[i].text for i in (0, 5, 24, 25)] == ["number [card]", texts[5], "visa [card] then part 12345-678", texts[25]]
+
+
 def test_url_rules_and_shrunken_reputation(spark):
     urls = [None, "no scheme", "http://A.Example.COM/de/x?y", "http://notexample.com/de/", "https://b.net", "https://b.net/q#f", "http://x.bad.co.uk/1", "http://new.bad.co.uk/2", "a://?q"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
