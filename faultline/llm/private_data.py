@@ -34,8 +34,30 @@ KINDS = tuple(PATTERNS)
 # A text without these has no match of the kind.
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 
-# Tokens that could be identifiers: eight characters or more, four digits at least.
-CANDIDATE = r"(?<!\S)(?=\S{8})(?=(?:[^\s0-9]*+[0-9]){4})\S++"
+# What could be an identifier after a word that introduces some. Repeats are possessive or
+# bounded here too.
+_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
+_LABELS = rf"[\p{{L}}\p{{N}}-]++(?:(?:\.|{_DOT})[\p{{L}}\p{{N}}-]++)"
+_NAME = rf"[\p{{L}}\p{{N}}_%+-]++(?:(?:\.|{_DOT})[\p{{L}}\p{{N}}_%+-]++){{0,9}}+"
+_AT = r"(?: ?[\[({<] ?(?:at|@) ?[\])}>] ?| @ |@)"
+# E-mail addresses with a substitute for the at sign. A bare "at" needs a second sign of an
+# address, a name with a dot or digit or a dot in words, as "us at example.com" is none.
+ADDRESS = (
+    rf"(?i:(?<![\p{{L}}\p{{N}}._%+-])(?:{_NAME}{_AT}{_LABELS}*+"
+    rf"|(?=[\p{{L}}%+-]*+[\p{{N}}._]){_NAME} at {_LABELS}++"
+    rf"|{_NAME} at [\p{{L}}\p{{N}}-]++(?:\.[\p{{L}}\p{{N}}-]++)*+{_DOT}{_LABELS}*+))"
+)
+_SHAPES = (
+    ADDRESS,
+    # IP addresses with dots in words or brackets, and those of version 6.
+    rf"(?i:(?<![^\s:])[0-9]{{1,3}}(?:(?:\.|{_DOT})[0-9]{{1,3}}){{3}}(?![0-9]))",
+    r"(?<!\S)(?=:*+[0-9A-Fa-f])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![^\s.,;!?)])",
+    # Six digits or more in groups, as in telephone and card numbers.
+    r"(?<![^\s:])[+(]{0,2}(?![0-9]{8})[0-9](?:(?:[ ()/-]|\.(?=[0-9])){0,3}[0-9]){5,18}(?![^\s.,;:!?)'\"\]]|[.,:][0-9])",
+    # Other tokens of eight characters or more with four digits at least.
+    rf"(?<!\S)(?=\S{{8}})(?=(?:[^\s0-9]*+[0-9]){{4}})(?!(?i:\p{{L}}++:{_NAME}{_AT}))\S++",
+)
+CANDIDATE = "|".join(_SHAPES)
 
 ROUNDS = 4
 MIN_SEEDS = 5
@@ -121,7 +143,7 @@ def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The columns of ``find_private_data`` and ``text_hash``."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     marked = docs.select(F.col(id_col), text.alias("text")).select(id_col, "text", seeds(F.col("text")).alias("seeds"))
-    candidates = F.when(F.col("text").rlike("[0-9]"), located(F.col("text"), CANDIDATE)).otherwise(F.array())
+    candidates = F.when(F.col("text").rlike(r"(?i)[0-9@]|\bat\b"), located(F.col("text"), CANDIDATE)).otherwise(F.array())
     apart = lambda c: ~F.exists("seeds", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
     marked = marked.select(id_col, F.xxhash64("text").alias("text_hash"), "seeds", F.filter(candidates, apart).alias("candidates"))
     marked = stored_copy(marked.withColumn("row", F.monotonically_increasing_id()))  # the texts are read once; row numbers stay as they are
@@ -129,6 +151,7 @@ def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     more = (
         marked.select("row", F.explode("candidates").alias("c"))
         .join(accepted_contexts(marked), F.col("c.before") == F.col("word"))
+        .withColumn("kind", F.when(F.col("c.value").rlike(ADDRESS), "email").otherwise(F.col("kind")))
         .groupBy("row").agg(F.collect_list(F.struct("c.start", order.alias("order"), "c.end", "kind", "c.value", "c.before")).alias("more"))
     )
     spans = F.when(F.col("more").isNull(), F.col("seeds")).otherwise(F.array_sort(F.concat("seeds", "more")))

@@ -143,6 +143,22 @@ def test_private_data_spans_and_discovery(spark):
     assert hidden[0].text is None and len(hidden) == len(texts) + 1
 
 
+def test_private_data_in_loose_forms(spark):
+    # Made-up addresses and numbers. The later ones are found only through the word before them.
+    texts = [f"mailto x{i}@ex.com now" for i in range(60)] + [f"call +1 (988) 555-24{i}" for i in range(10, 70)] + [f"host 10.0.0.{i}" for i in range(20)]
+    loose = {
+        "mailto jane.doe(at)example.com": "email:7:30", "mailto:x mailto jane [at] example [dot] com, thanks": "email:16:43", "mailto jane at example dot com": "email:7:30",
+        "mailto jane.doe at example.com.": "email:7:30", "mailto us at example.com": "", "see jane.doe(at)example.com": "", "call (555) 123-4567": "phone:5:19",
+        "call 555 1234 now": "phone:5:13", "call (030) 12345678.": "phone:5:19", "call 5551234": "phone:5:12", "call 12 people": "", "host fe80::1": "ip:5:12",
+        "host 10 dot 0 dot 0 dot 1": "ip:5:25", "call 0800-HELP1": "phone:5:15", "a dot " * 20000: "", "a.1," * 20000: "", "1 2 " * 20000: "", "1:" * 20000: "", "a(at)b." * 20000: "",
+    }
+    docs = frame(spark, texts + list(loose))
+    found = by_id(private_data.find_private_data(docs).select("doc_id", private_data.listed(F.col("spans")).alias("all")))
+    assert {text[:60]: found[len(texts) + i]["all"] for i, text in enumerate(loose)} == {text[:60]: spans for text, spans in loose.items()}
+    hidden = by_id(private_data.redact(docs))
+    assert hidden[len(texts)].text == "mailto [email]" and hidden[len(texts) + 6].text == "call [phone]"
+
+
 def test_order_numbers_beside_card_numbers_stay(spark):
     # Made-up card, order and part numbers.
     cards = [n for n in map(str, range(4000000000000000, 4000000000000100)) if sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(n))) % 10 == 0]
