@@ -33,6 +33,9 @@ PAD, UNK, CLS, SEP = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 MAX_WORD_CHARS = 100
 MAX_VOCAB = 2_000_000
 
+# Texts encoded at a time: an encoding takes many times the memory of its ids.
+TEXTS_AT_ONCE = 256
+
 
 def load_vocabulary(vocab: DataFrame, token_col: str = "token", id_col: str = "token_id") -> dict[str, int]:
     """The vocabulary table as a dict, checked to be of bounded size."""
@@ -83,12 +86,12 @@ def tokenize(
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = build_tokenizer(shared.value)
-        for pdf in batches:
+        for pdf in (batch.iloc[i : i + TEXTS_AT_ONCE] for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE)):
             texts = [t.translate(WHITE_CONTROLS) for t in pdf[text_col].fillna("").astype(str)]
-            encodings = tokenizer.encode_batch(texts, add_special_tokens=True)
+            ids = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=True)]
             out = pdf[keep].copy()
-            out[ids_col] = [e.ids for e in encodings]
-            out["n_tokens"] = [len(e.ids) for e in encodings]
+            out[ids_col] = ids
+            out["n_tokens"] = [len(i) for i in ids]
             yield out
 
     return df.select(*keep, *( [text_col] if text_col not in keep else [])).mapInPandas(encode, out_schema)

@@ -85,8 +85,10 @@ def special_ids(vocab: dict[str, int]) -> tuple[int, ...]:
     return tuple(vocab[t] for t in (T.PAD, T.CLS, T.SEP) if t in vocab)
 
 
-def encode_prepared(prepared: DataFrame, vocab: dict[str, int], path: str, corpus: DataFrame | None = None) -> DataFrame:
-    """Token ids of every split row, cut at the model limit, stored per fold and split.
+def encode_prepared(
+    prepared: DataFrame, vocab: dict[str, int], path: str, corpus: DataFrame | None = None, max_length: int | None = P.MAX_LENGTH
+) -> DataFrame:
+    """Token ids of every split row, cut at ``max_length`` unless it is None, stored per fold and split.
 
     With ``corpus`` (one row per id), each text is tokenized once and its ids
     joined to its roles in all folds, instead of once per fold.
@@ -96,7 +98,7 @@ def encode_prepared(prepared: DataFrame, vocab: dict[str, int], path: str, corpu
     else:
         ids = T.tokenize(corpus.select("id", "text"), vocab, keep=("id",)).select("id", "ids")
         tokens = prepared.select("fold", "id", "split", "label_id").join(ids, "id")
-    cut = tokens.withColumn("ids", T.truncate_ids(F.col("ids"), P.MAX_LENGTH, vocab[T.SEP]))
+    cut = tokens if max_length is None else tokens.withColumn("ids", T.truncate_ids(F.col("ids"), max_length, vocab[T.SEP]))
     cut.select("fold", "split", "id", "label_id", "ids").write.partitionBy("fold", "split").parquet(path)
     return prepared.sparkSession.read.parquet(path)
 
@@ -117,14 +119,16 @@ def train_epochs_on(
     n_shards: int = SHARDS,
     warm_start: bool = True,
     encoded: DataFrame | None = None,
+    max_length: int | None = P.MAX_LENGTH,
 ) -> TrainingRun:
     """Train every fold in ``prepared`` with checkpoints and a held-out evaluation per epoch.
 
     With ``warm_start`` training begins from naive-Bayes weights, else from zero.
     ``encoded`` passes the token ids that an earlier run over the same rows stored.
+    Texts are cut at ``max_length`` tokens, or learned and scored whole if it is None.
     """
     if encoded is None:
-        encoded = encode_prepared(prepared, vocab, f"{out_dir}/encoded", corpus)
+        encoded = encode_prepared(prepared, vocab, f"{out_dir}/encoded", corpus, max_length)
     k = len(labels)
     train = encoded.where(F.col("split") == "train").select(
         "id", F.col("fold").alias("grp"), "ids", F.col("label_id").alias("label")
@@ -360,7 +364,7 @@ def documents_language_classifier(spark: SparkSession, tables_dir: str, fold: in
     """The epoch trainer on a corpus whose labels the text does carry: documents by language.
 
     Documents with a text and a language are split, trained, checkpointed and
-    reported exactly as the narratives are; the result sets validation
+    reported as the narratives are, but whole, whatever their length; the result sets validation
     accuracy beside the share of the most common language, the accuracy of
     always guessing it, so the trainer's own quality can be read off.
     """
@@ -371,7 +375,9 @@ def documents_language_classifier(spark: SparkSession, tables_dir: str, fold: in
     corpus = write_table(C.drop_null_rows(docs, ["text", "label"]), f"{out}/corpus")
     prepared = write_table(J.prepare_corpus_frame(corpus, folds=[fold]), f"{out}/prepared")
     labels = [(i, lab) for lab, i in S.label_dictionary(list(S.group_counts(corpus, "label")))]
-    _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold, learning_rate=DOCUMENTS_LEARNING_RATE)
+    _, predictions = _train_and_report(
+        spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold, learning_rate=DOCUMENTS_LEARNING_RATE, max_length=None
+    )
     # One row per class, then one row: rows, correct rows and the largest class.
     per_class = predictions.groupBy("actual").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("predicted") == F.col("actual"), 1)).alias("hits")

@@ -127,3 +127,12 @@ def test_suggested_codes_follow_the_given_ones(spark, sf001):
     told = [(r.given_code.strip().upper(), r.suggested_code) for r in rows if r.given_code and r.given_code.strip().upper() in labels]
     most = max(collections.Counter(given for given, _ in told).values())
     assert sum(given == suggested for given, suggested in told) > most
+
+
+def test_documents_are_learned_whole(spark, sf0001, monkeypatch):
+    runs, train = [], TR.train_epochs_on
+    monkeypatch.setattr(TR, "train_epochs_on", lambda *args, **settings: runs.append(train(*args, **settings)) or runs[-1])
+    TR.documents_language_classifier(spark, sf0001)
+    whole = TR.T.tokenize(spark.read.parquet(f"{sf0001}/documents.parquet").select(F.col("doc_id").alias("id"), "text"), runs[0].vocab)
+    lengths = runs[0].encoded.select("id", F.size("ids").alias("size")).join(whole, "id").agg(F.max("size"), F.count_if(F.col("size") != F.col("n_tokens"))).first()
+    assert lengths[0] > 512 and lengths[1] == 0
