@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +31,9 @@ from faultline.llm.pieces import class_table, piece_starts
 # Pieces whose tokens a worker keeps; a vocabulary of common words fits many times over.
 KEPT_PIECES = 400_000
 
+# Tokens of kept pieces, so that long pieces do not add up.
+KEPT_TOKENS = 4_000_000
+
 # Beyond this many bytes a piece is merged with a heap, whose time stays near-linear.
 SHORT_PIECE = 256
 
@@ -82,7 +85,7 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class PieceTokens:
     """Tokens of the pieces met so far, in flat arrays that whole batches are looked up in."""
 
-    def __init__(self, tokens_of: Callable[[bytes], list[int]], kept: int = KEPT_PIECES):
+    def __init__(self, tokens_of: Callable[[list[bytes]], Iterable[list[int]]], kept: int = KEPT_PIECES):
         self.tokens_of, self.kept = tokens_of, kept
         self.clear()
 
@@ -93,24 +96,23 @@ class PieceTokens:
 
     def look_up(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of the pieces of ``data`` that start at ``starts``, flat, and their number by piece."""
-        if len(self.index) > self.kept:
+        if len(self.index) > self.kept or len(self.tokens) > KEPT_TOKENS:
             self.clear()
         raw, cuts = data.tobytes(), [*starts.tolist(), len(data)]
         pieces = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
         found = list(map(self.index.get, pieces))
         if None in found:
-            found = [self._add(piece) if known is None else known for piece, known in zip(pieces, found)]
+            self._learn(list(dict.fromkeys(piece for piece, known in zip(pieces, found) if known is None)))
+            found = list(map(self.index.get, pieces))
         which, bounds = np.array(found, np.int64), np.frombuffer(self.bounds, np.int64)
         lengths = bounds[which + 1] - bounds[which]
         return np.frombuffer(self.tokens, np.int32)[ragged_ranges(bounds[which], lengths)], lengths
 
-    def _add(self, piece: bytes) -> int:
-        known = self.index.get(piece)
-        if known is None:
-            known = self.index[piece] = len(self.index)
-            self.tokens.extend(self.tokens_of(piece))
+    def _learn(self, pieces: list[bytes]) -> None:
+        for piece, tokens in zip(pieces, self.tokens_of(pieces)):
+            self.index[piece] = len(self.index)
+            self.tokens.extend(tokens)
             self.bounds.append(len(self.tokens))
-        return known
 
 
 def _matches(pattern: str, text: str) -> str:
@@ -135,7 +137,7 @@ class ByteEncoder:
                 return [whole]
             return merge_short(piece, ranks) if len(piece) <= SHORT_PIECE else merge_long(piece, ranks)
 
-        self.pieces = PieceTokens(tokens_of)
+        self.pieces = PieceTokens(lambda pieces: map(tokens_of, pieces))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Flat token ids, each token's end within its text, and each text's end among the tokens."""

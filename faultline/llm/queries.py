@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm import (
-    byte_bpe, kernel_quality, language_profiles, phrase_index, private_data, severity, simhash, text_quality, token_counts, url_reputation,
+    byte_bpe, kernel_quality, language_profiles, phrase_index, private_data, severity, simhash, simplex_clusters, text_quality, token_alignment, token_counts,
+    url_reputation, web_archives,
 )
-from faultline.sources.tables import read_table
-from faultline.sources.workspace import stored_copy
+from faultline.sources.tables import read_table, write_table
+from faultline.sources.workspace import run_dir, stored_copy
 
 # Tokens beyond which a document does not fit a training window.
 TOKEN_LIMIT = 512
@@ -122,3 +123,31 @@ def private_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame
         "doc_id", *map(number, private_data.KINDS),
         F.sha2(private_data.listed(F.col("seeds")), 256).alias("base_sha256"), private_data.listed(F.col("spans")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its record in newly written web archives: size and digest of its payload, and the page that it repeats."""
+    folder = f"{run_dir(spark, 'web_archives')}/packages"
+    web_archives.write_packages(read_table(spark, tables_dir, "pages"), folder)
+    number = lambda name: web_archives.page_id(F.col(name)).cast("long")
+    return web_archives.read_packages(spark, folder, payloads=False).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
+    )
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its linked pairs are in all documents."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_texts(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode("utf-8"), model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligned.select("doc_id", "n_a", "n_b", F.size("links").cast("long").alias("n_groups"), digest.alias("groups_sha256"), "links")
+    stored = write_table(aligned, f"{run_dir(spark, 'token_alignment')}/aligned")
+    # A pair of tokens is linked where both end, which is where a group ends.
+    return token_alignment.weigh_links(stored, model).select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+
+
+def clustered_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of sixteen centroids for every vector, with distances and the centroid's digest."""
+    found = simplex_clusters.cluster(read_table(spark, tables_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))

@@ -60,7 +60,7 @@ class TokenCounter:
         self.special = re.compile("|".join(map(re.escape, special)).encode()) if special else None
         self.chunk, self.overlap = chunk, overlap
         self.classes = class_table(_matches)
-        self.pieces = PieceTokens(lambda piece: self.library.encode(piece.decode("utf-8"), add_special_tokens=False).ids)
+        self.pieces = PieceTokens(lambda pieces: (self.library.encode(piece.decode("utf-8"), add_special_tokens=False).ids for piece in pieces))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where pieces start in the texts between ``offsets``, and the number of tokens before each and in all."""
