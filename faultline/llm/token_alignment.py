@@ -34,14 +34,20 @@ from pyspark.sql import types as T
 
 from faultline.llm.arrow_text import bound_batches, chunks, id_and_text, list_array, utf8
 from faultline.llm.byte_bpe import PieceTokens
-from faultline.llm.pieces import piece_starts
-from faultline.llm.token_counts import counter
+from faultline.llm.pieces import WHITE_SPACE, piece_starts
+from faultline.llm.token_counts import TokenCounter
 
 SPACE_MARK = "▁"
 
-# Stands for a piece whose tokens do not give back its bytes.
+# Stands for a word whose tokens do not give back its bytes.
 LOSSY = -1
 
+# White space and the mark where they take two or three bytes, as numbers.
+BREAKS = {n: [int.from_bytes(c.encode()) for c in [*map(chr, WHITE_SPACE), SPACE_MARK] if len(c.encode()) == n] for n in (2, 3)}
+
+# Text bytes whose tokens are aligned at once.
+ALIGNED_BYTES = 1024 * 1024
+
 # Of a token's key, those for its end; the others number its text.
 KEY_BITS = 40
 
@@ -68,55 +74,53 @@ class BytePieces:
         layout, of = json.loads(definition), byte_of_character()
         special = {t["content"] for t in layout["added_tokens"]}
         ranks = {bytes(map(of.get, entry)): i for entry, i in layout["model"]["vocab"].items() if entry not in special}
-        lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-        lengths[list(ranks.values())] = list(map(len, ranks))
-        self.lengths = pa.array(lengths)
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[list(ranks.values())] = list(map(len, ranks))
         library = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self.pieces = PieceTokens(lambda pieces: (library.encode_ordinary(piece.decode("utf-8")) for piece in pieces))
-        self.classes = counter(definition).classes
+        self.classes = TokenCounter(definition).classes
 
-    def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return piece_starts(data, offsets, self.classes)
+    def encode(self, words: list[bytes]) -> Iterator[list[int]]:
+        data, ends = np.frombuffer(b"".join(words), np.uint8), np.cumsum(list(map(len, words)))
+        starts = piece_starts(data, np.concatenate([[0], ends]), self.classes)
+        ids, lengths = self.pieces.look_up(data, starts)
+        upto = np.cumsum(lengths)[np.searchsorted(starts, ends) - 1].tolist()
+        ids = ids.tolist()
+        return (ids[a:b] for a, b in zip([0, *upto], upto))
 
 
 class MarkedWords:
     """Tokens of a piece model in which a mark for the space starts a word and never stands after a letter."""
 
     def __init__(self, model: bytes):
-        library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        names = [library.id_to_piece(i) for i in range(library.get_piece_size())]
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        names = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
         if any(SPACE_MARK in name.lstrip(SPACE_MARK) for name in names):
             raise ValueError("the model must not hold pieces that go on after a word's end")
-        tokens = [bytes([int(n[3:5], 16)]) if library.is_byte(i) else n.replace(SPACE_MARK, " ").encode() for i, n in enumerate(names)]
-        self.lengths = pa.array([len(t) for t in tokens], pa.int64())
-        mark = library.piece_to_id(SPACE_MARK)
-
-        def tokens_of(words: list[bytes]) -> Iterator[list[int]]:
-            # The library puts a space before a text, but not before an empty one.
-            for word, ids in zip(words, library.encode([word[1:].decode("utf-8") for word in words], num_threads=1)):
-                ids = ids or [mark]
-                yield ids if b"".join([tokens[i] for i in ids]) == word else [LOSSY]
-
-        self.pieces = PieceTokens(tokens_of)
-
-    def starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Texts' starts and all spaces that follow neither a space nor the character that is read as one."""
-        first = data == 0x20
-        first[1:] &= data[:-1] != 0x20
-        last = np.frombuffer(SPACE_MARK.encode(), np.uint8)
-        first[3:] &= (data[:-3] != last[0]) | (data[1:-2] != last[1]) | (data[2:-1] != last[2])
-        first[offsets[:-1][np.diff(offsets) > 0]] = True
-        return np.flatnonzero(first)
-
-
-def _tokens(pieces: BytePieces | MarkedWords, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    """The tokens of every text; ``[LOSSY]`` may be among them."""
-    starts = pieces.starts(data, offsets)
-    if not len(starts):
-        return list_array(np.zeros(0, np.int32), np.zeros(len(offsets) - 1, np.int64))
-    ids, lengths = pieces.pieces.look_up(data, starts)
-    before = np.concatenate([[0], np.cumsum(lengths)])
-    return list_array(ids, before[np.searchsorted(starts, offsets[1:])])
+        self.tokens = [bytes([int(n[3:5], 16)]) if self.library.is_byte(i) else n.replace(SPACE_MARK, " ").encode() for i, n in enumerate(names)]
+        self.lengths = np.array(list(map(len, self.tokens)), np.int64)
+        self.mark = self.library.piece_to_id(SPACE_MARK)
+
+    def encode(self, words: list[bytes]) -> Iterator[list[int] | None]:
+        """The tokens of every word, which starts with a space; None if they don't give it back."""
+        # The library puts a space before a text, but not before an empty one.
+        for word, ids in zip(words, self.library.encode([word[1:].decode("utf-8") for word in words], num_threads=1)):
+            ids = ids or [self.mark]
+            yield ids if b"".join([self.tokens[i] for i in ids]) == word else None
+
+
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Texts' starts and all spaces that follow neither white space nor a character that is read as a space.
+
+    Both tokenizers start a token there, whatever stands before or after.
+    """
+    first = data == 0x20
+    first[1:] &= (data[:-1] > 0x20) | (data[:-1] < 0x09) | ((data[:-1] > 0x0D) & (data[:-1] < 0x20))
+    wide = np.flatnonzero(first[3:] & (data[2:-1] >= 0x80)) + 3  # after characters of several bytes
+    tails = data[wide - 1] | data[wide - 2].astype(np.int32) << 8
+    first[wide] = ~np.isin(tails, BREAKS[2]) & ~np.isin(tails | data[wide - 3].astype(np.int32) << 16, BREAKS[3])
+    first[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(first)
 
 
 def _ends(tokens: pa.ListArray, lengths: pa.Array, name: str) -> pa.Table:
@@ -136,21 +140,31 @@ def _joined(ids: pa.Array, upto: pa.Array) -> pa.Array:
 class Aligner:
     def __init__(self, definition: str, model: bytes):
         self.a, self.b = BytePieces(definition), MarkedWords(model)
+        self.lengths = pa.array(self.a.lengths), pa.array(self.b.lengths)
+        # A word's tokens in A, then those in B, numbered on.
+        size = len(self.a.lengths)
+        self.words = PieceTokens(lambda words: ([LOSSY] if b is None else a + [size + i for i in b] for a, b in zip(self.a.encode(words), self.b.encode(words))))
 
     def tokens(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
         """Both tokenizers' tokens of each text after a space; none for texts that one of them changes."""
         spaced = pc.if_else(pc.greater(pc.fill_null(pc.binary_length(texts), 0), 0), pc.binary_join_element_wise("", texts, " "), "")
-        both = [_tokens(pieces, *utf8(spaced)) for pieces in (self.a, self.b)]
-        changed = [pc.unique(pc.filter(pc.list_parent_indices(t), pc.equal(pc.list_flatten(t), LOSSY))) for t in both]
-        if any(map(len, changed)):
-            lost = pc.is_in(pa.array(np.arange(len(texts))), pa.concat_arrays([pc.cast(c, pa.int64()) for c in changed]))
-            return self.tokens(pc.if_else(lost, "", texts))
-        return both[0], both[1]
+        data, offsets = utf8(spaced)
+        if not len(data):
+            return (list_array(np.zeros(0, np.int32), np.zeros(len(texts), np.int64)),) * 2
+        starts = word_starts(data, offsets)
+        ids, lengths = self.words.look_up(data, starts)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, offsets[1:])]
+        if (lost := np.flatnonzero(ids == LOSSY)).size:
+            changed = np.isin(np.arange(len(texts)), np.searchsorted(ends, lost, side="right"))
+            return self.tokens(pc.if_else(pa.array(changed), "", texts))
+        in_b = ids >= len(self.a.lengths)
+        of_b = np.concatenate([[0], np.cumsum(in_b)])[ends]
+        return list_array(ids[~in_b], ends - of_b), list_array(ids[in_b] - len(self.a.lengths), of_b)
 
     def align(self, texts: pa.Array) -> list[pa.Array]:
         """Of each text: the numbers of both tokenizers' tokens, its groups as text, and its linked pairs."""
         a, b = self.tokens(texts)
-        left, right = _ends(a, self.a.lengths, "a"), _ends(b, self.b.lengths, "b")
+        left, right = _ends(a, self.lengths[0], "a"), _ends(b, self.lengths[1], "b")
         links = left.join(right, keys="key", join_type="inner", use_threads=False).sort_by("a_upto")
         column = lambda name: links[name].combine_chunks()
         groups = pc.binary_join_element_wise(
@@ -182,7 +196,7 @@ def align_texts(docs: DataFrame, definition: str, model: bytes, id_col: str = "d
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(*shared.value)
-        for batch in chunks(batches):
+        for batch in chunks(batches, max_bytes=ALIGNED_BYTES):
             yield pa.RecordBatch.from_arrays([batch.column(0), *own.align(batch.column(1))], names=schema.names)
 
     return source.mapInArrow(align, schema)
