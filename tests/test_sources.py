@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 
 import pytest
 
@@ -117,3 +119,31 @@ def test_split_folders_have_few_files(spark, scratch_dir):
     SF.write_splits(prepared, f"{scratch_dir}/s", folds=2)
     assert len([f for f in os.listdir(f"{scratch_dir}/s/fold=0/split=train") if f.endswith(".parquet")]) == 1
     assert SF.read_all_splits(spark, f"{scratch_dir}/s").count() == 3000
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_many_tasks_read_one_file_with_quoted_line_breaks(spark, scratch_dir, end):
+    """The rows and their order are those of Python's reader, wherever blocks cut the file."""
+    pick = random.Random(7)
+    parts = ["a", '"', "\n", "\r\n", ",", " ", "é", "\n\n", "x" * 30]
+    rows = [[str(i), "".join(pick.choice(parts) for _ in range(pick.randrange(12)))] for i in range(900)]
+    rows[400][1] = 'a "long" line\n' * 3000  # over many blocks
+    path = os.path.join(scratch_dir, "one.csv")
+    with open(path, "w", newline="", encoding="utf-8") as f:
+        csv.writer(f, lineterminator=end).writerows([["id", "text"], *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        found = read_csv(spark, path, "id string, text string", na_tokens=(), position=True)
+        assert found.rdd.getNumPartitions() > 20
+        ordered = [(r.id, r.text or "") for r in sorted(found.collect(), key=lambda r: r._line)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert ordered == [tuple(r) for r in rows]
+
+
+def test_files_read_whole_allow_stray_quotes(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "stray.csv")
+    with open(path, "w") as f:
+        f.write('id,text\n1,a 5" pipe\n2,b\n')
+    assert [tuple(r) for r in read_csv(spark, path, "id long, text string", whole_files=True).collect()] == [(1, 'a 5" pipe'), (2, "b")]
