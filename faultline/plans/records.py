@@ -171,6 +171,10 @@ def build_labelled_corpus(spark: SparkSession, tables_dir: str, out_dir: str | N
     return write_table(labelled_corpus_frame(extract), f"{out}/corpus")
 
 
+# Lines of CSV files are placed by their bytes, and numbered within so many.
+CSV_BLOCK = 1 << 27
+
+
 def collect_csv_files(spark: SparkSession, paths: Sequence[str], out_dir: str | None = None, encoding: str = "UTF-8") -> DataFrame:
     """Stack headed CSV files in the order of ``paths``, number their lines and write the stacked table.
 
@@ -181,7 +185,7 @@ def collect_csv_files(spark: SparkSession, paths: Sequence[str], out_dir: str |
     lines = union_by_name([read_csv_lines(spark, path, encoding).withColumn("_file", F.lit(i)) for i, path in enumerate(paths)])
     lines = lines.withColumns({c: F.lit(None).cast("string") for c in P.RECORD_COLUMNS if c not in lines.columns})
     columns = sorted(record_columns(lines), key=lambda c: int(c[1:]))
-    numbered = add_row_ordinal(lines, "_file", "_line", name=P.ROW_ORD)
+    numbered = add_row_ordinal(lines, "_file", "_line", name=P.ROW_ORD, block_rows=CSV_BLOCK)
     return write_table(numbered.select(P.ROW_ORD, P.SOURCE_FILE, *columns), f"{out}/stacked")
 
 

@@ -18,15 +18,16 @@ All folds of a run train together: each Spark pass moves every fold's shards.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline import presets as P
@@ -64,6 +65,7 @@ class TrainingRun:
     evaluation: list[tuple[int, int, float, float]]  # fold, epoch, test loss, test accuracy
     best_epoch: dict[int, int]
     encoded: DataFrame
+    measured: list[tuple[int, int, int, dict[str, float]]]  # fold, epoch, held-out rows, the caller's metrics
 
     def checkpoint_path(self, epoch: int) -> str:
         return f"{self.out_dir}/checkpoints/epoch={epoch}"
@@ -113,6 +115,19 @@ def train_epochs_on(
     batch_size: int = P.BATCH_SIZE,
     epochs: int = P.EPOCHS,
     weight_decay: float = P.WEIGHT_DECAY,
+    **how,
+) -> TrainingRun:
+    """Train every fold in ``prepared`` with one setting; ``how`` is as in ``train_settings_on``."""
+    setting = LM.Setting(learning_rate, batch_size, epochs, weight_decay)
+    return train_settings_on(spark, prepared, labels, vocab, {out_dir: setting}, **how)[0]
+
+
+def train_settings_on(
+    spark: SparkSession,
+    prepared: DataFrame,
+    labels: list[tuple[int, str]],
+    vocab: dict[str, int],
+    settings: Mapping[str, LM.Setting],
     seed: int = P.SEED,
     select_on: str = "test",
     corpus: DataFrame | None = None,
@@ -120,55 +135,52 @@ def train_epochs_on(
     warm_start: bool = True,
     encoded: DataFrame | None = None,
     max_length: int | None = P.MAX_LENGTH,
-) -> TrainingRun:
+    metrics: Mapping[str, Column] | None = None,
+) -> list[TrainingRun]:
     """Train every fold in ``prepared`` with checkpoints and a held-out evaluation per epoch.
 
+    ``settings`` maps a folder for the checkpoints to how they are trained. All
+    settings and folds train in the same passes over the rows, each as if alone.
     With ``warm_start`` training begins from naive-Bayes weights, else from zero.
     ``encoded`` passes the token ids that an earlier run over the same rows stored.
     Texts are cut at ``max_length`` tokens, or learned and scored whole if it is None.
+    ``metrics`` names aggregates over ``scores`` and ``actual`` that are worked out with
+    each evaluation; training does not depend on them.
     """
+    folders, settings = list(settings), tuple(settings.values())
     if encoded is None:
-        encoded = encode_prepared(prepared, vocab, f"{out_dir}/encoded", corpus, max_length)
-    k = len(labels)
+        encoded = encode_prepared(prepared, vocab, f"{folders[0]}/encoded", corpus, max_length)
+    k, count = len(labels), len(settings)
     train = encoded.where(F.col("split") == "train").select(
         "id", F.col("fold").alias("grp"), "ids", F.col("label_id").alias("label")
     )
     held = encoded.where(F.col("split") == select_on)
-    per_fold = counts_by(train, ["grp"])
-    cfg = LM.TrainConfig(
-        n_classes=k, vocab_size=max(vocab.values()) + 1, skip_ids=special_ids(vocab),
-        learning_rate=learning_rate, batch_size=batch_size, epochs=epochs,
-        weight_decay=weight_decay, seed=seed, n_shards=n_shards,
-    )
+    cfg = LM.TrainConfig(n_classes=k, vocab_size=max(vocab.values()) + 1, skip_ids=special_ids(vocab), settings=settings, seed=seed, n_shards=n_shards)
     shard_sizes = counts_by(train.withColumn("_shard", LM.shard_of(cfg)), ["grp", "_shard"])
-    steps_per_epoch = max((-(-n // batch_size) for n in shard_sizes.values()), default=0)
-    total_steps = epochs * steps_per_epoch
-    models = LM.naive_bayes_start(train, cfg) if warm_start else {}
-    for g in per_fold:
-        models.setdefault(int(g[0]), LM.LinearModel.zeros(k, cfg.vocab_size))
-    evaluation = []
-    for epoch in range(1, epochs + 1):
-        models = LM.train_epoch(train, models, cfg, epoch, total_steps)
-        frames = [LM.model_frame(spark, m.w, m.b).withColumn("fold", F.lit(g)) for g, m in sorted(models.items())]
-        checkpoint = frames[0]
-        for f in frames[1:]:
-            checkpoint = checkpoint.unionByName(f)
-        path = f"{out_dir}/checkpoints/epoch={epoch}"
-        checkpoint.write.partitionBy("fold").parquet(path)
-        scored = LM.score_rows(
-            held, {g: (m.w, m.b) for g, m in models.items()}, cfg.skip_ids, group_col="fold",
-            keep=("id", "fold", "label_id"),
-        )
-        ev = M.evaluate(scored.withColumnRenamed("label_id", "actual"), ["fold"], k, scores_col="scores")
-        for r in ev.collect():
-            evaluation.append((int(r.fold), epoch, r.loss, r.accuracy))
-    best: dict[int, tuple[float, int]] = {}
-    for fold, epoch, loss, _ in evaluation:
-        if loss is None:
-            continue
-        if fold not in best or (loss, epoch) < best[fold]:
-            best[fold] = (loss, epoch)
-    return TrainingRun(out_dir, labels, vocab, evaluation, {f: e for f, (_, e) in best.items()}, encoded)
+    total_steps = [s.epochs * max((-(-n // s.batch_size) for n in shard_sizes.values()), default=0) for s in settings]
+    starts = LM.naive_bayes_start(train, cfg) if warm_start else {}
+    folds = sorted({int(grp) for grp, _ in shard_sizes})
+    models = {f * count + i: starts.get(f) or LM.LinearModel.zeros(k, cfg.vocab_size) for f in folds for i in range(count)}
+    runs = [TrainingRun(folder, labels, vocab, [], {}, encoded, []) for folder in folders]
+    for epoch in range(1, max(s.epochs for s in settings) + 1):
+        trained = LM.train_epoch(train, models, cfg, epoch, total_steps)
+        models |= trained
+        active = [i for i in range(count) if settings[i].epochs >= epoch]
+        for i in active:
+            frames = [LM.model_frame(spark, models[f * count + i].w, models[f * count + i].b).withColumn("fold", F.lit(f)) for f in folds]
+            reduce(DataFrame.unionByName, frames).write.partitionBy("fold").parquet(runs[i].checkpoint_path(epoch))
+        # Each held-out row meets the models of all settings in the task that reads it.
+        asked = held.withColumn("setting", F.explode(F.array(*map(F.lit, active)))).withColumn("model", F.col("fold") * count + F.col("setting"))
+        scored = LM.score_rows(asked, {g: (m.w, m.b) for g, m in trained.items()}, cfg.skip_ids, group_col="model", keep=("fold", "setting", "label_id"))
+        own = [value.cast("double").alias(name) for name, value in (metrics or {}).items()]
+        ev = M.evaluate(scored.withColumnRenamed("label_id", "actual"), ["fold", "setting"], k, scores_col="scores", extra=own)
+        for r in ev.orderBy("fold").collect():
+            runs[r.setting].evaluation.append((int(r.fold), epoch, r.loss, r.accuracy))
+            runs[r.setting].measured.append((int(r.fold), epoch, r.n, {name: r[name] for name in metrics or {}}))
+    for run in runs:
+        losses = [(loss, epoch, fold) for fold, epoch, loss, _ in run.evaluation if loss is not None]
+        run.best_epoch.update({fold: epoch for _, epoch, fold in sorted(losses, reverse=True)})  # the lowest loss comes last
+    return runs
 
 
 def score_split(spark: SparkSession, run: TrainingRun, split: str = "val") -> DataFrame:
@@ -264,7 +276,9 @@ def _train_and_report(spark: SparkSession, prepared: DataFrame, labels, vocab, o
     return run, predictions
 
 
-def train_and_evaluate(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, reports: str = R.CODED_TABLE, **settings) -> DataFrame:
+def train_and_evaluate(
+    spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, reports: str = R.CODED_TABLE, out_dir: str | None = None, **settings
+) -> DataFrame:
     """Train on one fold, keep the checkpoint of lowest test loss, report on validation rows.
 
     Writes the model with its vocabulary and label dictionary, the accuracy as
@@ -272,35 +286,49 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN
     predicted) JSON line per validation row. ``settings`` are those of
     ``train_epochs_on``: learning_rate, batch_size, epochs, weight_decay, seed, select_on, n_shards.
     """
-    out = run_dir(spark, "train_and_evaluate")
+    out = out_dir or run_dir(spark, "train_and_evaluate")
     prepared, labels = incident_fold(spark, tables_dir, out, (fold,), reports)
     _, predictions = _train_and_report(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, fold, **settings)
     return predictions.select("id", "actual", "predicted", "scores")
 
 
+def train_with_metrics(
+    spark: SparkSession, tables_dir: str, metrics: Mapping[str, Column] | None = None, fold: int = P.TRAIN_FOLD, reports: str = R.CODED_TABLE
+) -> DataFrame:
+    """``(epoch, metric, value, n)``: the caller's metrics and the loss over the ``n`` test rows after each epoch.
+
+    ``metrics`` names aggregates over ``scores`` and ``actual``; the default is accuracy,
+    balanced accuracy and accuracy of the two best classes.
+    """
+    out = run_dir(spark, "train_with_metrics")
+    prepared, labels = incident_fold(spark, tables_dir, out, (fold,), reports)
+    metrics = M.ranking_metrics(len(labels), "scores") if metrics is None else metrics
+    named = {f"metric_{i}": value for i, value in enumerate(metrics.values())}  # so that no name meets one of the evaluation's own
+    run = train_epochs_on(spark, prepared, labels, E.vocabulary(spark, tables_dir), out, metrics=named)
+    rows = [(epoch, "loss", loss, n) for (_, epoch, loss, _), (_, _, n, _) in zip(run.evaluation, run.measured)]
+    rows += [(epoch, name, value, n) for _, epoch, n, values in run.measured for name, value in zip(metrics, values.values())]
+    return spark.createDataFrame(rows, "epoch int, metric string, value double, n long")
+
+
 def compare_training_settings(
     spark: SparkSession, tables_dir: str, settings: Sequence[tuple[float, int, int]] = P.COMPARED_SETTINGS,
     fold: int = P.TRAIN_FOLD, reports: str = R.CODED_TABLE, seed: int = P.SEED,
 ) -> DataFrame:
     """Train anew under each (learning_rate, batch_size, epochs), and save the model of lowest test loss.
 
-    The texts are split and encoded once. Each setting leaves its checkpoints
+    The texts are split and encoded once, and all settings train side by side. Each setting leaves its checkpoints
     and a metrics record under ``setting=<n>``; the selected model lies in ``model``.
     """
     out = run_dir(spark, "compare_training_settings")
     prepared, labels = incident_fold(spark, tables_dir, out, (fold,), reports)
     vocab = E.vocabulary(spark, tables_dir)
     encoded = encode_prepared(prepared, vocab, f"{out}/encoded")
-    runs, rows = [], []
-    for number, (rate, batch, epochs) in enumerate(settings, 1):
-        path = f"{out}/setting={number}"
-        run = train_epochs_on(
-            spark, prepared, labels, vocab, path, learning_rate=rate, batch_size=batch, epochs=epochs, seed=seed, encoded=encoded
-        )
+    tried = {f"{out}/setting={number}": LM.Setting(rate, batch, epochs) for number, (rate, batch, epochs) in enumerate(settings, 1)}
+    runs, rows = train_settings_on(spark, prepared, labels, vocab, tried, seed=seed, encoded=encoded), []
+    for number, (run, (rate, batch, epochs)) in enumerate(zip(runs, settings), 1):
         best = run.best_epoch[fold]
         loss = next(loss for f, epoch, loss, _ in run.evaluation if (f, epoch) == (fold, best))
-        accuracy = write_json_record(M.accuracy(score_split(spark, run)).select("accuracy"), f"{path}/metrics.json", "accuracy double")
-        runs.append(run)
+        accuracy = write_json_record(M.accuracy(score_split(spark, run)).select("accuracy"), f"{run.out_dir}/metrics.json", "accuracy double")
         rows.append((number, float(rate), batch, epochs, best, loss, accuracy.first()[0]))
     selected = min(range(len(rows)), key=lambda i: (rows[i][5], i))
     save_model(spark, f"{out}/model", runs[selected].model(spark, fold))
@@ -428,3 +456,23 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FO
     loaded = load_model(spark.newSession(), f"{out}/model")
     after = predict_texts(spark, val, loaded).select("id", F.col("predicted").alias("predicted_reloaded"))
     return write_table(before.join(after, "id"), f"{out}/compared")
+
+
+def score_saved_model(spark: SparkSession, model_dir: str, texts: DataFrame) -> DataFrame:
+    """``(id, scores, predicted, predicted_code)`` of ``(id, text)`` rows by the model that an earlier run saved in ``model_dir``.
+
+    Nothing is trained. A null text has null results; empty ones are scored.
+    """
+    known = F.col("text").isNotNull()
+    scored = predict_texts(spark, texts.where(known), load_model(spark, model_dir))
+    return scored.unionByName(texts.where(~known).select("id"), allowMissingColumns=True)
+
+
+def score_with_saved_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every ready narrative scored by the model in ``model_dir``, or else by one that ``train_and_evaluate`` leaves there first."""
+    if model_dir is None:
+        out = run_dir(spark, "score_with_saved_model")
+        train_and_evaluate(spark, tables_dir, out_dir=out)
+        model_dir = f"{out}/model"
+    narratives = read_table(spark, tables_dir, "coded_narratives").dropDuplicates(["narr_id"])
+    return score_saved_model(spark, model_dir, narratives.select(F.col("narr_id").alias("id"), "text")).withColumnRenamed("id", "narr_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,13 +42,64 @@ def test_same_seed_repeats_every_value(spark, sf0001):
     assert a.evaluation == b.evaluation
 
 
-def test_adamw_first_step_moves_by_learning_rate():
-    m = LM.LinearModel.zeros(2, 3)
-    x = np.array([[1.0, 0.0, 0.0]])
-    LM.adamw_step(m, x, np.array([0]), lr=0.1, weight_decay=0.0)
-    assert np.allclose(m.w[:, 0], [0.1, -0.1])
-    assert np.allclose(m.w[:, 1:], 0.0)
-    assert np.allclose(m.b, [0.1, -0.1])
+def _dense_step(m, x, y, rate, decay):
+    """AdamW on every weight, as its definition says."""
+    g = LM.softmax_rows(x @ m.w.T + m.b)
+    g[np.arange(len(y)), y] -= 1.0
+    gradients = {"w": (g / len(y)).T @ x, "b": g.mean(axis=0)}
+    m.step += 1
+    m.w *= 1.0 - rate * decay
+    for name, gradient in gradients.items():
+        first, second = f"m{name}", f"v{name}"
+        setattr(m, first, 0.9 * getattr(m, first) + 0.1 * gradient)
+        setattr(m, second, 0.999 * getattr(m, second) + 0.001 * gradient**2)
+        move = getattr(m, first) / (1 - 0.9**m.step) / (np.sqrt(getattr(m, second) / (1 - 0.999**m.step)) + 1e-8)
+        setattr(m, name, getattr(m, name) - rate * move)
+
+
+def test_sparse_steps_equal_dense_ones():
+    """Also for tokens that are absent for longer than their direction takes to fade, and over two passes."""
+    rng = np.random.default_rng(0)
+    n, v, k, size = 4800, 700, 4, 8
+    labels = rng.integers(0, k, n)
+    bags = LM.Bags(pa.array([(rng.zipf(1.3, 12) % v).tolist() for _ in range(n)], pa.list_(pa.int32())), v, np.array([1]))
+    setting, total = LM.Setting(0.01, size, 2, 0.1), 2 * n // size
+    dense = LM.LinearModel.zeros(k, v)
+    dense.w = rng.normal(size=(k, v))
+    sparse = LM.LinearModel(dense.w.copy(), dense.b, dense.mw, dense.vw, dense.mb, dense.vb)
+    for _ in range(2):
+        trainer = LM.Trainer(sparse, setting, total)
+        for first in range(0, n, size):
+            trainer.step(bags, labels, first, first + size)
+            x, span = np.zeros((size, v)), slice(bags.ends[first], bags.ends[first + size])
+            x[bags.row[span] - first, bags.token[span]] = bags.value[span]
+            _dense_step(dense, x, labels[first : first + size], 0.01 * (1 - dense.step / total), 0.1)
+        sparse = trainer.model()
+    assert sparse.step == dense.step == total
+    for name in ("w", "b", "mw", "vw", "mb", "vb"):
+        assert np.allclose(getattr(sparse, name), getattr(dense, name), atol=1e-3)
+
+
+def test_scores_equal_row_by_row_ones(spark):
+    rng = np.random.default_rng(1)
+    params = {g: (rng.normal(size=(3, 9)), rng.normal(size=3)) for g in (2, 5)}
+    rows = [(i, (2, 5)[i % 2], rng.integers(-1, 11, i % 6).tolist()) for i in range(60)]
+    found = LM.score_rows(spark.createDataFrame(rows, "id long, fold int, ids array<int>"), params, (0,), group_col="fold").collect()
+    for r in found:
+        _, group, ids = rows[r.id]
+        counts = collections.Counter(t for t in ids if 0 < t < 9)
+        bag = {t: 1 + np.log(n) for t, n in counts.items()}
+        length = np.sqrt(sum(x * x for x in bag.values()))
+        w, b = params[group]
+        assert np.allclose(r.scores, b + sum((w[:, t] * x / length for t, x in bag.items()), np.zeros(3)))
+    assert len(found) == len(rows)
+
+
+def test_arrays_are_added_in_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(LM, "ADDED_AT_ONCE", 3)
+    rows = [(0, c, part, part + 1, [part, c, 1]) for part in range(20) for c in range(2)]
+    found = LM.add_in_tree(spark.createDataFrame(rows, "grp int, label int, part int, n long, s array<long>")).collect()
+    assert sorted((r.label, r.n, r.s) for r in found) == [(0, 210, [190, 0, 20]), (1, 210, [190, 20, 20])]
 
 
 def test_model_folder_round_trip(spark, sf0001, scratch_dir):
@@ -117,6 +169,36 @@ def test_settings_are_compared_and_the_best_is_selected(spark, sf0001):
     assert [r.test_loss for r in rows if r.selected] == [min(r.test_loss for r in rows)]
 
 
+def test_settings_side_by_side_train_as_if_alone(spark, sf0001):
+    settings = ((0.01, 8, 2), (0.001, 12, 1))
+    both = TR.compare_training_settings(spark, sf0001, settings=settings).collect()
+    alone = [TR.compare_training_settings(spark, sf0001, settings=[s]).first() for s in settings]
+    assert [(r.best_epoch, r.test_loss, r.val_accuracy) for r in both] == [(r.best_epoch, r.test_loss, r.val_accuracy) for r in alone]
+
+
+def test_metrics_after_each_epoch(spark, sf0001):
+    rows = {(r.epoch, r.metric): r for r in TR.train_with_metrics(spark, sf0001).collect()}
+    assert {e for e, _ in rows} == {1, 2} and {m for _, m in rows} == {"loss", "accuracy", "balanced_accuracy", "top2_accuracy"}
+    for epoch in (1, 2):
+        hits = rows[epoch, "accuracy"].value * rows[epoch, "accuracy"].n
+        assert abs(hits - round(hits)) < 1e-6 and rows[epoch, "top2_accuracy"].value >= rows[epoch, "accuracy"].value and rows[epoch, "loss"].value > 0
+    share = TR.train_with_metrics(spark, sf0001, {"loss_of_none": F.avg(F.lit(0.0))}).where("metric = 'loss'").collect()
+    assert [r.value for r in share] == [rows[e, "loss"].value for e in (1, 2)]
+
+
+def test_saved_model_scores_texts(spark, sf0001):
+    rows = TR.score_with_saved_model(spark, sf0001).collect()
+    narratives = {r.narr_id: r for r in read_table(spark, sf0001, "coded_narratives").collect()}
+    assert sorted(r.narr_id for r in rows) == sorted(narratives)
+    by_text = {}
+    for r in rows:
+        text = narratives[r.narr_id].text
+        assert (r.scores is None) == (r.predicted is None) == (r.predicted_code is None) == (text is None)
+        assert by_text.setdefault(text, r.scores) == r.scores
+    labelled = [(narratives[r.narr_id].label, r.predicted_code) for r in rows if r.scores and narratives[r.narr_id].label]
+    assert sum(a == b for a, b in labelled) > max(collections.Counter(a for a, _ in labelled).values())
+
+
 def test_suggested_codes_follow_the_given_ones(spark, sf001):
     """Codes that only differ in case or padding from a label tell what the suggestion should be."""
     rows = TR.suggest_cause_codes(spark, sf001).collect()
