@@ -33,12 +33,16 @@ def rank_in_order(
     order: Sequence[Column],
     name: str = "rank",
     single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` (long): the 1-based position of each row sorted by ``order``.
 
     ``order`` must be a total order over the rows (end it with a unique
-    column); rows are then numbered without gaps or repeats.
+    column); rows are then numbered without gaps or repeats. ``n_rows`` saves
+    counting them where their number is known.
     """
+    if n_rows is not None and n_rows <= single_task_max_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
     # The size check and the ranking both read the input: store it once so
     # whatever produced it (a scan and an aggregate, say) runs a single time.
     rows = stored_copy(df)

@@ -17,24 +17,16 @@ from faultline import presets as P
 from faultline.operators import sampling as S
 from faultline.plans import records as R
 from faultline.sources import split_folders as SF
+from faultline.sources.csv_files import read_csv_lines
 from faultline.sources.tables import write_table
 from faultline.sources.workspace import run_dir, stored_copy
 
 SPLIT_COLUMNS = 3  # id, text, label as written per fold and split
 
 
-def _reliable(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the session's checkpoint directory."""
-    return stored_copy(df)
-
-
 # ---------------------------------------------------------------- frames
 
 
-def test_assignment_frame(corpus: DataFrame, folds=P.N_FOLDS, fraction=P.TEST_FRACTION, seed=P.SEED, counts=None) -> DataFrame:
-    return S.stratified_shuffle_split(corpus, folds, fraction, seed, "label", counts)
-
-
 def make_splits_frame(
     corpus: DataFrame,
     folds: int | Sequence[int] = P.N_FOLDS,
@@ -45,16 +37,14 @@ def make_splits_frame(
 ) -> DataFrame:
     """``(fold, id, split, label, label_id)``: one role per fold and corpus row.
 
-    ``folds`` is a number of folds or a list of those to draw.
+    ``folds`` is a number of folds or a list of those to draw. ``corpus`` is read
+    twice, so it should be stored.
     """
-    ids = _reliable(corpus.select("id", "label"))
-    counts = S.group_counts(ids, "label")
-    tests = _reliable(test_assignment_frame(ids, folds, test_fraction, seed, counts))
-    rest = S.holdout_split(tests, val_fraction, seed, stratify=stratify_val)
-    test_rows = tests.where(F.col("in_test")).select("fold", "id", "label", F.lit("test").alias("split"))
-    roles = rest.unionByName(test_rows)
-    encoded = S.encode_labels(roles, S.label_dictionary(list(counts)))
-    return encoded.select("fold", "id", "split", "label", "label_id")
+    classes = S.classes_of(corpus)
+    tests = S.stratified_shuffle_split(corpus, folds, test_fraction, seed, classes=classes)
+    n_rest = None if stratify_val else classes.n_rows - S.ceil_fraction(classes.n_rows, test_fraction)
+    roles = S.holdout_split(tests, val_fraction, seed, stratify=stratify_val, with_tests=True, n_rest=n_rest)
+    return S.encode_labels(roles, classes).select("fold", "id", "split", "label", "label_id")
 
 
 # ---------------------------------------------------------------- jobs
@@ -67,26 +57,25 @@ def corpus_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stratified_shuffle_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten independent class-proportional test draws over the labelled corpus."""
-    return test_assignment_frame(corpus_ids(spark, tables_dir))
+    return S.stratified_shuffle_split(corpus_ids(spark, tables_dir), P.N_FOLDS, P.TEST_FRACTION, P.SEED)
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fold, a fifth of the non-test rows as validation, regardless of class."""
-    tests = _reliable(test_assignment_frame(corpus_ids(spark, tables_dir)))
+    tests = stored_copy(stratified_shuffle_split(spark, tables_dir))
     return S.holdout_split(tests, P.VAL_FRACTION, P.SEED, stratify=False)
 
 
 def stratified_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fold, a class-proportional fifth of the non-test rows as validation."""
-    tests = _reliable(test_assignment_frame(corpus_ids(spark, tables_dir)))
+    tests = stored_copy(stratified_shuffle_split(spark, tables_dir))
     return S.holdout_split(tests, P.VAL_FRACTION, P.SEED, stratify=True)
 
 
 def label_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus labels mapped to 0..k-1 in code-point order."""
     ids = corpus_ids(spark, tables_dir)
-    dictionary = S.label_dictionary(list(S.group_counts(ids, "label")))
-    return S.encode_labels(ids, dictionary).select("id", "label", "label_id")
+    return S.encode_labels(ids, S.classes_of(ids)).select("id", "label", "label_id")
 
 
 def make_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,7 +137,13 @@ def prepare_corpus_frame(corpus: DataFrame, **split_args) -> DataFrame:
 
 
 def with_text(roles: DataFrame, corpus: DataFrame) -> DataFrame:
-    return roles.join(corpus.select("id", "text"), "id").select("fold", "id", "split", "text", "label", "label_id")
+    """``roles`` with the text of each id, one row per fold.
+
+    An id's roles meet its text as one array, and are spread out after that: no shuffle carries a text more than once.
+    """
+    packed = roles.groupBy("id", "label", "label_id").agg(F.collect_list(F.struct("fold", "split")).alias("roles"))
+    joined = packed.join(corpus.select("id", "text"), "id")
+    return joined.select("id", "text", "label", "label_id", F.inline("roles")).select("fold", "id", "split", "text", "label", "label_id")
 
 
 def prepare_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -159,22 +154,38 @@ def prepare_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     unencoded. Returns the assignments with text.
     """
     out = out_dir or run_dir(spark, "prepare_corpus")
-    corpus = R.build_labelled_corpus(spark, tables_dir, out)
+    return write_prepared(R.build_labelled_corpus(spark, tables_dir, out), out)
+
+
+def write_prepared(corpus: DataFrame, out: str) -> DataFrame:
+    """Write the split folders and validation labels of a stored corpus; returns the assignments with text."""
     roles = write_table(make_splits_frame(corpus), f"{out}/roles")
-    SF.write_splits(with_text(roles, corpus), f"{out}/splits")
+    SF.write_splits(with_text(roles, corpus), f"{out}/splits", gather=False)
     SF.write_actual_labels(roles, f"{out}/actual")
     # The text of every fold is stored once, in the split folders; codes come from one row per label.
     names = write_table(roles.select("label_id", "label").distinct(), f"{out}/labels")
-    written = SF.read_all_splits(spark, f"{out}/splits").withColumnRenamed("label", "label_id")
+    written = SF.read_all_splits(corpus.sparkSession, f"{out}/splits").withColumnRenamed("label", "label_id")
     return written.join(F.broadcast(names), "label_id").select("fold", "id", "split", "text", "label", "label_id")
 
 
+def csv_files_to_splits(spark: SparkSession, paths: Sequence[str], codes_path: str, out_dir: str | None = None, encoding: str = "UTF-8") -> DataFrame:
+    """Headed CSV files of records, in the order of ``paths``, to ten written splits.
+
+    ``codes_path`` is a CSV file that lists the valid cause codes in ``code``. Writes what
+    ``prepare_corpus`` writes, and returns the same columns.
+    """
+    out = out_dir or run_dir(spark, "csv_files_to_splits")
+    codes = write_table(read_csv_lines(spark, codes_path, encoding).select("code"), f"{out}/codes")
+    extract = write_table(R.extract_maintenance_frame(R.clean_csv_files(spark, paths, codes, out, encoding)), f"{out}/extract")
+    return write_prepared(write_table(R.labelled_corpus_frame(extract), f"{out}/corpus"), out)
+
+
 def split_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every fold's splits as folders and read all of them back."""
     out = out_dir or run_dir(spark, "split_sink")
     corpus = write_table(R.labelled_corpus(spark, tables_dir), f"{out}/corpus")
     prepared = prepare_corpus_frame(corpus)
-    SF.write_splits(prepared, f"{out}/splits")
+    SF.write_splits(prepared, f"{out}/splits", gather=False)
     return SF.read_all_splits(spark, f"{out}/splits")
 
 
@@ -182,7 +193,7 @@ def split_scan(spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, s
     """Write the split folders, then load one fold's named set from them."""
     out = run_dir(spark, "split_scan")
     corpus = write_table(R.labelled_corpus(spark, tables_dir), f"{out}/corpus")
-    SF.write_splits(prepare_corpus_frame(corpus), f"{out}/splits")
+    SF.write_splits(prepare_corpus_frame(corpus), f"{out}/splits", gather=False)
     return SF.read_split(spark, f"{out}/splits", fold, split)
 
 

@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_NAMES = ("train", "test", "val")
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 SPLIT_SCHEMA = "id long, text string, label int"
 
 
-def write_splits(prepared: DataFrame, root: str, folds: int = 10, fmt: str = "parquet") -> None:
+def write_splits(prepared: DataFrame, root: str, folds: int = 10, fmt: str = "parquet", gather: bool = True) -> None:
     """Write ``(id, text, label_id as label)`` per fold and split, one folder each.
 
     Partition folders appear for every non-empty set; a set with no rows gets
     an empty folder of the same schema, so all ``folds x 3`` folders exist.
+    Every task writes a file to each set. With ``gather`` the rows of a set first
+    meet in as many tasks as their size asks for; leave it out where the tasks
+    hold enough rows already, as that shuffles the text of all folds.
     """
     rows = prepared.select(
         F.col("fold").cast("int").alias("fold"),
@@ -28,10 +32,15 @@ def write_splits(prepared: DataFrame, root: str, folds: int = 10, fmt: str = "pa
         "text",
         F.col("label_id").cast("int").alias("label"),
     )
-    # Each set's rows meet in as many tasks as their size asks for, so files are neither many nor huge.
-    writer = rows.hint("rebalance", F.col("fold"), F.col("split")).write.partitionBy("fold", "split")
-    _save(writer, root, fmt)
+    rows = rows.hint("rebalance", F.col("fold"), F.col("split")) if gather else rows
     spark = prepared.sparkSession
+    # A task writes its rows to the files of all sets at once; otherwise it would sort them by set first.
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, str(max(int(before), folds * len(SPLIT_NAMES))))
+    try:
+        _save(rows.write.partitionBy("fold", "split"), root, fmt)
+    finally:
+        spark.conf.set(OPEN_FILES, before)
     written = spark.read.format(fmt).schema(SPLIT_SCHEMA + ", fold int, split string").load(root)
     present = {(r.fold, r.split) for r in written.select("fold", "split").distinct().collect()}
     empty = spark.createDataFrame([], SPLIT_SCHEMA)

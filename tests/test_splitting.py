@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from faultline.operators import ranking
 from faultline.operators import sampling as S
 from faultline.plans import splitting as J
 from faultline.plans import splitting_sql as Q
@@ -46,9 +47,30 @@ def test_ceil_fraction_is_exact():
     assert S.ceil_fraction(0, 0.2) == 0
 
 
-def test_apportion_ties_go_to_first_label():
-    assert S.apportion({"b": 1, "a": 1}, 1) == {"a": 1, "b": 0}
-    assert sum(S.apportion({"x": 7, "y": 5, "z": 3}, 4).values()) == 4
+def _apportion(counts, share):
+    """Largest remainders over a dictionary of labels."""
+    total = sum(counts.values())
+    places = {label: n * share // total for label, n in counts.items()}
+    for label in sorted(counts, key=lambda c: (-(counts[c] * share % total), c))[: share - sum(places.values())]:
+        places[label] += 1
+    return places
+
+
+@pytest.mark.parametrize("counts,share", [({"b": 1, "a": 1}, 1), ({"x": 7, "y": 5, "z": 3}, 4), ({f"l{i}": i % 7 + 2 for i in range(500)}, 611), ({"a": 10**17, "b": 3 * 10**17 + 1}, 10**17 + 7)])
+def test_apportionment_equals_largest_remainders(spark, monkeypatch, counts, share):
+    table = spark.createDataFrame(list(counts.items()), "label string, n long")
+    classes = S.Classes(table, "label", sum(counts.values()), len(counts), min(counts.values()), max(counts.values()))
+    assert {r.label: r.quota for r in S.apportion(classes, share).collect()} == _apportion(counts, share)
+    monkeypatch.setattr(ranking.rank_in_order, "__defaults__", ("rank", 100, None))  # more labels than one task ranks
+    assert {r.label: r.quota for r in S.apportion(classes, share).collect()} == _apportion(counts, share)
+
+
+def test_draws_do_not_depend_on_the_way_they_are_ranked(spark, monkeypatch):
+    corpus = spark.range(3000).selectExpr("id", "CAST(id % 7 % 3 AS STRING) AS label")
+    ranked = sorted(J.make_splits_frame(corpus, folds=2).collect())
+    monkeypatch.setattr(S, "SINGLE_TASK_MAX_ROWS", 100)
+    monkeypatch.setattr(S, "BROADCAST_MAX_ROWS", 0)
+    assert sorted(J.make_splits_frame(corpus, folds=2).collect()) == ranked
 
 
 def test_rare_class_fails(spark):
@@ -71,7 +93,7 @@ def test_split_sizes_exact_and_partition_free(spark, labels, parts):
     b = S.stratified_shuffle_split(corpus.repartition(parts), folds=3, seed=7)
     got_a = sorted(tuple(r) for r in a.collect())
     assert got_a == sorted(tuple(r) for r in b.collect())
-    quotas = S.stratified_quotas(counts, 0.2)
+    quotas = _apportion(counts, S.ceil_fraction(len(rows), 0.2))
     for fold in range(3):
         for lab, q in quotas.items():
             assert sum(1 for f, _, l, t in got_a if f == fold and l == lab and t) == q
