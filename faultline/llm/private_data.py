@@ -16,6 +16,8 @@ exclusive. A null text is like an empty one. Rows come back one for one.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,9 +165,11 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
     Only the found places change. Spans that overlap become one, named after the first.
     """
+    taken = {c.lower() for c in docs.columns}
+    own_id, own_hash, own_spans = (next(n for k in count() if (n := f"{name}{k}") not in taken) for name in ("id", "hash", "spans"))
     found = _found(docs, id_col, text_col).filter(F.size("spans") > 0)
     # Equal texts have equal spans, so an id that repeats needs no more than its text.
-    places = found.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(F.first("spans").alias("_private"))
+    places = found.groupBy(F.col(id_col).alias(own_id), F.col("text_hash").alias(own_hash)).agg(F.first("spans").alias(own_spans))
     text = F.col(text_col).cast("string")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
@@ -174,6 +178,6 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         out = F.when(span["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], kept, F.lit("["), span["kind"], F.lit("]")))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
 
-    hidden = F.aggregate("_private", start, hide, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
-    joined = docs.join(places, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_hash")), "left")
-    return joined.withColumn(text_col, F.when(F.col("_private").isNull(), F.col(text_col)).otherwise(hidden)).select(*docs.columns)
+    hidden = F.aggregate(own_spans, start, hide, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    joined = docs.join(places, F.col(id_col).eqNullSafe(F.col(own_id)) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col(own_hash)), "left")
+    return joined.withColumn(text_col, F.when(F.col(own_spans).isNull(), F.col(text_col)).otherwise(hidden)).select(*docs.columns)

@@ -25,7 +25,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 ODD = [None, "", " ", "\n\n", "it's 'S we'll''ve  x", "a\u00a0 b\t\tc ", "½ 中文 😀é́", "a" * 3000, " " * 700 + "z", "<|endoftext|> x", "'" * 50, "same", "same"]
 
 # Every operator must leave these alone: they bear names that its results use.
-CLASHING = {"n_tokens": "x", "token_ids": "x", "bits": "x", "score": "x", "spans": "x", "statistics": "x", "row": "x", "segment": "x", "component_id": "x"}
+CLASHING = {"n_tokens": "x", "token_ids": "x", "bits": "x", "score": "x", "spans": "x", "statistics": "x", "row": "x", "segment": "x", "component_id": "x",
+            "_id": "x", "_hash": "x", "_private": "x", "id0": "x", "hash0": "x", "spans0": "x"}
 
 
 def frame(spark, texts, repeated=()):
