@@ -218,7 +218,7 @@ def train_epoch(
     steps over all epochs. Models that no longer train are not in the result.
     """
     spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(models)
+    shared = spark.sparkContext.broadcast({g: _flat(m) for g, m in models.items()})  # plain values, which workers read without this package
     v, count = cfg.vocab_size, len(cfg.settings)
     skip = np.asarray(cfg.skip_ids, dtype=np.int64)
     active = [s for s, setting in enumerate(cfg.settings) if setting.epochs >= epoch]
@@ -246,7 +246,7 @@ def train_epoch(
             for first, end in zip([0, *changes], [*changes, len(rows)]):
                 if (own := (int(groups[first]), int(shards[first]))) != key:
                     yield from (state(key, s, trainer) for s, trainer in trainers.items())
-                    key, trainers = own, {s: Trainer(shared.value[own[0] * count + s], cfg.settings[s], total_steps[s]) for s in active}
+                    key, trainers = own, {s: Trainer(_unflat(shared.value[own[0] * count + s], cfg.n_classes, v), cfg.settings[s], total_steps[s]) for s in active}
                 stop = end if last or end < len(rows) else end - (end - first) % together
                 for s, trainer in trainers.items():
                     size = cfg.settings[s].batch_size
