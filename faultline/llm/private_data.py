@@ -21,6 +21,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultline.llm.arrays import blocks, once, running
 from faultline.sources.workspace import stored_copy
 
 # In the order in which spans that start together are listed. Possessive repeats keep the
@@ -65,24 +66,38 @@ ROUNDS = 4
 MIN_SEEDS = 5
 MIN_SCORE = 0.8
 
-# Code points before a span in which the word before it is looked for.
-CONTEXT = 40
-
-
 def located(text: Column, pattern: str) -> Column:
     """start, end, value and the word before it, for each match of ``pattern`` in order."""
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    parts = F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string,before:string>>").alias("spans"))
 
-    def add(state: Column, part: Column) -> Column:
-        first = state["at"] + F.length(part["gap"])
-        end = first + F.length(part["value"])
-        before = F.lower(F.regexp_extract(F.right(part["gap"], F.lit(CONTEXT)), r"(\S++)\s*+$", 1))
-        span = F.struct(first.alias("start"), end.alias("end"), part["value"].alias("value"), before.alias("before"))
-        return F.when(part["value"].isNull(), state).otherwise(F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans")))
+    def part(gap: Column, value: Column) -> Column:
+        before = F.lower(F.regexp_extract(gap, r"(?<!\S)(\S++)\s*+$", 1))
+        return F.when(value.isNotNull(), F.struct(F.length(gap).alias("gap"), F.length(value).alias("size"), value.alias("value"), before.alias("before")))
+
+    def placed(parts: Column) -> Column:
+        at = running(F.transform(parts, lambda p: p["gap"] + p["size"]), lambda a, b: a + b, 0)
+        return F.zip_with(parts, at, lambda p, at: F.struct(
+            (at + p["gap"]).alias("start"), (at + p["gap"] + p["size"]).alias("end"), p["value"].alias("value"), p["before"].alias("before")
+        ))
+
+    # The gap after the last match has no match of its own.
+    return once(F.filter(F.zip_with(gaps, values, part), lambda p: p.isNotNull()), placed)
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``. ``spans`` don't overlap each other."""
+    place = lambda s, span: F.struct(s["start"].alias("start"), s["end"].alias("end"), span.alias("span"))
+    both = lambda own: F.sort_array(F.concat(F.transform(own, place), F.transform(others, lambda s: place(s, F.lit(None).cast("int")))))
+
+    def free(places: Column) -> Column:
+        last = 2**31 - 1
+        ended = running(F.transform(places, lambda p: F.when(p["span"].isNull(), p["end"]).otherwise(0)), F.greatest, 0)
+        coming = F.reverse(running(F.reverse(F.transform(places, lambda p: F.when(p["span"].isNull(), p["start"]).otherwise(last))), F.least, last))
+        limits = F.zip_with(ended, coming, lambda e, c: F.struct(e.alias("ended"), c.alias("coming")))
+        held = F.zip_with(places, limits, lambda p, l: F.when((l["ended"] <= p["start"]) & (p["end"] <= l["coming"]), p["span"]))
+        return F.filter(held, lambda span: span.isNotNull())
 
-    return F.aggregate(parts, start, add, lambda state: state["spans"])
+    return once(spans, lambda own: F.transform(once(both(own), free), lambda i: F.get(own, i)))
 
 
 def confirmed(kind: str, value: Column) -> Column:
@@ -146,8 +161,7 @@ def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     marked = docs.select(F.col(id_col), text.alias("text")).select(id_col, "text", seeds(F.col("text")).alias("seeds"))
     candidates = F.when(F.col("text").rlike(r"(?i)[0-9@]|\bat\b"), located(F.col("text"), CANDIDATE)).otherwise(F.array())
-    apart = lambda c: ~F.exists("seeds", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-    marked = marked.select(id_col, F.xxhash64("text").alias("text_hash"), "seeds", F.filter(candidates, apart).alias("candidates"))
+    marked = marked.select(id_col, F.xxhash64("text").alias("text_hash"), "seeds", apart(candidates, F.col("seeds")).alias("candidates"))
     marked = stored_copy(marked.withColumn("row", F.monotonically_increasing_id()))  # the texts are read once; row numbers stay as they are
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     more = (
@@ -160,6 +174,25 @@ def _found(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return marked.join(more, "row", "left").select(id_col, "text_hash", "seeds", spans.alias("spans"))
 
 
+def _with_kinds(text: Column, spans: Column) -> Column:
+    """``text`` with the kind in brackets in place of each of ``spans``, which are sorted and at least one."""
+
+    def cut(all_spans: Column) -> Column:
+        ended = running(F.transform(all_spans, lambda s: s["end"]), F.greatest, 0)
+        pieces = F.zip_with(all_spans, ended, lambda s, e: F.struct(e.alias("from"), s["start"].alias("to"), s["kind"].alias("kind")))
+        rest = F.substring(text, F.array_max(F.transform(all_spans, lambda s: s["end"])) + 1, F.length(text))
+        return F.concat(once(F.filter(pieces, lambda p: p["from"] <= p["to"]), lambda own: F.array_join(F.transform(blocks(own), written), "")), rest)
+
+    def written(block: Column) -> Column:
+        # A place in a long text is found by counting from its start, so a block's pieces are cut from its own part.
+        first = block[0]["from"]
+        part = F.substring(text, first + 1, F.element_at(block, -1)["to"] - first)
+        piece = lambda own: lambda p: F.concat(F.substring(own, p["from"] - first + 1, p["to"] - p["from"]), F.lit("["), p["kind"], F.lit("]"))
+        return once(part, lambda own: F.array_join(F.transform(block, piece(own)), ""))
+
+    return once(spans, cut)
+
+
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced by its kind in brackets; other columns stay.
 
@@ -171,13 +204,6 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     # Equal texts have equal spans, so an id that repeats needs no more than its text.
     places = found.groupBy(F.col(id_col).alias(own_id), F.col("text_hash").alias(own_hash)).agg(F.first("spans").alias(own_spans))
     text = F.col(text_col).cast("string")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def hide(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        out = F.when(span["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], kept, F.lit("["), span["kind"], F.lit("]")))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
-
-    hidden = F.aggregate(own_spans, start, hide, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+    hidden = _with_kinds(text, F.col(own_spans))
     joined = docs.join(places, F.col(id_col).eqNullSafe(F.col(own_id)) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col(own_hash)), "left")
     return joined.withColumn(text_col, F.when(F.col(own_spans).isNull(), F.col(text_col)).otherwise(hidden)).select(*docs.columns)

@@ -17,6 +17,7 @@ import corpus_pipeline
 from faultline.llm import (
     byte_bpe, kernel_quality, language_profiles, phrase_index, private_data, severity, simhash, text_quality, token_counts, url_reputation,
 )
+from faultline.llm.arrays import blocks, running
 from faultline.llm.components import components
 from faultline.llm.queries import tokenizer_file
 
@@ -144,6 +145,42 @@ def test_private_data_spans_and_discovery(spark):
     assert hidden[0].text is None and len(hidden) == len(texts) + 1
 
 
+def test_running_values_of_arrays(spark):
+    pick = random.Random(2)
+    rows = [[pick.randrange(100) for _ in range(n)] for n in (*range(12), 99, 1000)]
+    df = spark.createDataFrame([(r,) for r in rows], "v array<int>").coalesce(1)
+    found = df.select("v", running(F.col("v"), lambda a, b: a + b, 0).alias("sums"), running(F.col("v"), F.greatest, 0).alias("most"), blocks(F.col("v")).alias("blocks")).collect()
+    for row in found:
+        assert row.sums == [sum(row.v[:i]) for i in range(len(row.v))]
+        assert row.most == [max([0, *row.v[:i]]) for i in range(len(row.v))]
+        assert [v for b in row.blocks for v in b] == row.v and all(row.blocks)
+
+
+def test_spans_apart_from_others(spark):
+    pick = random.Random(3)
+
+    def spans(n):
+        ends = sorted(pick.sample(range(200), 2 * n))
+        return list(zip(ends[::2], ends[1::2]))
+
+    rows = [(spans(pick.randrange(20)), spans(pick.randrange(12)) + spans(pick.randrange(3))) for _ in range(60)]
+    df = spark.createDataFrame(rows, "own array<struct<start:int,end:int>>, others array<struct<start:int,end:int>>")
+    for row in df.select("own", "others", private_data.apart(F.col("own"), F.col("others")).alias("found")).collect():
+        assert row.found == [s for s in row.own if not any(o.start < s.end and s.start < o.end for o in row.others)]
+
+
+def test_private_data_in_long_lists(spark):
+    """Places and texts are those of Python's matcher, in a list far too long for work that grows with its square."""
+    # Made-up addresses.
+    lines = [f"é{i} <user{i}@mail{i % 7}.example.com>" for i in range(40_000)]
+    text = "\n".join(lines)
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = private_data.find_private_data(docs).first().spans
+    expected = [m.span() for m in re.finditer(r"[a-z0-9]+@[a-z0-9.]+", text)]
+    assert [(s.start, s.end) for s in spans] == expected
+    assert private_data.redact(docs).first().text == re.sub(r"[a-z0-9]+@[a-z0-9.]+", "[email]", text)
+
+
 def test_private_data_in_loose_forms(spark):
     # Made-up addresses and numbers. The later ones are found only through the word before them.
     texts = [f"mailto x{i}@ex.com now" for i in range(60)] + [f"call +1 (988) 555-24{i}" for i in range(10, 70)] + [f"host 10.0.0.{i}" for i in range(20)]
