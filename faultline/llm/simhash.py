@@ -201,7 +201,8 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
     classes = stored_copy(marked.groupBy("bits").agg(F.min(id_col).alias("lowest")))
     linked = components(near_fingerprints(classes.select("bits"), max_bits)).withColumnRenamed("node", "bits")
     grouped = classes.join(linked, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-    lowest = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    # Stored, as Spark can't split a large component's rows in a join that shares its shuffle with an aggregate.
+    lowest = stored_copy(grouped.groupBy("component").agg(F.min("lowest").alias("component_id")))
     by_class = stored_copy(grouped.select("bits", "component").join(lowest, "component").select("bits", "component_id"))
     return marked.join(by_class, "bits").select(id_col, "bits", "component_id")
 

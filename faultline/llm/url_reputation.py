@@ -113,7 +113,8 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], ur
     for name in LEVELS:
         hosts = hosts.join(learned_from[name], name, "left")
     nearest = F.coalesce("of_host", "of_domain", "of_suffix", F.struct(F.lit(mean).alias("good_share"), F.lit(mean).alias("upper")))
-    hosts = hosts.select("host", nearest.alias("of")).select("host", "of.*")
+    # Stored, so that Spark can split the pages of a large host in the join.
+    hosts = stored_copy(hosts.select("host", nearest.alias("of")).select("host", "of.*"))
     rows = rows.join(hosts, "host").withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     by_rule = reduce(lambda found, rule: found.when(F.col("rule") == rule[0], rule[1]), rules.items(), F.when(F.lit(False), ""))
     learned = F.when(F.col("upper") < min_share, "block").otherwise("allow")
