@@ -267,9 +267,9 @@ def usable_narratives_per_code(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def restartable_collect(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_batches: int | None = None
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Collect records one source file per batch, resuming after a stop; equals collect_records.
+    """Collect records file by file in few passes, resuming after a stop; equals collect_records.
 
     The output folder is the same for every run over the same tables, so a
     second run continues the first, and a run after completion only reads.
@@ -280,7 +280,7 @@ def restartable_collect(
         numbered = stack_records_frame(lines)
         return numbered.withColumn(P.ROW_ORD, (F.col(P.ROW_ORD) + F.lit(offset)).cast("long"))
 
-    collected = collect_in_batches(raw_records(spark, tables_dir), root, stack, max_batches)
+    collected = collect_in_batches(raw_records(spark, tables_dir), root, stack, max_files)
     if collected is None:
         return spark.createDataFrame([], stack_records_frame(raw_records(spark, tables_dir)).schema)
     return collected

@@ -1,62 +1,90 @@
-"""Restartable collection of raw records, one source file per batch.
-
-Files are processed in name order (the names sort chronologically). Each
-batch numbers its lines after all lines of the files committed before it, so
-the final table equals a one-shot stack exactly. A run that stops at any
-point resumes where it stopped: committed files are skipped, a half-written
-file is redone into a fresh folder, and a finished run changes nothing when
-started again. A file that has other lines than when it was committed is redone,
-and so are those after it, whose lines then have other numbers.
+"""Restartable collection of raw records from many source files.
+
+Files are taken in name order (the names sort chronologically), and each line
+is numbered after all lines of the files before it, so the final table equals a
+one-shot stack exactly. One pass over the input takes as many whole files as
+make up ``lines_per_commit`` lines, writes their rows into a new folder and then
+records the files. A run that stops at any point resumes after the last recorded
+file, rows without a record are never read, and a finished run changes nothing
+when started again. A file that has other lines than when it was recorded is
+redone, and so are those after it, whose lines then have other numbers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from faultline import presets as P
-from faultline.operators.sizing import bounded_values
-from faultline.sources.commit_log import CommitLog
+from faultline.sources.workspace import stored_copy
+
+RECORD_SCHEMA = f"{P.SOURCE_FILE} string, n_lines long, first_row long, attempt string, seq long"
+
+
+def recorded_files(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each file of each pass that was recorded below ``root``; later passes have a higher ``seq``."""
+    try:
+        return spark.read.schema(RECORD_SCHEMA).parquet(f"{root}/_files/*")
+    except AnalysisException:  # nothing recorded yet
+        return spark.createDataFrame([], RECORD_SCHEMA)
+
+
+def collected_lines(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every line of the recorded files, or None before the first record."""
+    passes = recorded_files(spark, root).groupBy("seq", "attempt").agg(F.min(P.SOURCE_FILE).alias("first")).orderBy(F.desc("seq")).collect()
+    parts, redone_from = [], None
+    for done in passes:  # a pass holds until the first file of those after it
+        if redone_from is None or done["first"] < redone_from:
+            rows = spark.read.parquet(f"{root}/data/{done['attempt']}")
+            parts.append(rows if redone_from is None else rows.where(F.col(P.SOURCE_FILE) < redone_from))
+            redone_from = done["first"]
+    return reduce(DataFrame.unionByName, reversed(parts)) if parts else None
 
 
 def collect_in_batches(
     raw: DataFrame,
     root: str,
-    stack_batch,
-    max_batches: int | None = None,
+    stack_batch: Callable[[DataFrame, int], DataFrame],
+    max_files: int | None = None,
+    lines_per_commit: int = 1_000_000_000,
 ) -> DataFrame | None:
-    """Process uncommitted files of ``raw`` in order; return every committed line.
+    """Process the files of ``raw`` that aren't recorded yet; return every recorded line.
 
-    ``stack_batch(lines, offset)`` turns one file's lines into numbered rows
-    starting at ``offset``. ``max_batches`` stops after that many new batches
-    (a planned stop). Returns None if nothing is committed yet.
+    ``stack_batch(lines, offset)`` turns the lines of consecutive files into
+    numbered rows starting at ``offset``. ``max_files`` stops after that many files
+    (a planned stop). Returns None if nothing is recorded yet. Fails if a recorded
+    file is gone from ``raw``, as the lines after it would no longer fit.
     """
-    log = CommitLog(raw.sparkSession, root)
-    # Lines per file, one small aggregate: it orders the batches and gives
-    # each batch its first row_ord.
-    per_file = bounded_values(
-        raw.groupBy(P.SOURCE_FILE).agg(F.count(F.lit(1)).alias("n")).select(F.struct(P.SOURCE_FILE, "n").alias("p")),
-        "p",
-        100_000,
+    spark, root = raw.sparkSession, root.rstrip("/")
+    by_name = Window.orderBy(P.SOURCE_FILE)
+    before = by_name.rowsBetween(Window.unboundedPreceding, -1)
+    sizes = raw.where(F.col(P.SOURCE_FILE).isNotNull()).groupBy(P.SOURCE_FILE).agg(F.count(F.lit(1)).alias("n_lines"))
+    # Windows over all rows are for this table only, which has one short row per file.
+    files = stored_copy(sizes.withColumn("first_row", F.coalesce(F.sum("n_lines").over(before), F.lit(0)).cast("long")))
+
+    known = recorded_files(spark, root).groupBy(P.SOURCE_FILE).agg(F.max_by(F.struct("n_lines", "first_row"), "seq").alias("known"), F.max("seq").alias("seq"))
+    now = files.select(P.SOURCE_FILE, F.struct("n_lines", "first_row").alias("now"))
+    gone, start, last_seq = (
+        now.join(known, P.SOURCE_FILE, "full")
+        .agg(F.min(F.when(F.col("now").isNull(), F.col(P.SOURCE_FILE))), F.min(F.when(~F.col("now").eqNullSafe(F.col("known")), F.col(P.SOURCE_FILE))), F.max("seq"))
+        .first()
     )
-    if per_file is None:
-        raise ValueError("too many source files for one collection")
-    sizes = {p[0]: int(p[1]) for p in per_file}
-    done = log.committed()
-    offset = 0
-    processed = 0
-    for seq, name in enumerate(sorted(f for f in sizes if f is not None)):
-        if name in done and (done[name]["n_lines"], done[name]["first_row"]) == (sizes[name], offset):
-            offset += sizes[name]
-            continue
-        if max_batches is not None and processed >= max_batches:
-            break
-        lines = raw.where(F.col(P.SOURCE_FILE) == name)
-        attempt = log.new_attempt()
-        path = log.attempt_path(name, attempt)
-        stack_batch(lines, offset).write.parquet(path)
-        n = sizes[name]
-        log.commit(name, seq, n, attempt, offset)
-        offset += n
-        processed += 1
-    return log.read_committed()
+    if gone is not None:
+        raise ValueError(f"{gone} was collected before but is gone; collect into a new folder")
+    if start is not None:
+        left = files.where(F.col(P.SOURCE_FILE) >= start).withColumn("place", F.row_number().over(by_name))
+        left = left if max_files is None else left.where(F.col("place") <= max_files)
+        passes = left.withColumn("pass", F.floor((F.col("first_row") - F.min("first_row").over(Window.partitionBy())) / lines_per_commit))
+        bounds = passes.groupBy("pass").agg(F.min(P.SOURCE_FILE), F.max(P.SOURCE_FILE), F.min("first_row")).orderBy("pass").collect()
+        for seq, (_, first, last, offset) in enumerate(bounds, (last_seq or 0) + 1):
+            attempt, own = uuid.uuid4().hex, F.col(P.SOURCE_FILE).between(first, last)
+            stack_batch(raw.where(own), offset).write.parquet(f"{root}/data/{attempt}")
+            # One file, which appears at once or not at all.
+            record = files.where(own).select(P.SOURCE_FILE, "n_lines", "first_row", F.lit(attempt).alias("attempt"), F.lit(seq).cast("long").alias("seq"))
+            record.coalesce(1).write.parquet(f"{root}/_files/{attempt}")
+    return collected_lines(spark, root)

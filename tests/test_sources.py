@@ -11,6 +11,7 @@ import pytest
 from faultline.plans import records as R
 from faultline.plans import records_sql as RS
 from faultline.sources import split_folders as SF
+from faultline.sources.batch_ingest import collect_in_batches
 from faultline.sources.csv_files import read_csv, write_csv
 from tests.oracle import assert_same
 
@@ -59,10 +60,10 @@ def test_split_folders_empty_set_and_unknown_name(spark, scratch_dir):
 
 def test_restartable_collect_resumes_without_repeats(spark, sf0001, scratch_dir):
     root = f"{scratch_dir}/collect"
-    partial = R.restartable_collect(spark, sf0001, root, max_batches=3)
+    partial = R.restartable_collect(spark, sf0001, root, max_files=3)
     assert partial.select("src_file").distinct().count() == 3
-    # A batch cut off mid-write leaves an attempt folder with no commit: it must be ignored.
-    R.raw_records(spark, sf0001).limit(5).write.parquet(f"{root}/data/records_2020_2024.csv/cut-off")
+    # A pass cut off mid-write leaves a folder that no record names: it must be ignored.
+    R.raw_records(spark, sf0001).limit(5).write.parquet(f"{root}/data/cut-off")
     full = R.restartable_collect(spark, sf0001, root)
     assert_same(full, sf0001, RS.STACKED_RECORDS_SQL)
     again = R.restartable_collect(spark, sf0001, root)
@@ -77,18 +78,47 @@ def test_shuffle_partitions_grow_with_input(spark, sf001):
     assert input_bytes(spark, f"{sf001}/incident_reports.parquet") > 0
 
 
+def file_lines(spark, *names):
+    return spark.createDataFrame([(n, i) for i, n in enumerate(names)], "src_file string, at long")
+
+
+def numbered(batch, offset):
+    return batch.selectExpr(f"{offset} + row_number() OVER (ORDER BY src_file, at) - 1 AS row_ord", "src_file")
+
+
 def test_restart_redoes_files_that_grew(spark, scratch_dir):
-    from faultline.sources.batch_ingest import collect_in_batches
+    collect_in_batches(file_lines(spark, "a", "b"), scratch_dir, numbered)
+    found = collect_in_batches(file_lines(spark, "a", "a", "b"), scratch_dir, numbered)
+    assert sorted(map(tuple, found.collect())) == [(0, "a"), (1, "a"), (2, "b")]
 
-    def lines(*names):
-        return spark.createDataFrame([(n, i) for i, n in enumerate(names)], "src_file string, at long")
+
+def test_collection_in_several_passes_with_stops_and_growth(spark, scratch_dir):
+    """Each pass takes whole files of about two lines; results equal a stack of all files in name order."""
+    passes = []
 
     def stack(batch, offset):
-        return batch.selectExpr(f"{offset} + row_number() OVER (ORDER BY at) - 1 AS row_ord", "src_file")
+        passes.append(sorted({r.src_file for r in batch.collect()}))
+        return numbered(batch, offset)
+
+    def collect(names, **options):
+        passes.clear()
+        found = collect_in_batches(file_lines(spark, *names), scratch_dir, stack, lines_per_commit=2, **options)
+        return sorted(map(tuple, found.collect()))
+
+    names = ["a", "b", "b", "c", "d", "e", "e", "e"]
+    assert collect(names, max_files=3) == list(enumerate(names[:4])) and passes == [["a", "b"], ["c"]]
+    assert collect(names) == list(enumerate(names)) and passes == [["d", "e"]]
+    assert collect(names) == list(enumerate(names)) and passes == []
+    names = sorted([*names, "b", "f"])
+    # A planned stop after a file grew leaves out the files whose lines have other numbers now.
+    assert collect(names, max_files=1) == list(enumerate(names[:4])) and passes == [["b"]]
+    assert collect(names) == list(enumerate(names)) and [n for p in passes for n in p] == ["c", "d", "e", "f"]
+    with pytest.raises(ValueError):
+        collect(names[1:])
 
-    collect_in_batches(lines("a", "b"), scratch_dir, stack)
-    found = collect_in_batches(lines("a", "a", "b"), scratch_dir, stack)
-    assert sorted(map(tuple, found.collect())) == [(0, "a"), (1, "a"), (2, "b")]
+
+def test_collection_of_no_lines(spark, scratch_dir):
+    assert collect_in_batches(file_lines(spark, "a").limit(0), scratch_dir, numbered) is None
 
 
 def test_csv_files_with_different_headers_are_stacked_in_order_and_cleaned(spark, scratch_dir):
