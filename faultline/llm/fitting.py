@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,29 +16,45 @@ from faultline.llm.arrow_text import chunks
 SUMMING_TASKS = 16
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: int, id_col: str = "doc_id", text_col: str = "text") -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of at most ``most`` labelled rows, chosen by a hash of their id.
+@dataclass
+class Sample:
+    """Sparse features (row, column, value) of labelled texts, and the label of each row."""
 
-    Only the chosen ids meet the texts, so no text is shuffled. Rows without a label or text are skipped.
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    labels: np.ndarray
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label_col: str, most: int, features: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]],
+    id_col: str = "doc_id", text_col: str = "text",
+) -> Sample:
+    """``features`` of at most ``most`` labelled rows, chosen by a hash of their id.
+
+    Only the chosen ids meet the texts, so no text is shuffled, and only features reach
+    the driver. Rows without a label or text are skipped.
     """
     chosen = labels.select(id_col, F.col(label_col).cast("double").alias("label")).dropna()
     chosen = chosen.orderBy(F.xxhash64(F.col(id_col)), id_col, "label").limit(most)
     texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text")).dropna()
-    rows = texts.join(F.broadcast(chosen), id_col).select("text", "label").limit(most).toArrow()
-    order = np.lexsort((rows["text"].to_numpy(), rows["label"].to_numpy())) if rows.num_rows else np.zeros(0, int)
-    rows = rows.take(pa.array(order)).combine_chunks()  # the same order, and so the same model, on every run
-    text = rows["text"].chunk(0) if rows.num_rows else pa.array([], pa.string())
-    return text, rows["label"].to_numpy()
-
-
-def sparse_features(texts: pa.Array, features: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, column, value) of ``features`` over all ``texts``, worked out for a few MB of them at a time."""
-    parts, first = [], 0
-    for batch in chunks(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), 0):
-        row, column, value = features(batch.column(0))
-        parts.append((row + first, column, value))
-        first += batch.num_rows
-    return tuple(np.concatenate(x) for x in zip(*parts))
+    chosen_texts = texts.join(F.broadcast(chosen), id_col).select("text", "label", F.xxhash64("text").alias("place"))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, 0):
+            row, column, value = features(batch.column(0))
+            order = np.argsort(row, kind="stable")
+            ends = pa.array(np.searchsorted(row[order], np.arange(batch.num_rows + 1)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x[order], t)) for x, t in ((column, pa.int64()), (value.astype(float), pa.float64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), *lists], names=["label", "place", "columns", "values"])
+
+    found = chosen_texts.mapInArrow(describe, "label double, place long, columns array<long>, values array<double>").limit(most).toArrow()
+    found = found.sort_by([("label", "ascending"), ("place", "ascending")]).combine_chunks()  # the same order, and so the same model, on every run
+    if not found.num_rows:
+        return Sample(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
+    columns, values = (found[name].chunk(0) for name in ("columns", "values"))
+    rows = np.repeat(np.arange(found.num_rows), columns.value_lengths().to_numpy())
+    return Sample(rows, columns.flatten().to_numpy(), values.flatten().to_numpy(), found["label"].to_numpy())
 
 
 def summed(parts: DataFrame) -> dict[str, np.ndarray]:

@@ -2,9 +2,9 @@
 
 One set of word weights is shared by the thresholds between severity grades:
 P(grade > k) = sigmoid(score - threshold k). Features are hashed words with
-damped counts. Labels that only say toxic or not are first turned into grades
-by how many telling words a toxic text holds, words that occur mostly in toxic
-labelled texts.
+damped counts. Labels may be grades from 0 up. Those that only say toxic or not
+are first turned into grades by how many telling words a toxic text holds, words
+that occur mostly in toxic labelled texts.
 
 A null text has no words, like an empty one. Rows come back one for one.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from faultline.llm.arrow_text import chunks, id_and_text, utf8
-from faultline.llm.fitting import fit_ordinal, labelled_sample, sigmoid, sparse_features
+from faultline.llm.fitting import fit_ordinal, labelled_sample, sigmoid
 from faultline.llm.phrase_index import word_terms
 
 # Labelled rows that the regression is fitted on at most.
@@ -69,16 +69,16 @@ def grades_of(toxic: np.ndarray, text: np.ndarray, bucket: np.ndarray, count: np
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most: int = TRAINING_ROWS) -> SeverityModel:
-    """Fit on labels 1 (toxic) and 0. Without labelled rows no text counts as toxic."""
-    texts, toxic = labelled_sample(docs, labels, label_col, most)
+    """Fit on grades 0 (not toxic), 1, 2 and so on, or on labels 1 (toxic) and 0. Without labelled rows no text counts as toxic."""
+    sample = labelled_sample(docs, labels, label_col, most, word_counts)
+    text, bucket, count, toxic = sample.rows, sample.columns, sample.values, sample.labels
     width = 1 << BUCKET_BITS
     if not toxic.any():
         return SeverityModel(np.zeros(width), np.full(len(GRADE_FROM) + 1, 40.0))
-    text, bucket, count = sparse_features(texts, word_counts)
     known = np.flatnonzero(np.bincount(bucket, minlength=width) >= MIN_TEXTS)
     kept = np.isin(bucket, known)
     column = np.searchsorted(known, bucket[kept])
-    grades = grades_of(toxic, text, bucket, count)
+    grades = toxic.astype(int) if toxic.max() > 1 else grades_of(toxic, text, bucket, count)
     fitted, thresholds = fit_ordinal(text[kept], column, np.log1p(count[kept]), grades, len(known), PENALTY)
     weights = np.zeros(width)
     weights[known] = fitted

@@ -1,7 +1,7 @@
 """Quality rules: fixed limits on countable properties, and a learned probability of good text.
 
-The learned part is a logistic regression over hashed words and character
-n-grams as shares of a text, fitted on a bounded sample of labelled rows and
+The learned part is a logistic regression over hashed words, pairs of words
+and character n-grams as shares of a text, fitted on a bounded sample of labelled rows and
 calibrated on rows kept apart. Shares make it linear in the occurrences, so a
 text's score is a mean of weights, taken for whole Arrow batches.
 
@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from faultline.llm.arrow_text import chunks, id_and_text, utf8
-from faultline.llm.fitting import fit_ordinal, labelled_sample, sigmoid, sparse_features
+from faultline.llm.fitting import fit_ordinal, labelled_sample, sigmoid
+from faultline.llm.phrase_index import word_terms
 
 # Labelled rows that the regression is fitted on at most, a fifth of them for calibration.
 TRAINING_ROWS = 4000
-BUCKETS = 1 << 13
+KIND_BITS = 12
+BUCKETS = 3 << KIND_BITS  # for character n-grams, words and pairs of words
 NGRAM = 3
 
 # The least probability of good text that is kept.
@@ -35,7 +37,6 @@ MAX_REPEATED_PERCENT = 50
 
 _SYMBOLS = b"#*$%&|<>"
 _WHITE = b" \t\n\r\x0b\x0c"
-_IS_WHITE = np.isin(np.arange(256), list(_WHITE))
 
 
 def counts(text: bytes) -> tuple[int, int, int, int, int]:
@@ -55,7 +56,7 @@ def counts(text: bytes) -> tuple[int, int, int, int, int]:
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, bucket, value) of every character n-gram and word; each kind's values sum to one in a text."""
+    """(text, bucket, value) of every character n-gram, word and pair of words; each kind's values sum to one in a text."""
     codes = data.astype(np.uint64)
     wide = len(codes) - NGRAM + 1
     if wide <= 0:
@@ -63,14 +64,13 @@ def features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     grams = sum(codes[k : k + wide] << np.uint64(8 * k) for k in range(NGRAM))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     whole = text[:wide] == text[NGRAM - 1 :]
-    white = _IS_WHITE[data]
-    starts = np.flatnonzero(~white & np.concatenate([[True], white[:-1] | (text[1:] != text[:-1])]))
-    ends = np.flatnonzero(~white & np.concatenate([white[1:] | (text[1:] != text[:-1]), [True]]))
-    sums = np.concatenate([[0], np.cumsum((codes + np.uint64(7)) ** np.uint64(3) % np.uint64(65521))]).astype(np.uint64)
-    words = (sums[ends + 1] - sums[starts]) * np.uint64(31) + codes[starts] + (codes[ends] << np.uint64(8))  # letters as a bag, with first and last
+    words, before = word_terms(data, offsets)
+    of_word = np.repeat(np.arange(len(offsets) - 1), np.diff(before))
+    paired = of_word[:-1] == of_word[1:]
+    pairs = (words[:-1] * np.uint64(3) + words[1:])[paired]
     parts = []
-    for row, code, first in ((text[:wide][whole], grams[whole], 0), (text[starts], words, BUCKETS // 2)):
-        bucket = (code * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 12)).astype(np.int64) + first
+    for kind, (row, code) in enumerate(((text[:wide][whole], grams[whole]), (of_word, words), (of_word[:-1][paired], pairs))):
+        bucket = (code * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - KIND_BITS)).astype(np.int64) + (kind << KIND_BITS)
         parts.append((row, bucket, 1 / np.bincount(row, minlength=len(offsets) - 1)[row]))
     return tuple(np.concatenate(x) for x in zip(*parts))
 
@@ -98,10 +98,10 @@ class QualityModel:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", most: int = TRAINING_ROWS) -> QualityModel:
     """Fit on labels 1 (good) and 0; without labelled rows every text is as likely good as not."""
-    texts, good = labelled_sample(docs, labels, label_col, most)
+    sample = labelled_sample(docs, labels, label_col, most, shares)
+    row, bucket, value, good = sample.rows, sample.columns, sample.values, sample.labels
     if not len(good):
         return QualityModel(np.zeros(BUCKETS), 0.0, 0.0)
-    row, bucket, value = sparse_features(texts, shares)
     scale = 1 / np.sqrt(np.bincount(bucket, value**2, BUCKETS) / len(good) + 1e-6)  # frequent n-grams don't drown the rest
     apart = np.arange(len(good)) % 5 == 0
     fitted = ~apart[row]

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -18,6 +19,7 @@ from faultline.llm import (
     byte_bpe, kernel_quality, language_profiles, phrase_index, private_data, severity, simhash, text_quality, token_counts, url_reputation,
 )
 from faultline.llm.arrays import blocks, running
+from faultline.llm.arrow_text import utf8
 from faultline.llm.components import components
 from faultline.llm.queries import tokenizer_file
 
@@ -266,6 +268,29 @@ def test_trained_scores_on_held_out_texts(spark):
     assert not rules[180].kept and len(rules) == len(kernel) == len(grades) == len(good + junk + toxic + ODD) + 1
 
 
+def test_severity_learns_given_grades(spark):
+    """Grades that differ by which words a text holds, not by how many."""
+    # Made-up insults.
+    mean = ["", " dullname", " vilename", " worstname"]
+    texts = [t + mean[i % 4] for i, t in enumerate(sentences("en", 240))]
+    labels = spark.createDataFrame([(i, i % 4) for i in range(240) if i % 5], "doc_id long, harm int")
+    docs = frame(spark, texts)
+    found = by_id(severity.grade(docs, severity.fit_severity(docs, labels, "harm")))
+    held_out = range(0, 240, 5)
+    assert [found[i].grade for i in held_out] == [i % 4 for i in held_out]
+    assert all(abs(found[i].severity - i % 4) < 0.7 for i in held_out)
+
+
+def test_quality_features_keep_the_order_of_letters_and_words():
+    def cells(text):
+        row, bucket, _ = text_quality.features(*utf8(pa.array([text])))
+        return [set(bucket[bucket >> text_quality.KIND_BITS == kind].tolist()) for kind in (1, 2)]
+
+    assert cells("trial by fire")[0] != cells("trail by fire")[0]
+    (words, pairs), (same_words, other_pairs) = cells("one two three"), cells("three two one")
+    assert words == same_words and len(pairs) == 2 and pairs != other_pairs
+
+
 def test_countable_properties():
     assert text_quality.counts("a b\na b\n\n#é* a b a".encode()) == (8, 10, 2, 1, 6)
     assert text_quality.counts(b"") == (0, 0, 0, 0, 0)
