@@ -2,8 +2,10 @@
 
 Random Fourier features stand in for a Gaussian kernel over a dozen statistics
 of a text. Each task adds up its share of the normal equations, so all labelled
-rows are learned from while only one small matrix reaches the driver. The ridge
-scores are then mapped to probabilities by the closest non-decreasing function.
+rows are learned from while only small matrices reach the driver. The ridge
+scores are then mapped to probabilities by the closest non-decreasing function,
+found on scores that each labelled row has from a model fitted without its share
+of the rows.
 
 An empty or null text has all statistics zero and is scored like any other.
 Rows come back one for one.
@@ -28,6 +30,9 @@ FEATURES = 256
 PENALTY = 1e-3
 SEED = 7
 
+# Shares of the labelled rows that are left out in turn for calibration.
+SHARES = 4
+
 # Steps of the score within which rows are calibrated together.
 STEPS = 500
 
@@ -102,7 +107,8 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def fit_kernel(described: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id") -> KernelModel:
     """Fit on labels 1 and 0 of the rows of ``described``; without any, every score is one half."""
     label = labels.select(id_col, F.col(label_col).cast("double").alias("label")).dropna()
-    rows = described.join(label, id_col).select("statistics", "label")
+    share = F.pmod(F.xxhash64(F.col(id_col)), F.lit(SHARES)).cast("int").alias("share")
+    rows = described.join(label, id_col).select("statistics", "label", share)
     each = [F.col("statistics")[k] for k in range(len(STATISTICS))]
     moments = rows.agg(F.count("*"), *map(F.avg, each), *map(F.stddev_pop, each)).first()
     size = FEATURES + 1
@@ -112,24 +118,33 @@ def fit_kernel(described: DataFrame, labels: DataFrame, label_col: str = "qualit
     model = KernelModel(mean, 1 / np.maximum(spread, 1e-6), np.zeros(size))
 
     def equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size + 1))
+        total = np.zeros((SHARES, size, size + 1))
         for batch in batches:
-            z = model.features(_matrix(batch.column(0)))
-            total += z.T @ np.column_stack([z, batch.column(1).to_numpy()])
-        yield pa.RecordBatch.from_arrays([pa.array(["all"]), pa.array([total.tobytes()])], names=["key", "sums"])
+            z, (label, share) = model.features(_matrix(batch.column(0))), (c.to_numpy() for c in batch.columns[1:])
+            for k in range(SHARES):
+                own = z[share == k]
+                total[k] += own.T @ np.column_stack([own, label[share == k]])
+        yield pa.RecordBatch.from_arrays([pa.array(map(str, range(SHARES))), pa.array([x.tobytes() for x in total])], names=["key", "sums"])
+
+    def solved(total: np.ndarray) -> KernelModel:
+        ridge = PENALTY * total[-1, -2] * np.diag([*[1.0] * FEATURES, 0.0]) / FEATURES  # the constant's square adds up to the number of rows
+        return replace(model, weights=np.linalg.solve(total[:, :-1] + ridge + 1e-9 * np.eye(size), total[:, -1]))
 
-    total = summed(rows.mapInArrow(equations, "key string, sums binary"))["all"].reshape(size, size + 1)
-    ridge = PENALTY * moments[0] * np.diag([*[1.0] * FEATURES, 0.0]) / FEATURES
-    model = replace(model, weights=np.linalg.solve(total[:, :-1] + ridge + 1e-9 * np.eye(size), total[:, -1]))
+    sums = summed(rows.mapInArrow(equations, "key string, sums binary"))
+    each_share = [sums[str(k)].reshape(size, size + 1) for k in range(SHARES)]
+    total = sum(each_share)
+    without = [solved(total - own) for own in each_share]
 
     def raw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = np.round(model.raw(_matrix(batch.column(0))) * STEPS).astype(np.int32)
+            share = batch.column(2).to_numpy()
+            scores = np.column_stack([m.raw(_matrix(batch.column(0))) for m in without])[np.arange(len(share)), share]
+            step = np.round(scores * STEPS).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(step), batch.column(1)], names=["step", "label"])
 
     steps = rows.mapInArrow(raw, "step int, label double").groupBy("step").agg(F.sum("label"), F.count("*")).orderBy("step").collect()
-    step, sums, weights = np.array(steps, float).T
-    return replace(model, curve=(step / STEPS, isotonic(step, sums, weights)))
+    step, good, weights = np.array(steps, float).T
+    return replace(solved(total), curve=(step / STEPS, isotonic(step, good, weights)))
 
 
 def score(described: DataFrame, model: KernelModel) -> DataFrame:

@@ -41,8 +41,11 @@ _IN_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 
 
-def word_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The term of every word, and the number of words before each offset (texts' ends separate words)."""
+def word_terms(data: np.ndarray, offsets: np.ndarray, first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The term of every word, and the number of words before each offset (texts' ends separate words).
+
+    With ``first_bytes``, a longer word has the term of its beginning.
+    """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     data = _LOWER[data]
@@ -53,6 +56,8 @@ def word_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     after = np.concatenate([inside[1:], [False]])
     after[offsets[1:][offsets[1:] > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
+    if first_bytes:
+        ends = np.minimum(ends, starts + first_bytes)
     # A polynomial of the word's bytes, the same wherever it stands: (sum of b * B^i) * B^-start.
     powers = np.cumprod(np.full(len(data), _BASE, np.uint64))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers)])

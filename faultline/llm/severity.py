@@ -1,8 +1,9 @@
 """Toxicity as an expected severity, by cumulative-link ordinal regression.
 
 One set of word weights is shared by the thresholds between severity grades:
-P(grade > k) = sigmoid(score - threshold k). Features are hashed words with
-damped counts. Labels may be grades from 0 up. Those that only say toxic or not
+P(grade > k) = sigmoid(score - threshold k). Features are hashed words and
+beginnings of long words, which inflected and compounded forms share, with damped
+counts. Labels may be grades from 0 up. Those that only say toxic or not
 are first turned into grades by how many telling words a toxic text holds, words
 that occur mostly in toxic labelled texts.
 
@@ -27,6 +28,9 @@ from faultline.llm.phrase_index import word_terms
 TRAINING_ROWS = 10_000
 BUCKET_BITS = 18
 
+# Bytes of a word's beginning.
+BEGINNING = 6
+
 # A word is learned from if that many labelled texts have it.
 MIN_TEXTS = 5
 
@@ -38,9 +42,12 @@ GRADE_FROM = (2, 4)
 
 
 def word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, bucket, count) of the words in each text."""
+    """(text, bucket, count) of the words in each text; a word longer than ``BEGINNING`` counts as its beginning too."""
     terms, before = word_terms(*utf8(texts))
     text = np.repeat(np.arange(len(texts)), np.diff(before))
+    beginnings, _ = word_terms(*utf8(texts), BEGINNING)
+    longer = beginnings != terms
+    terms, text = np.concatenate([terms, beginnings[longer]]), np.concatenate([text, text[longer]])
     cells, count = np.unique((text << BUCKET_BITS) | (terms >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), return_counts=True)
     return cells >> BUCKET_BITS, cells & ((1 << BUCKET_BITS) - 1), count
 

@@ -4,9 +4,11 @@ Fingerprints: the XXH64 hashes of a text's word shingles vote on each bit.
 Equal fingerprints are one class from the start, so copies never multiply.
 
 Links: two fingerprints within ``max_bits`` differing bits agree in at least
-one of ``max_bits + 1`` blocks of bits. For each block, a trie is built over
-the fingerprints with that block first, and Spark deals out its subtrees by the
-block's value, in which no bit may differ. Below, a task walks pairs of nodes
+one of ``max_bits + 1`` blocks of bits, in two of ``max_bits + 2`` and so on. For
+each choice of blocks, a trie is built over the fingerprints with those blocks
+first, and Spark deals out its subtrees by the blocks' value, in which no bit may
+differ. The more fingerprints there are, the more blocks are chosen, so subtrees
+stay small. Below, a task walks pairs of nodes
 together, adds up the bits in which their paths differ, and drops a pair as
 soon as the budget is exceeded, or when both nodes already hang together.
 A subtree with very many fingerprints is cut into parts, and every two parts
@@ -16,11 +18,13 @@ meet in some task. Tasks return a spanning forest, never all pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -145,47 +149,75 @@ def _leaf_pairs(nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield a0[which] + at // width, b0[which] + at % width
 
 
-def _blocks(max_bits: int) -> list[tuple[int, int]]:
-    """First bit and width of ``max_bits + 1`` blocks that cover 64 bits."""
-    bounds = [64 * k // (max_bits + 1) for k in range(max_bits + 2)]
-    return [(a, b - a) for a, b in zip(bounds, bounds[1:])]
+# Order of the bits in a trie: the first bit and width of each block, those without differing bits first.
+Layout = list[tuple[int, int]]
 
 
-def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, subtree_rows: int = SUBTREE_ROWS) -> DataFrame:
-    """Edges (u, v) that join the distinct fingerprints ``bits`` within ``max_bits`` of each other."""
-    blocks = _blocks(max_bits)
-    first = F.array(*[F.lit(a) for a, _ in blocks])
-    width = F.array(*[F.lit(w) for _, w in blocks])
-    turned = distinct.select("bits", F.posexplode(first).alias("block", "first")).select(
-        "block",
-        F.expr("shiftleft(bits, first) | if(first = 0, 0L, shiftrightunsigned(bits, 64 - first))").alias("turned"),
-        F.element_at(width, F.col("block") + 1).alias("width"),
-    )
-    turned = turned.select("block", "turned", F.expr("shiftrightunsigned(turned, 64 - width)").alias("subtree"))
+def layouts(max_bits: int, exact_blocks: int) -> list[Layout]:
+    """An order of the bits for every choice of ``exact_blocks`` out of ``max_bits + exact_blocks`` blocks."""
+    n = max_bits + exact_blocks
+    bounds = [64 * k // n for k in range(n + 1)]
+    blocks = [(a, b - a) for a, b in zip(bounds, bounds[1:])]
+    return [[*chosen, *(b for b in blocks if b not in chosen)] for chosen in combinations(blocks, exact_blocks)]
+
+
+def fewest_copies(rows: int, max_bits: int, subtree_rows: int) -> int:
+    """The number of exact blocks for which ``rows`` evenly spread fingerprints are sent to the fewest places."""
+    copies = {n: comb(max_bits + n, n) * max(1.0, rows / subtree_rows / 2 ** (64 * n // (max_bits + n))) for n in (1, 2, 3)}
+    return min(copies, key=copies.get)
+
+
+def _arranged(layout: Layout) -> Column:
+    """``bits`` in the order of ``layout``."""
+    moved, at = F.lit(0).cast("long"), 0
+    for first, width in layout:
+        moved = moved.bitwiseOR(F.shiftleft(F.shiftrightunsigned(F.shiftleft("bits", first), 64 - width), 64 - width - at))
+        at += width
+    return moved
+
+
+def _restored(values: np.ndarray, layout: Layout) -> np.ndarray:
+    """The fingerprints whose bits ``_arranged`` put in the order of ``layout``, as signed numbers."""
+    found, at = np.zeros_like(values), 0
+    for first, width in layout:
+        found |= values << np.uint64(at) >> np.uint64(64 - width) << np.uint64(64 - width - first)
+        at += width
+    return found.view(np.int64)
+
+
+def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, subtree_rows: int = SUBTREE_ROWS, exact_blocks: int | None = None) -> DataFrame:
+    """Edges (u, v) that join the distinct fingerprints ``bits`` within ``max_bits`` of each other.
+
+    ``exact_blocks`` follows from the number of fingerprints unless given; the components are the same for any.
+    """
+    exact_blocks = exact_blocks or fewest_copies(distinct.count(), max_bits, subtree_rows)
+    orders = layouts(max_bits, exact_blocks)
+    exact_bits = [sum(width for _, width in order[:exact_blocks]) for order in orders]
+    turned = distinct.select(F.posexplode(F.array(*map(_arranged, orders))).alias("layout", "turned"))
+    below = F.element_at(F.array(*[F.lit(64 - n) for n in exact_bits]), F.col("layout") + 1)
+    turned = turned.withColumn("below", below).select("layout", "turned", F.expr("shiftrightunsigned(turned, below)").alias("subtree"))
     crowded = stored_copy(
-        turned.groupBy("block", "subtree").count().filter(F.col("count") > subtree_rows)
-        .select("block", "subtree", F.ceil(F.col("count") / subtree_rows).cast("int").alias("parts"))
+        turned.groupBy("layout", "subtree").count().filter(F.col("count") > subtree_rows)
+        .select("layout", "subtree", F.ceil(F.col("count") / subtree_rows).cast("int").alias("parts"))
     )
     if crowded.isEmpty():
         placed = turned.withColumn("part", F.lit(0))
     else:  # a fingerprint of part p goes to every pair of parts with p
         own = F.expr("int(pmod(xxhash64(turned), parts))")
         pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.least(k, own) * F.col("parts") + F.greatest(k, own))
-        placed = turned.join(crowded, ["block", "subtree"], "left").withColumn("part", F.explode(F.when(F.col("parts") > 1, pairs).otherwise(F.array(F.lit(0)))))
-    dealt = placed.repartition("block", "subtree", "part").select("block", "part", "turned")
+        placed = turned.join(crowded, ["layout", "subtree"], "left").withColumn("part", F.explode(F.when(F.col("parts") > 1, pairs).otherwise(F.array(F.lit(0)))))
+    dealt = placed.repartition("layout", "subtree", "part").select("layout", "part", "turned")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [[c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches]
         if not columns:
             return
-        block, part, values = (np.concatenate(c) for c in zip(*columns))
-        for which in {*zip(block.tolist(), part.tolist())}:
-            own = np.unique(values[(block == which[0]) & (part == which[1])].view(np.uint64))
-            start, bits = blocks[which[0]]
-            root = link_within(own, bits, max_bits)
+        layout, part, values = (np.concatenate(c) for c in zip(*columns))
+        for k, p in {*zip(layout.tolist(), part.tolist())}:
+            own = np.unique(values[(layout == k) & (part == p)].view(np.uint64))
+            root = link_within(own, exact_bits[k], max_bits)
             linked = np.flatnonzero(root != np.arange(len(own)))
-            back = (own >> np.uint64(start)) | (own << np.uint64(64 - start)) if start else own
-            ends = [back[linked].view(np.int64), back[root[linked]].view(np.int64)]
+            ends = [_restored(own[x], orders[k]) for x in (linked, root[linked])]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in ends], names=["u", "v"])
 
     return dealt.mapInArrow(link, "u long, v long")

@@ -101,15 +101,15 @@ def test_simhash_groups_equal_brute_force(spark):
     assert left == sorted(set(group))
 
 
-@pytest.mark.parametrize("subtree_rows", [50_000, 20])
-def test_trie_join_equals_all_pairs(spark, subtree_rows):
-    """Also with crowded subtrees cut into parts."""
+@pytest.mark.parametrize("subtree_rows, exact_blocks", [(50_000, None), (20, 1), (50_000, 2), (10, 3)])
+def test_trie_join_equals_all_pairs(spark, subtree_rows, exact_blocks):
+    """Also with crowded subtrees cut into parts, and with several blocks that agree."""
     rng = np.random.default_rng(1)
     values = np.repeat(rng.integers(0, 2**64, 12, dtype=np.uint64), 15)
     for _ in range(3):
         values = values ^ (np.uint64(1) << rng.integers(0, 64, len(values), dtype=np.uint64))
     values = np.unique(values)
-    edges = simhash.near_fingerprints(spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "bits long"), 4, subtree_rows)
+    edges = simhash.near_fingerprints(spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "bits long"), 4, subtree_rows, exact_blocks)
     found = {r.node: r.component for r in components(edges).collect()}
     group = np.arange(len(values))
     near = np.bitwise_count(values[:, None] ^ values) <= 4
@@ -119,6 +119,11 @@ def test_trie_join_equals_all_pairs(spark, subtree_rows):
     assert len({*zip(own, group)}) == len(set(own)) == len(set(group.tolist()))
 
 
+def test_more_blocks_agree_among_more_fingerprints():
+    assert [simhash.fewest_copies(n, 4, 50_000) for n in (0, 10**8, 10**10, 10**13)] == [1, 1, 2, 3]
+    assert all(sorted(b for first, width in order for b in range(first, first + width)) == [*range(64)] for order in simhash.layouts(4, 2))
+
+
 def test_phrase_matches(spark):
     item = " ".join(f"Q{i}" for i in range(20))
     texts = ODD + ["x " * 5 + item.lower() + " y" * 5, item.replace(" ", ", "), " ".join(item.split()[3:16]), item.replace("Q9", "gap Q9"), "short item", "short", item + " " + item]
@@ -281,6 +286,17 @@ def test_severity_learns_given_grades(spark):
     assert all(abs(found[i].severity - i % 4) < 0.7 for i in held_out)
 
 
+def test_severity_knows_inflected_words(spark):
+    """Forms that no labelled text holds, by the beginning that they share with others."""
+    # Made-up insults.
+    endings = [a + b for a in "aeiou" for b in "bdfgklmnprst"]
+    texts = [t + f" vilename{endings[i // 2]}" * (i % 2) for i, t in enumerate(sentences("en", 120))]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, toxic int")
+    docs = frame(spark, texts)
+    found = by_id(severity.grade(docs, severity.fit_severity(docs, labels)))
+    assert [found[i].toxic for i in range(100, 120)] == [i % 2 == 1 for i in range(100, 120)]
+
+
 def test_quality_features_keep_the_order_of_letters_and_words():
     def cells(text):
         row, bucket, _ = text_quality.features(*utf8(pa.array([text])))
