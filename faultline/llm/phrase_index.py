@@ -95,7 +95,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     segments = source.mapInArrow(index, schema).withColumn("segment", F.monotonically_increasing_id())
     path = f"{run_dir(docs.sparkSession, 'phrase_index')}/index"
-    segments.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    # The writer first looks at a row group's size after 100 rows unless told otherwise, which is hundreds of MB here.
+    segments.write.options(**{"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 

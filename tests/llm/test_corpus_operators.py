@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 import xxhash
@@ -137,6 +139,16 @@ def test_phrase_matches(spark):
     assert all(found[i].n_hit == 0 for i in range(first))
 
 
+def test_few_segments_of_the_phrase_index_are_stored_together(spark, monkeypatch):
+    """A reader holds a row group in memory, so its size must not follow the length of a task's input."""
+    monkeypatch.setattr(phrase_index, "ROW_GROUP_BYTES", 4 << 20)
+    docs = spark.range(24).coalesce(1).select(F.col("id").alias("doc_id"), F.expr("repeat('made up ', 1 << 17)").alias("text"))
+    index = phrase_index.build_index(docs)
+    stored = [pq.ParquetFile(urlparse(path).path).metadata for path in index.inputFiles()]
+    sizes = [m.row_group(i).total_byte_size for m in stored for i in range(m.num_row_groups)]
+    assert sum(m.num_rows for m in stored) == 12 and sum(sizes) > 8 << 20 and max(sizes) <= 4 << 20
+
+
 def test_private_data_spans_and_discovery(spark):
     # Made-up addresses and numbers. The last two are found only through the word before them.
     texts = ODD + ["é a@b.c_d@e.f 1.2.3.4.5 999.1.1.1", "4111 1111-1111 1111 and +1 (988) 555-2485"]
