@@ -44,6 +44,9 @@ MAX_PARAMETERS = 50_000_000
 # Feature sums are counted in these fractions.
 SUM_UNITS = 2.0**32
 
+# Token ids worked on at once, which takes about a hundred bytes for each.
+IDS_AT_ONCE = 1 << 18
+
 # Arrays of vocabulary size that one task adds up.
 ADDED_AT_ONCE = 32
 
@@ -83,6 +86,19 @@ class Bags:
         self.ends = np.searchsorted(self.row, np.arange(len(ids) + 1))
 
 
+def pieces(batches: Iterator[pa.RecordBatch], ids_index: int, max_ids: int | None = None) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut into runs of rows with at most ``max_ids`` token ids, a longer row alone."""
+    max_ids = max_ids or IDS_AT_ONCE
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(ids_index)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + max_ids, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def softmax_rows(z: np.ndarray) -> np.ndarray:
     z = z - z.max(axis=1, keepdims=True)
     e = np.exp(z)
@@ -254,9 +270,8 @@ def train_epoch(
                         trainer.step(bags, labels, at, min(at + size, stop))
             held = rows.slice(stop) if stop < len(rows) else None
 
-        for batch in batches:
-            if batch.num_rows:
-                yield from learn(pa.concat_batches([held, batch]) if held else batch, False)
+        for batch in pieces(batches, 2):
+            yield from learn(pa.concat_batches([held, batch]) if held else batch, False)
         if held:
             yield from learn(held, True)
         yield from (state(key, s, trainer) for s, trainer in trainers.items())
@@ -323,7 +338,7 @@ def score_rows(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w, b = shared.value
-        for batch in batches:
+        for batch in pieces(batches, len(keep)):
             groups = batch.column(len(keep) + 1).to_numpy()
             which = np.minimum(np.searchsorted(known, groups), len(known) - 1)
             if (known[which] != groups).any():
@@ -397,7 +412,7 @@ def naive_bayes_start(
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[int, int], np.ndarray] = {}
         counts: dict[tuple[int, int], int] = {}
-        for batch in batches:
+        for batch in pieces(batches, 1):
             bags = Bags(batch.column(1), v, skip)
             units = np.rint(bags.value * SUM_UNITS)
             keys, which = np.unique(np.column_stack([batch.column(i).to_numpy() for i in (0, 2)]), axis=0, return_inverse=True)

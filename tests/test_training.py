@@ -95,6 +95,29 @@ def test_scores_equal_row_by_row_ones(spark):
     assert len(found) == len(rows)
 
 
+def test_memory_is_bounded_by_token_ids(spark, monkeypatch):
+    """Training, its start and scoring take few token ids at a time, with the same results."""
+    bags = LM.Bags
+
+    def small(ids, *args):
+        assert len(ids.flatten()) <= 80 or len(ids) == 1
+        return bags(ids, *args)
+
+    rows = spark.range(300).selectExpr("id", "0 AS grp", "transform(sequence(0, id % 9), x -> int((x * 7 + id) % 30)) AS ids", "int(id % 2) AS label")
+    cfg = LM.TrainConfig(n_classes=2, vocab_size=30, settings=(LM.Setting(0.01, 4, 1),), n_shards=2)
+
+    def results():
+        start = LM.naive_bayes_start(rows, cfg)
+        model = LM.train_epoch(rows, start, cfg, 1, [40])[0]
+        return start[0].w, model.w, [r.scores for r in LM.score_rows(rows, {0: (model.w, model.b)}).orderBy("id").collect()]
+
+    whole = results()
+    monkeypatch.setattr(LM, "IDS_AT_ONCE", 40)
+    monkeypatch.setattr(LM, "Bags", small)
+    for a, b in zip(whole, results()):
+        np.testing.assert_array_equal(a, b)
+
+
 def test_arrays_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(LM, "ADDED_AT_ONCE", 3)
     rows = [(0, c, part, part + 1, [part, c, 1]) for part in range(20) for c in range(2)]
