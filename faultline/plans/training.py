@@ -23,9 +23,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,9 @@ from faultline.sources.workspace import run_dir
 # cluster or the data.
 SHARDS = 8
 
+# Gradients are added up in this many levels, so that few reach the driver however many tasks work them out.
+AGGREGATION_DEPTH = 4
+
 # Documents are learned at a rate at which two epochs move the weights.
 DOCUMENTS_LEARNING_RATE = 0.01
 
@@ -232,6 +235,28 @@ def narrative_corpus_frame(narratives: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def fit_classifier(train: DataFrame, max_iterations: int = 100, tolerance: float = 1e-6, n_features: int = 1 << 18) -> PipelineModel:
+    """Words, hashed term frequencies, IDF and multinomial logistic regression, fitted on ``text`` and ``label``.
+
+    A word that no text has, or every text equally often, has variance 0 and tells nothing. It is left
+    out, as each iteration sends a gradient over all features to the driver.
+    """
+    weights = Pipeline(
+        stages=[
+            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\w+", gaps=False, toLowercase=False),
+            HashingTF(inputCol="words", outputCol="tf", numFeatures=n_features),
+            IDF(inputCol="tf", outputCol="weighted"),
+        ]
+    ).fit(train)
+    varying = VarianceThresholdSelector(featuresCol="weighted", outputCol="features").fit(weights.transform(train))
+    stages = [weights, varying] if varying.selectedFeatures else [weights]
+    regression = LogisticRegression(
+        featuresCol="features" if varying.selectedFeatures else "weighted", family="multinomial", regParam=0.01, maxIter=max_iterations,
+        tol=tolerance, standardization=True, aggregationDepth=AGGREGATION_DEPTH,
+    )
+    return PipelineModel([*stages, regression.fit(PipelineModel(stages).transform(train))])
+
+
 def train_classifier(
     spark: SparkSession, tables_dir: str, fold: int = P.TRAIN_FOLD, reports: str = R.CODED_TABLE, max_iterations: int = 100,
     tolerance: float = 1e-6, n_features: int = 1 << 18,
@@ -243,15 +268,7 @@ def train_classifier(
     label = F.col("label_id").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": k}})
     train = prepared.where(F.col("split") == "train").select("id", "text", label)
     test = prepared.where(F.col("split") == "test").select("id", "text", F.col("label_id").alias("actual"))
-    pipeline = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\w+", gaps=False, toLowercase=False),
-            HashingTF(inputCol="words", outputCol="tf", numFeatures=n_features),
-            IDF(inputCol="tf", outputCol="features"),
-            LogisticRegression(family="multinomial", regParam=0.01, maxIter=max_iterations, tol=tolerance, standardization=True),
-        ]
-    )
-    model = pipeline.fit(train)
+    model = fit_classifier(train, max_iterations, tolerance, n_features)
     model.write().save(f"{out}/pipeline")
     scored = model.transform(test).select("id", F.col("actual").cast("int"), vector_to_array("rawPrediction").alias("scores"))
     return scored.select("id", "actual", argmax(F.col("scores")).alias("predicted"), "scores")

@@ -150,6 +150,16 @@ def test_train_classifier_scores_test_rows(spark, sf0001):
         assert r.predicted == int(np.argmax(r.scores))
 
 
+def test_classifier_learns_from_words_that_vary_only(spark):
+    texts = ["oil leak found", "oil tyre found", "oil leak leak found", "oil tyre worn found"]
+    model = TR.fit_classifier(spark.createDataFrame([(t, float("tyre" in t)) for t in texts], "text string, label double"))
+    assert model.stages[-1].numFeatures == 3
+    rows = model.transform(spark.createDataFrame([("a tyre",), ("a leak",)], "text string")).collect()
+    assert [r.prediction for r in rows] == [1.0, 0.0]
+    alike = spark.createDataFrame([("oil", float(i % 3 == 0)) for i in range(9)], "text string, label double")
+    assert TR.fit_classifier(alike).transform(alike).first().prediction == 0.0
+
+
 def test_documents_language_classifier_job(spark, data_root):
     for tables in ("sf0.01", "odd"):
         rows = TR.documents_language_classifier(spark, f"{data_root}/{tables}").collect()
