@@ -1,9 +1,10 @@
 """Subword encoding of text columns: WordPiece ids, truncation, padding, masks.
 
-Tokenizing is per-row string work with no Spark built-in, so it runs in
-``mapInPandas``: each task builds the tokenizer once from a broadcast
-vocabulary and encodes Arrow batches of texts. Truncation and padding are
-native array expressions.
+Tokenizing is string work with no Spark built-in, so it runs in
+``mapInArrow``: each task builds the tokenizer once from a broadcast
+vocabulary and encodes Arrow batches of texts. A space always ends a word, so
+what stands between spaces is encoded once for many texts, however often it
+occurs in them. Truncation and padding are native array expressions.
 
 The tokenizer is cased BERT-style WordPiece: NUL, U+FFFD and control
 characters are dropped, text splits on white space, every punctuation
@@ -17,11 +18,15 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faultline.operators.sizing import bounded_values
 
@@ -33,8 +38,11 @@ PAD, UNK, CLS, SEP = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 MAX_WORD_CHARS = 100
 MAX_VOCAB = 2_000_000
 
-# Texts encoded at a time: an encoding takes many times the memory of its ids.
-TEXTS_AT_ONCE = 256
+# Bytes of texts encoded at a time, a longer text alone.
+BYTES_AT_ONCE = 1 << 21
+
+# Words encoded at a time: an encoding takes many times the memory of its ids.
+WORDS_AT_ONCE = 1 << 12
 
 
 def load_vocabulary(vocab: DataFrame, token_col: str = "token", id_col: str = "token_id") -> dict[str, int]:
@@ -66,6 +74,36 @@ def build_tokenizer(vocab: dict[str, int]):
     return tok
 
 
+def encode_words(tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``words`` one after the other, and how many each word has."""
+    ids, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        texts = [w.translate(WHITE_CONTROLS) for w in words.slice(start, WORDS_AT_ONCE).to_pylist()]
+        own = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        counts.append(np.fromiter(map(len, own), np.int64, len(own)))
+        ids.append(np.fromiter(chain.from_iterable(own), np.int32, counts[-1].sum()))
+    return np.concatenate(ids), np.concatenate(counts)
+
+
+def encode_texts(tokenizer, texts: pa.Array, cls_id: int, sep_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``texts`` one after the other, each text's between ``cls_id`` and ``sep_id``, and where each text ends."""
+    split = pc.split_pattern(texts, " ")
+    words = pc.list_flatten(split).dictionary_encode()
+    ids, counts = encode_words(tokenizer, words.dictionary)
+    word = words.indices.to_numpy()
+    ends = np.cumsum(counts[word])
+    # An occurrence's ids are those of its word, moved to where the occurrence stands.
+    inner = ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(counts) - counts)[word] - (ends - counts[word]), counts[word])]
+    last_word = np.cumsum(pc.list_value_length(split).to_numpy())
+    text_ends = np.concatenate([[0], ends])[last_word] + 2 * np.arange(1, len(texts) + 1)
+    text_starts = np.concatenate([[0], text_ends[:-1]])
+    out, between = np.empty(len(inner) + 2 * len(texts), np.int32), np.ones(len(inner) + 2 * len(texts), bool)
+    out[text_starts], out[text_ends - 1] = cls_id, sep_id
+    between[text_starts] = between[text_ends - 1] = False
+    out[between] = inner
+    return out, text_ends
+
+
 def tokenize(
     df: DataFrame,
     vocab: dict[str, int],
@@ -77,24 +115,27 @@ def tokenize(
 
     A NULL text encodes as the empty text: ``[CLS] [SEP]``.
     """
-    spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(vocab)
-    keep = list(keep)
-    schema_fields = [f for f in df.select(*keep).schema.fields]
-    out_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_fields)
-    out_schema += f", `{ids_col}` array<int>, n_tokens int"
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = build_tokenizer(shared.value)
-        for pdf in (batch.iloc[i : i + TEXTS_AT_ONCE] for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE)):
-            texts = [t.translate(WHITE_CONTROLS) for t in pdf[text_col].fillna("").astype(str)]
-            ids = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=True)]
-            out = pdf[keep].copy()
-            out[ids_col] = ids
-            out["n_tokens"] = [len(i) for i in ids]
-            yield out
-
-    return df.select(*keep, *( [text_col] if text_col not in keep else [])).mapInPandas(encode, out_schema)
+    shared = df.sparkSession.sparkContext.broadcast(vocab)
+    source = df.select(*keep, F.col(text_col).cast("string").alias("_text"))
+    fields = [*source.schema.fields[: len(keep)], T.StructField(ids_col, T.ArrayType(T.IntegerType())), T.StructField("n_tokens", T.IntegerType())]
+    names = [f.name for f in fields]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, cls_id, sep_id = build_tokenizer(shared.value), shared.value[CLS], shared.value[SEP]
+        for batch in batches:
+            texts = pc.fill_null(batch.column(len(names) - 2), "")
+            size = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+            start = 0
+            while start < batch.num_rows:
+                before = size[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(size, before + BYTES_AT_ONCE, side="right")))
+                ids, ends = encode_texts(tokenizer, texts.slice(start, end - start), cls_id, sep_id)
+                offsets = np.concatenate([[0], ends]).astype(np.int32)
+                kept = [column.slice(start, end - start) for column in batch.columns[: len(names) - 2]]
+                yield pa.RecordBatch.from_arrays([*kept, pa.ListArray.from_arrays(offsets, pa.array(ids)), pa.array(np.diff(offsets))], names=names)
+                start = end
+
+    return source.mapInArrow(encode, T.StructType(fields))
 
 
 def truncate_ids(ids: F.Column, max_length: int, sep_id: int) -> F.Column:

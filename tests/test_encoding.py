@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from faultline.operators import tokenization as T
@@ -33,6 +35,20 @@ def test_control_characters_dropped_and_long_word_unknown(spark):
     assert got[2] == [2, 1, 3]
 
 
+def test_words_are_encoded_once_and_texts_as_a_whole():
+    tokenizer, seen = T.build_tokenizer(TOY), []
+
+    class Counting:
+        def encode_batch(self, texts, add_special_tokens):
+            seen.extend(texts)
+            return tokenizer.encode_batch(texts, add_special_tokens=add_special_tokens)
+
+    texts = ["pump fails", "  pumps\tfail.\x0bpump  ", "", " ", "fails \x00 fails", "pump\u3000fail \u0301pump"] * 20
+    ids, ends = T.encode_texts(Counting(), pa.array(texts), TOY[T.CLS], TOY[T.SEP])
+    assert [i.tolist() for i in np.split(ids, ends[:-1])] == [tokenizer.encode(t.replace("\x0b", " ")).ids for t in texts]
+    assert len(seen) == len(set(seen)) == 7
+
+
 def test_pad_to_longest_per_batch(spark):
     df = spark.createDataFrame([(1, 0, [2, 3]), (2, 0, [2, 5, 6, 3]), (3, 1, [2, 4, 3])], "id long, batch_id int, ids array<int>")
     got = {r.id: len(r.input_ids) for r in T.pad_to_longest(df).collect()}
