@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from faultline import presets as P
 from faultline.operators import cleaning as C
-from faultline.operators.stacking import add_row_ordinal, union_by_name
+from faultline.operators.stacking import add_row_ordinal, number_lines, union_by_name
 from faultline.sources.batch_ingest import collect_in_batches
 from faultline.sources.csv_files import read_csv, read_csv_lines, write_csv
 from faultline.sources.tables import read_table, write_table
@@ -44,9 +44,7 @@ def stack_records_frame(raw: DataFrame) -> DataFrame:
     """
     cols = record_columns(raw)
     nulled = C.null_missing_tokens(raw, cols)
-    numbered = add_row_ordinal(
-        nulled, P.SOURCE_FILE, P.SOURCE_ROW, tiebreak_cols=(P.LINE_ID,), name=P.ROW_ORD
-    )
+    numbered = number_lines(nulled, P.SOURCE_FILE, P.SOURCE_ROW, tiebreak_cols=(P.LINE_ID,), name=P.ROW_ORD)
     return numbered.select(P.ROW_ORD, P.LINE_ID, P.SOURCE_FILE, *cols)
 
 

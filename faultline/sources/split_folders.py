@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.sources.tables import COMPRESSION
+
 SPLIT_NAMES = ("train", "test", "val")
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 SPLIT_SCHEMA = "id long, text string, label int"
@@ -52,7 +54,7 @@ def write_splits(prepared: DataFrame, root: str, folds: int = 10, fmt: str = "pa
 
 def _save(writer, path: str, fmt: str) -> None:
     if fmt == "parquet":
-        writer.parquet(path)
+        writer.parquet(path, compression=COMPRESSION)
     elif fmt == "csv":
         writer.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
     else:

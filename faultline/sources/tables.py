@@ -14,11 +14,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+# Tables of texts take about a third less room than with Spark's default.
+COMPRESSION = "zstd"
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a new ``path`` and return the table read back.
 
     Reading the written files back cuts the lineage: later stages start from
     stored data, not from a recomputation of everything before.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return df.sparkSession.read.parquet(path)

@@ -21,6 +21,11 @@ def test_cleaning_is_native_and_limits_groups_before_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_numbering_whole_files_moves_no_line(spark, sf0001):
+    plan = plan_of(R.stacked_records(spark, sf0001))
+    assert "Window" not in plan and "hashpartitioning" not in plan
+
+
 def test_metrics_and_profiles_are_native(spark, sf0001):
     for df in (
         S.checkpoint_evaluation(spark, sf0001),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Row
 
 from faultline.operators import cleaning as C
-from faultline.operators.stacking import add_row_ordinal, union_by_name
+from faultline.operators.stacking import add_row_ordinal, number_lines, union_by_name
 from faultline.plans import records as R
 from faultline.plans import records_sql as S
 from tests.oracle import assert_same
@@ -108,3 +108,11 @@ def test_row_ordinal_small_blocks_no_gaps(spark):
     got = sorted(out.collect(), key=lambda r: r.row_ord)
     assert [r.row_ord for r in got] == list(range(500))
     assert [(r.f, r.pos) for r in got] == expected
+
+
+@pytest.mark.parametrize("positions", [range(3, 40_003), [0, 1, 3], [0, 1, 1, 2], [0, 2, 2]], ids=["whole", "gap", "repeated", "repeated for a gap"])
+def test_lines_are_numbered_by_position_or_by_rank(spark, positions):
+    rows = [(name, position, i) for name in ("b", "a") for i, position in enumerate(positions)]
+    lines = spark.createDataFrame(rows, "f string, pos long, line long").repartition(5)
+    numbered = {(r.f, r.pos, r.line): r.row_ord for r in number_lines(lines, "f", "pos", ("line",)).collect()}
+    assert numbered == {row: i for i, row in enumerate(sorted(rows))}
