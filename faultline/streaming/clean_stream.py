@@ -51,11 +51,10 @@ def _clean_batch(batch: DataFrame, batch_id: int, log: CommitLog, codes, stack_l
     first = C.dedupe_keep_first(stacked, [P.REPORT_NUMBER], P.ROW_ORD)
     seen = log.read_committed("seen")
     if seen is not None:
-        first = first.join(
-            seen.select(F.col(P.REPORT_NUMBER).alias("_seen")),
-            F.col(P.REPORT_NUMBER).eqNullSafe(F.col("_seen")),
-            "left_anti",
-        )
+        # The lines lie by report number already, and an equality leaves them there; a null-safe one would shuffle them again.
+        if not seen.where(F.col(P.REPORT_NUMBER).isNull()).isEmpty():
+            first = first.where(F.col(P.REPORT_NUMBER).isNotNull())
+        first = first.join(seen, P.REPORT_NUMBER, "left_anti")
     attempt = log.new_attempt()
     first = first.persist()
     blanked = C.blank_to_null(first, [c for c in first.columns if P.is_record_column(c)])
