@@ -8,7 +8,7 @@ bounds a task's memory whatever the length of its texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +34,15 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: str) -> Data
     return docs.select(F.col(id_col), F.col(text_col).cast("string"), *[F.col(c) for c in more])
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text_index: int = 1, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """``batches`` cut into runs of rows of about ``max_bytes`` of text, a longer text alone."""
+def chunks(
+    batches: Iterator[pa.RecordBatch], text_index: int = 1, max_bytes: int = CHUNK_BYTES, length: Callable[[pa.Array], pa.Array] = pc.binary_length
+) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut into runs of rows of about ``max_bytes`` of text, a longer text alone.
+
+    With ``pc.list_value_length`` as ``length``, the column holds lists and their values are counted.
+    """
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(text_index)), 0).to_numpy(zero_copy_only=False)
+        lengths = pc.fill_null(length(batch.column(text_index)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(lengths, dtype=np.int64)
         start = 0
         while start < batch.num_rows:

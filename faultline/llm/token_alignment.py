@@ -46,7 +46,10 @@ LOSSY = -1
 BREAKS = {n: [int.from_bytes(c.encode()) for c in [*map(chr, WHITE_SPACE), SPACE_MARK] if len(c.encode()) == n] for n in (2, 3)}
 
 # Text bytes whose tokens are aligned at once.
-ALIGNED_BYTES = 1024 * 1024
+ALIGNED_BYTES = 512 * 1024
+
+# Links that are counted or weighed at once.
+LINKS_AT_ONCE = 1 << 18
 
 # Of a token's key, those for its end; the others number its text.
 KEY_BITS = 40
@@ -77,7 +80,8 @@ class BytePieces:
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self.lengths[list(ranks.values())] = list(map(len, ranks))
         library = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self.pieces = PieceTokens(lambda pieces: (library.encode_ordinary(piece.decode("utf-8")) for piece in pieces))
+        # The words that they make up are kept already.
+        self.pieces = PieceTokens(lambda pieces: (library.encode_ordinary(piece.decode("utf-8")) for piece in pieces), kept=0)
         self.classes = TokenCounter(definition).classes
 
     def encode(self, words: list[bytes]) -> Iterator[list[int]]:
@@ -208,7 +212,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for batch in batches:
+        for batch in chunks(batches, 0, LINKS_AT_ONCE, pc.list_value_length):
             pairs = pa.table({"pair": pc.list_flatten(batch.column(0))})
             held.append(pairs.group_by("pair", use_threads=False).aggregate([("pair", "count")]))
             if sum(t.num_rows for t in held) > HELD_PAIRS:
@@ -240,7 +244,7 @@ def weigh_links(aligned: DataFrame, model: bytes) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, own_n, own_best = shared.value
-        for batch in batches:
+        for batch in chunks(batches, len(kept), LINKS_AT_ONCE, pc.list_value_length):
             links = batch.column(len(kept))
             at = np.searchsorted(known, pc.list_flatten(links).to_numpy())
             ends = np.cumsum(pc.fill_null(pc.list_value_length(links), 0).to_numpy())

@@ -7,12 +7,15 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from faultline.llm import token_alignment
+from faultline.llm.arrow_text import chunks
 from faultline.llm.queries import aligned_documents, tokenizer_file
 
 ODD = [
@@ -101,3 +104,17 @@ def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     model = tokenizer_file("piece_bpe_32k.model")
     assert token_alignment.weigh_links(token_alignment.align_texts(docs, tokenizer_file("byte_bpe_50k.json").decode(), model), model).count() == 0
+
+
+def test_a_worker_keeps_words_but_not_their_pieces_too():
+    own = token_alignment.Aligner(tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
+    for text in ("one two", "three four"):
+        own.align(pa.array([text]))
+    assert set(own.words.index) == {b" one", b" two", b" three", b" four"}
+    assert set(own.a.pieces.index) == {b" three", b" four"}
+
+
+def test_rows_of_lists_are_cut_by_their_values():
+    rows = pa.RecordBatch.from_pydict({"links": [[1, 2], [3], None, [4, 5, 6, 7, 8], [9]]})
+    cut = [part.column(0).to_pylist() for part in chunks([rows], 0, 3, pc.list_value_length)]
+    assert cut == [[[1, 2], [3], None], [[4, 5, 6, 7, 8]], [[9]]]
