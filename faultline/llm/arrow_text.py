@@ -16,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Text bytes worked on at once, and in one Arrow batch from the JVM.
+# Text bytes worked on at once, and in one Arrow batch from the JVM, which holds a batch outside its heap.
 CHUNK_BYTES = 2 * 1024 * 1024
-BATCH_BYTES = 32 * 1024 * 1024
+BATCH_BYTES = 8 * 1024 * 1024
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 

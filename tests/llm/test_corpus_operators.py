@@ -21,7 +21,7 @@ from faultline.llm import (
     byte_bpe, kernel_quality, language_profiles, phrase_index, private_data, severity, simhash, text_quality, token_counts, url_reputation,
 )
 from faultline.llm.arrays import blocks, running
-from faultline.llm.arrow_text import utf8
+from faultline.llm.arrow_text import id_and_text, utf8
 from faultline.llm.components import components
 from faultline.llm.queries import tokenizer_file
 
@@ -341,3 +341,10 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
     found = corpus_pipeline.run(spark, tables)
     assert found.columns == ["doc_id", "token_ids", "token_ends"]
     assert 0.7 * spark.read.parquet(f"{tables}/documents.parquet").count() < found.count() == found.select("doc_id").distinct().count()
+
+
+def test_long_texts_come_in_small_batches(spark):
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.expr("repeat('x', 1000000)").alias("text"))
+    sizes = id_and_text(docs, "doc_id", "text").mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"rows": [b.num_rows]}) for b in batches), "rows long")
+    rows = [r.rows for r in sizes.collect()]
+    assert sum(rows) == 40 and max(rows) < 12
